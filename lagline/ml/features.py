@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,25 +103,30 @@ class FeatureSpace:
             for name in self.categories
         }
 
-    def with_vector(self, encoded: DataFrame, numbers: Mapping[str, Column] | None = None) -> DataFrame:
-        """Add `features`, the full matrix row as a Spark ML vector. `numbers` may replace the numeric features."""
-        numbers = numbers or feature_numbers(encoded, self.numeric)
-        parts = {f"_{name}": number for name, number in numbers.items()}
-        sizes = {name: len(known) for name, known in self.categories.items() if len(known) > 1}
-        # The encoder drops the last category, so the first one is moved there.
-        indexes = [
-            F.when(F.col(f"{name}_no") > 0, F.col(f"{name}_no") - 1)
-            .otherwise(size - 1)
-            .alias(f"_{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-            for name, size in sizes.items()
-        ]
-        rows = encoded.withColumns(parts).select("*", *indexes)
-        indicators = [f"_{name}_indicators" for name in sizes]
-        if sizes:
-            encoder = OneHotEncoder(inputCols=[f"_{name}_index" for name in sizes], outputCols=indicators)
-            rows = encoder.fit(rows).transform(rows)
-        assembled = VectorAssembler(inputCols=[*parts, *indicators], outputCol="features").transform(rows)
-        return assembled.select(*encoded.columns, F.col("features").alias("features", metadata={"size": len(self.names)}))
+    def numbers(self) -> dict[str, Column]:
+        """The numeric features, as read from `inputs`."""
+        return {name: F.get("inputs", place) for place, name in enumerate(self.numeric)}
+
+    def with_vector(self, encoded: DataFrame, scaler: "Scaler | None" = None) -> DataFrame:
+        """Add `features`: `inputs` with all indicators spelled out, as a Spark ML vector, scaled if asked."""
+        numbers = scaler.scaled(self.numbers()) if scaler else self.numbers()
+        parts, indexes = [array_to_vector(F.array(*numbers.values())).alias("_numbers", metadata=_sized(len(numbers)))], []
+        for place, (name, known) in enumerate(self.categories.items(), start=len(numbers)):
+            if len(known) > 1:
+                # The encoder drops the last category, so the first one is moved there.
+                index = F.pmod(F.get("inputs", place) - 1, len(known))
+                parts.append(index.alias(f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(known)}}))
+                indexes.append(f"_{name}")
+        rows, indicators = encoded.select("*", *parts), [f"{index}_indicators" for index in indexes]
+        if indexes:
+            rows = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(rows).transform(rows)
+        assembled = VectorAssembler(inputCols=["_numbers", *indicators], outputCol="features").transform(rows)
+        return assembled.select(*encoded.columns, F.col("features").alias("features", metadata=_sized(len(self.names))))
+
+
+def _sized(size: int) -> dict:
+    """Column metadata that tells Spark ML a vector's size, so that it runs no job to find out."""
+    return {"ml_attr": {"num_attrs": size}}
 
 
 @dataclass(frozen=True)
@@ -131,15 +137,14 @@ class Scaler:
     deviations: Mapping[str, float | None]
 
     @classmethod
-    def learn(cls, train: DataFrame, names: Sequence[str]) -> "Scaler":
-        figures = []
-        for number in feature_numbers(train, names).values():
-            constant = F.array(F.min(number).cast("double"), F.lit(1.0))
-            varying = F.array(F.avg(number), F.stddev_pop(number))
-            figures.append(F.when(F.min(number) == F.max(number), constant).otherwise(varying))
-        means, deviations = zip(*train.agg(*figures).first())
-        return cls(dict(zip(names, means)), dict(zip(names, deviations)))
-
-    def scaled(self, rows: DataFrame) -> dict[str, Column]:
-        numbers = feature_numbers(rows, list(self.means))
+    def learn(cls, train: DataFrame, numbers: Mapping[str, Column]) -> "Scaler":
+        values = train.select(F.posexplode(F.array(*numbers.values()).cast("array<double>")).alias("place", "value"))
+        figures = values.groupBy("place").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
+        means, deviations = dict.fromkeys(numbers), dict.fromkeys(numbers)
+        for name, (_, least, greatest, mean, deviation) in zip(numbers, sorted(figures.collect())):
+            means[name], deviations[name] = (least, 1.0) if least == greatest else (mean, deviation)
+        return cls(means, deviations)
+
+    def scaled(self, numbers: Mapping[str, Column]) -> dict[str, Column]:
+        """The standardised features; null if there were no rows to learn from."""
         return {name: (number.cast("double") - self.means[name]) / self.deviations[name] for name, number in numbers.items()}

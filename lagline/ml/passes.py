@@ -1,0 +1,174 @@
+"""One pass of tree training, as one Spark job.
+
+Tasks build partial statistics of all unfinished trees from their blocks of rows. A shuffle adds
+them up per tree and makes the decisions, and only those are collected.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lagline.ml.losses import Loss
+from lagline.ml.trees import Bins, Router, Tree
+
+# One group of the shuffle adds up at most this many partial statistics.
+FAN_IN = 256
+
+BLOCKS = "codes binary, labels binary, keys binary, scores binary"
+_PARTIALS = "part bigint, shard bigint, shapes array<array<bigint>>, number_type string, numbers binary"
+_DECISIONS = "step_no bigint, splits binary, amounts binary"
+
+
+@dataclass
+class Block:
+    """Binned rows with their labels, a random key each, and their current score in every ensemble."""
+
+    codes: np.ndarray
+    labels: np.ndarray
+    keys: np.ndarray
+    scores: np.ndarray
+
+    def to_batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({name: [array.tobytes()] for name, array in vars(self).items()})
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Block"]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            labels = np.frombuffer(row["labels"])
+            codes = np.frombuffer(row["codes"], np.uint16).reshape(-1, len(labels))
+            scores = np.frombuffer(row["scores"]).reshape(-1, len(labels)).copy()
+            yield cls(codes, labels, np.frombuffer(row["keys"], np.uint32), scores)
+
+
+@dataclass
+class Step:
+    """What an unfinished tree needs next: a level of splits on `columns`, or its leaf values if that is None.
+
+    Multiplied by the odd number `row_draw`, the rows' keys give each tree a random order of its own.
+    """
+
+    ensemble: int
+    tree: Tree
+    row_draw: int
+    columns: np.ndarray | None
+
+
+def _packed(part: int, shard: int, statistics: list[np.ndarray]) -> pa.RecordBatch:
+    """Whole numbers in the narrowest type that holds them, and compressed, as most histogram cells are empty."""
+    largest = max(max(-array.min(), array.max()) for array in statistics)
+    narrow = next((kind for kind in ("int8", "int16", "int32") if largest <= np.iinfo(kind).max), "float64")
+    numbers = np.concatenate([array.ravel() for array in statistics], dtype=narrow, casting="unsafe")
+    layout = {"shapes": [array.shape for array in statistics], "number_type": narrow}
+    compressed = pa.compress(numbers, "zstd", asbytes=True)
+    return pa.RecordBatch.from_pylist([{"part": part, "shard": shard, **layout, "numbers": compressed}])
+
+
+def _totals(partials: pa.Table) -> list[np.ndarray]:
+    shapes = partials["shapes"][0].as_py()
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    total = np.zeros(ends[-1])
+    for number_type, numbers in zip(partials["number_type"].to_pylist(), partials["numbers"]):
+        n_bytes = total.size * np.dtype(number_type).itemsize
+        total += np.frombuffer(pa.decompress(numbers.as_buffer(), n_bytes, "zstd"), number_type)
+    return [array.reshape(shape) for array, shape in zip(np.split(total, ends[:-1]), shapes)]
+
+
+def _subtotals(partials: pa.Table) -> pa.Table:
+    part, shard = (partials[name][0].as_py() for name in ("part", "shard"))
+    return pa.Table.from_batches([_packed(part, shard, _totals(partials))])
+
+
+@dataclass
+class TrainingPass:
+    """The work of one pass. `unapplied` lists the finished trees that the blocks' scores do not include yet."""
+
+    bins: Bins
+    losses: list[Loss]
+    unapplied: list[tuple[int, Tree]]
+    steps: list[Step]
+    row_share: float
+    learning_rate: float
+    min_leaf_rows: int
+
+    def _catch_up(self, block: Block) -> Router:
+        trees = [tree for _, tree in self.unapplied] + [step.tree for step in self.steps]
+        router = Router(self.bins, block.codes, trees)
+        for ensemble, tree in self.unapplied:
+            block.scores[ensemble] += router.scores(tree)
+        return router
+
+    def with_current_scores(self, blocks: DataFrame) -> DataFrame:
+        """The blocks with the unapplied trees added to their scores."""
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in Block.read(batches):
+                self._catch_up(block)
+                yield block.to_batch()
+
+        return blocks.mapInArrow(update, BLOCKS)
+
+    def _statistics(self, block: Block, step_numbers: list[int]) -> Iterator[np.ndarray]:
+        router = self._catch_up(block)
+        gradients = [loss.gradients(block.labels, scores) for loss, scores in zip(self.losses, block.scores)]
+        terms = [loss.leaf_terms(block.labels, scores) for loss, scores in zip(self.losses, block.scores)]
+        draw_limit = int(self.row_share * (2**32 - 1))
+        for step in (self.steps[number] for number in step_numbers):
+            nodes, n_nodes = router.leaves(step.tree), 1 << step.tree.depth
+            if step.columns is None:
+                yield self.losses[step.ensemble].leaf_statistics(nodes, n_nodes, terms[step.ensemble])
+                continue
+            drawn = np.flatnonzero(block.keys * np.uint32(step.row_draw) <= draw_limit)
+            codes = block.codes if len(step.columns) == len(block.codes) else block.codes[step.columns]
+            drawn_gradients = gradients[step.ensemble].take(drawn)
+            yield self.bins.histogram(codes.take(drawn, axis=1), step.columns, nodes.take(drawn), n_nodes, drawn_gradients)
+
+    def _partials(self, blocks: DataFrame, parts: list[range]) -> DataFrame:
+        def add_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            in_order = [number for part in parts for number in part]
+            per_step = zip(*(self._statistics(block, in_order) for block in Block.read(batches)))
+            for part_no, part in enumerate(parts):
+                if sums := [sum(others, first) for first, *others in islice(per_step, len(part))]:
+                    yield _packed(part_no, 0, sums)
+
+        return blocks.mapInArrow(add_up_blocks, _PARTIALS).withColumn("shard", F.spark_partition_id().cast("bigint"))
+
+    def _decisions(self, partials: DataFrame, parts: list[range]) -> DataFrame:
+        bins, learning_rate, min_rows = self.bins, self.learning_rate, self.min_leaf_rows
+        needs = [(self.losses[step.ensemble], step.columns) for step in self.steps]
+
+        def decide(group: pa.Table) -> pa.Table:
+            decisions = []
+            for number, total in zip(parts[group["part"][0].as_py()], _totals(group)):
+                loss, columns = needs[number]
+                if columns is None:
+                    splits, amounts = [], loss.leaf_values(total) * learning_rate
+                else:
+                    splits, amounts = bins.best_splits(total, columns, min_rows)
+                decisions.append({"step_no": number, "splits": np.int32(splits).tobytes(), "amounts": amounts.tobytes()})
+            return pa.Table.from_pylist(decisions)
+
+        one_task_each = partials.withColumn("part", F.col("part").cast("int")).repartitionById(len(parts), "part")
+        return one_task_each.groupBy("part").applyInArrow(decide, _DECISIONS)
+
+    def run(self, blocks: DataFrame, n_shards: int) -> None:
+        """Advance every unfinished tree by its step."""
+        n_parts = min(len(self.steps), n_shards)
+        parts = [range(first, len(self.steps), n_parts) for first in range(n_parts)]
+        partials = self._partials(blocks, parts)
+        while n_shards > FAN_IN:
+            n_shards = math.ceil(n_shards / FAN_IN)
+            regrouped = partials.withColumn("shard", F.col("shard") % n_shards).groupBy("part", "shard")
+            partials = regrouped.applyInArrow(_subtotals, _PARTIALS)
+        for step_no, splits, amounts in self._decisions(partials, parts).collect():
+            tree = self.steps[step_no].tree
+            if splits:
+                tree.splits = np.append(tree.splits, np.frombuffer(splits, np.int32))
+                tree.gains = np.append(tree.gains, np.frombuffer(amounts))
+            else:
+                tree.values = np.frombuffer(amounts)

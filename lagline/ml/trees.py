@@ -1,12 +1,24 @@
 """Decision trees over binned inputs: what a task does with its block of rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `block_rows`; the last may be shorter."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        while len(rest) >= block_rows:
+            yield rest[:block_rows]
+            rest = rest[block_rows:]
+    if rest:
+        yield rest
+
+
 class Bins:
     """The bins of all input columns, numbered consecutively. Every bin also names a split.
 
@@ -39,22 +51,23 @@ class Bins:
     def histogram(
         self, codes: np.ndarray, columns: np.ndarray, nodes: np.ndarray, n_nodes: int, gradients: np.ndarray
     ) -> np.ndarray:
-        """Row counts and gradient sums per node and bin, from `codes` of rows by the chosen `columns`."""
+        """Row counts and gradient sums per node and bin; `codes` holds just the chosen `columns`."""
         sizes = self.sizes[columns]
         n_bins = sizes.sum()
-        cells = codes + (sizes.cumsum() - sizes)
-        cells += (nodes * n_bins)[:, None]
+        cells = codes.astype(np.intp)
+        cells += (sizes.cumsum() - sizes)[:, None]
+        cells += nodes * n_bins
         counts = np.bincount(cells.ravel(), minlength=n_nodes * n_bins)
-        sums = np.bincount(cells.ravel(), np.repeat(gradients, len(columns)), n_nodes * n_bins)
+        sums = np.bincount(cells.ravel(), np.tile(gradients, len(columns)), n_nodes * n_bins)
         return np.stack([counts, sums]).reshape(2, n_nodes, n_bins)
 
     def best_splits(self, histogram: np.ndarray, columns: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """Per node, the split that takes most off the gradients' squared deviation, and that gain."""
         candidates = np.flatnonzero(np.isin(self.column, columns))
-        span = (self.highest_left - self.lowest_left)[candidates]
-        upto = np.pad(histogram.cumsum(axis=2), [(0, 0), (0, 0), (1, 0)])
-        n_left, sum_left = upto[:, :, 1:] - upto[:, :, np.arange(len(candidates)) - span]
-        n_all, sum_all = upto[:, :, self.sizes[columns[:1]]]
+        first_left = np.arange(len(candidates)) - (self.highest_left - self.lowest_left)[candidates]
+        upto = histogram.cumsum(axis=2)
+        n_left, sum_left = upto - (upto - histogram).take(first_left, axis=2)
+        n_all, sum_all = upto[:, :, self.sizes[columns[:1]] - 1]
         n_right = n_all - n_left
         allowed = (np.minimum(n_left, n_right) >= min_rows) & (self.feature[candidates] >= 0)
         gains = allowed * (sum_left * n_all - sum_all * n_left) ** 2 / np.maximum(n_left * n_right * n_all, 1)

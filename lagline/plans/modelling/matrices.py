@@ -40,7 +40,7 @@ def training_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | N
     numbers = feature_numbers(encoded, space.numeric)
     numbers |= {name: numbers[name].cast("double") for name in WEATHER_MEASURES}
     columns = {"target": waiting_time(), **numbers, **space.hot_indicators(encoded)}
-    matrix = space.with_vector(encoded, numbers).select("id", *aliased(columns), "features")
+    matrix = space.with_vector(encoded).select("id", *aliased(columns), "features")
     table = SnapshotTable(output_folder(spark, out_dir) / "feature_matrix")
     return table.replace(matrix, features=space.names).drop("features")
 
@@ -58,10 +58,11 @@ def standard_scaled_features(spark: SparkSession, data_dir: str, out_dir: str |
     """Stop, hour and weather, with nulls as 0, standardised by figures of the train rows; these go to `scaler`."""
     tables = Tables(spark, data_dir)
     rows = with_weather(time_split(tables.departures()), tables["weather_hours"], WEATHER_MEASURES)
-    scaler = Scaler.learn(side(rows, "train"), ("stop_sequence", "hour", *WEATHER_MEASURES))
+    numbers = feature_numbers(rows, ("stop_sequence", "hour", *WEATHER_MEASURES))
+    scaler = Scaler.learn(side(rows, "train"), numbers)
     saved = Versions(output_folder(spark, out_dir) / "scaler")
     saved.publish(saved.draft(), asdict(scaler))
-    return rows.select("id", "split", *aliased(scaler.scaled(rows)))
+    return rows.select("id", "split", *aliased(scaler.scaled(numbers)))
 
 
 def serving_feature_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Comparing a job's result with the same result stated in SQL."""
 
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -16,9 +17,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             table = Path(data_dir) / f"{name}.parquet"
-            if table.exists():
-                files = table / "**" / "*.parquet" if table.is_dir() else table
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            files = [table] if table.is_file() else sorted(table.rglob("*.parquet"))
+            if files:
+                connection.read_parquet(list(map(str, files))).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -37,3 +38,15 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         elif not actual[name].equals(expected[name]):
             row = next(row for row in range(actual.num_rows) if actual[name][row] != expected[name][row])
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, generated_key: str | None = None) -> None:
+    """The result has rows and equals the SQL's. A generated key must be a distinct positive number or UUID."""
+    actual = result.toArrow()
+    assert actual.num_rows > 0
+    if generated_key:
+        keys = actual[generated_key].to_pylist()
+        assert len(set(keys)) == len(keys)
+        assert all(key > 0 if isinstance(key, int) else str(uuid.UUID(key)) == key for key in keys)
+        actual = actual.drop_columns(generated_key)
+    assert_same_rows(actual, run_sql(sql, data_dir))
