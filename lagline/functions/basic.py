@@ -1,5 +1,6 @@
 """Small expressions that many jobs share."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -43,6 +44,16 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant(content: list | dict, data_type: str) -> Column:
+    """A list or record of many values as a single literal, which keeps plans and generated code small."""
+    return F.from_json(F.lit(json.dumps(content)), data_type)
+
+
+def hash_first(keys: Sequence[str]) -> list[Column]:
+    """Keys for a grouping that Spark does by sorting. Led by their hash, one number decides most comparisons."""
+    return [F.xxhash64(*keys), *map(F.col, keys)]
+
+
 def stable_uuid(*key: Column | str) -> Column:
     """A name-based (version 3) UUID of the key, so that a row keeps its UUID when it is loaded again."""
     digest = F.md5(F.to_json(F.struct(*key)))

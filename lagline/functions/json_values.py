@@ -38,6 +38,7 @@ def json_integer(value: Column, data_type: str = "int") -> Column:
 
 def whole_number(value: Column) -> Column:
     """A 32-bit whole number given as a JSON number (7.0 counts) or as a string of digits, else null."""
-    kind, number = F.schema_of_variant(value), value.try_cast("double")
-    numeric = F.when(kind == "STRING", value.cast("string").rlike(r"\A[0-9]+\z")).otherwise(kind != "BOOLEAN")
-    return F.when(numeric & (number == F.rint(number)), number.try_cast("int"))
+    text, number = value.cast("string"), value.try_cast("double")
+    is_whole = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (number == F.rint(number))
+    # Plain digits are by far the most common, and are told without the costly look at the type.
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int")).when(is_whole, number.try_cast("int"))

@@ -1,18 +1,23 @@
 """From observations or requests to model inputs. Training and scoring share every step."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lagline.functions.basic import aliased, constant
 from lagline.functions.calendar import CALENDAR_FLAGS, calendar_flags, date_parts
 from lagline.functions.clock import on_circle
 from lagline.functions.weather import WEATHER_FLAGS
+from lagline.ml.trees import Bins
 from lagline.operators.weather_join import with_weather
-from lagline.session import small_frame
+from lagline.session import scratch_table, small_frame
+from lagline.sinks.snapshots import SnapshotTable
 from lagline.sources.schemas import MODEL_WEATHER
 
 WEATHER_MEASURES = tuple(name for name in MODEL_WEATHER if name != "weather_code")
@@ -22,17 +27,45 @@ CYCLES = {"hour": ("hour", 24), "day": ("day_of_week", 7), "month": ("month", 12
 CYCLIC_FEATURES = tuple(f"{prefix}_{wave}" for prefix in CYCLES for wave in ("sin", "cos"))
 NUMERIC_FEATURES = PLAIN_FEATURES + CYCLIC_FEATURES
 CATEGORY_INPUTS = ("bus_nbr", "direction_id", "weather_code")
+# The inputs that all rows of an hour share.
+HOURLY_INPUTS = frozenset(NUMERIC_FEATURES + CATEGORY_INPUTS) - {"stop_sequence", "bus_nbr", "direction_id"}
 
 MISSING_CATEGORY = "missing"
 # A vocabulary is part of a model and is sent to every task, so its size is checked.
 MAX_CATEGORIES = 2**16
+# A training task holds one shard of rows in memory. Small inputs are spread down to the lower figure.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 1_000_000
+
+
+def require_rows(n_rows: int) -> None:
+    """Fail clearly where a model has nothing to learn from."""
+    if n_rows == 0:
+        raise ValueError("there are no rows to train on")
+
+
+def in_shards(observations: DataFrame) -> DataFrame:
+    """Add `shard`, which divides the observations into parts of equal, bounded size, and group them by hour.
+
+    This is the only shuffle of rows that training needs, and it comes before features make them
+    wide. A crowded hour is cut into several shards.
+    """
+    n_rows, cores = observations.count(), observations.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)), 2)
+    # Hours are mixed so that a split by time leaves every shard its share of the train rows.
+    mixed = observations.withColumn("_hour", F.xxhash64("timestamp_rounded", "hour"))
+    arranged = mixed.repartitionByRange(n_shards, "_hour", "id").sortWithinPartitions("_hour")
+    return scratch_table(arranged.drop("_hour").withColumn("shard", F.spark_partition_id()))
 
 
 def with_conditions(observations: DataFrame, weather_hours: DataFrame) -> DataFrame:
-    """Add what is known about each observation's hour: weather, weather flags, date parts and calendar flags."""
-    date = F.to_date("timestamp_rounded")
-    joined = with_weather(observations, weather_hours, MODEL_WEATHER + WEATHER_FLAGS)
-    return joined.withColumns(date_parts(date) | calendar_flags(date))
+    """Add what is known about each observation's hour: weather, weather flags, date parts and calendar flags.
+
+    These are worked out once per hour, into a table that Spark broadcasts if it finds it small enough.
+    """
+    date, hours = F.to_date("timestamp_rounded"), observations.select("timestamp_rounded").distinct()
+    weather = with_weather(hours, weather_hours, MODEL_WEATHER + WEATHER_FLAGS)
+    conditions = scratch_table(weather.withColumns(date_parts(date) | calendar_flags(date)))
+    return observations.join(conditions, "timestamp_rounded", "left")
 
 
 def feature_numbers(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
@@ -45,6 +78,10 @@ def feature_numbers(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     return {name: F.coalesce(known[name], zero) if name in known else zero for name in names}
 
 
+def _doubles(numbers: Iterable[Column]) -> Column:
+    return F.array(*numbers).cast("array<double>")
+
+
 def _category(rows: DataFrame, name: str) -> Column:
     missing = F.lit(MISSING_CATEGORY)
     return F.coalesce(F.col(name).cast("string"), missing) if name in rows.columns else missing
@@ -75,7 +112,20 @@ class FeatureSpace:
         found = category_counts(rows, categorical).orderBy("category").limit(MAX_CATEGORIES + 1).collect()
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"{', '.join(categorical)} hold more than {MAX_CATEGORIES} categories")
-        return cls(list(numeric), {name: [row.category for row in found if row.column_name == name] for name in categorical})
+        categories = {name: [row.category for row in found if row.column_name == name] for name in categorical}
+        return cls(list(numeric), categories)
+
+    @classmethod
+    def of_departures(
+        cls, departures: DataFrame, weather_hours: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES
+    ) -> "FeatureSpace":
+        """The features for the lines, directions and weather codes that the departures have met."""
+        return cls.learn(with_weather(departures, weather_hours, ["weather_code"]), numeric)
+
+    def bins(self, cuts: Sequence[Sequence[float]]) -> Bins:
+        """The bins that trees see, given where each numeric feature is cut."""
+        hourly = [name in HOURLY_INPUTS for name in (*self.numeric, *self.categories)]
+        return Bins(cuts, list(map(len, self.categories.values())), hourly)
 
     @property
     def names(self) -> list[str]:
@@ -94,7 +144,7 @@ class FeatureSpace:
             matches = _category(rows, name) == F.col("_category")
             rows = rows.drop(f"{name}_no").join(F.broadcast(vocabulary), matches, "left").drop("_category")
         category_numbers = (F.coalesce(f"{name}_no", F.lit(0)) for name in self.categories)
-        return rows.withColumn("inputs", F.array(*numbers.values(), *category_numbers).cast("array<double>"))
+        return rows.withColumn("inputs", _doubles([*numbers.values(), *category_numbers]))
 
     def hot_indicators(self, encoded: DataFrame) -> dict[str, Column]:
         """Per input, as `<input>_hot`, the name of the indicator that is 1; null if none is."""
@@ -103,30 +153,51 @@ class FeatureSpace:
             for name in self.categories
         }
 
-    def numbers(self) -> dict[str, Column]:
-        """The numeric features, as read from `inputs`."""
-        return {name: F.get("inputs", place) for place, name in enumerate(self.numeric)}
-
-    def with_vector(self, encoded: DataFrame, scaler: "Scaler | None" = None) -> DataFrame:
-        """Add `features`: `inputs` with all indicators spelled out, as a Spark ML vector, scaled if asked."""
-        numbers = scaler.scaled(self.numbers()) if scaler else self.numbers()
-        parts, indexes = [array_to_vector(F.array(*numbers.values())).alias("_numbers", metadata=_sized(len(numbers)))], []
-        for place, (name, known) in enumerate(self.categories.items(), start=len(numbers)):
-            if len(known) > 1:
-                # The encoder drops the last category, so the first one is moved there.
-                index = F.pmod(F.get("inputs", place) - 1, len(known))
-                parts.append(index.alias(f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(known)}}))
-                indexes.append(f"_{name}")
-        rows, indicators = encoded.select("*", *parts), [f"{index}_indicators" for index in indexes]
-        if indexes:
-            rows = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(rows).transform(rows)
-        assembled = VectorAssembler(inputCols=["_numbers", *indicators], outputCol="features").transform(rows)
-        return assembled.select(*encoded.columns, F.col("features").alias("features", metadata=_sized(len(self.names))))
+    def weighted_sum(self, numbers: Mapping[str, Column], weights: Sequence[float]) -> Column:
+        """Over encoded rows, the features times one weight per name. A group of indicators costs one lookup."""
+        remaining = iter(weights)
+        terms = [numbers[name] * next(remaining) for name in self.numeric]
+        for name, known in self.categories.items():
+            by_category = constant([0.0, *islice(remaining, len(known) - 1)], "array<double>")
+            terms.append(F.get(by_category, F.coalesce(f"{name}_no", F.lit(0))))
+        return sum(terms)
+
+    def store_vectors(
+        self,
+        encoded: DataFrame,
+        columns: Sequence[Column | str],
+        table: SnapshotTable,
+        name: str,
+        numbers: Mapping[str, Column],
+    ) -> DataFrame:
+        """Store `columns` and a sparse Spark ML vector of `numbers` followed by all indicators.
+
+        Built-in functions write the vector in its stored form, and it is read back as a vector.
+        That is several times faster than an encoder and an assembler, which call a function per row.
+        """
+        hot, size = [], len(numbers)
+        for category, known in self.categories.items():
+            hot.append(F.when(F.col(f"{category}_no") > 0, F.col(f"{category}_no") + (size - 1)).otherwise(-1))
+            size += len(known[1:])
+        ones = F.array_remove(F.array(*hot), -1)
+        fields = {
+            "type": F.lit(0).cast("tinyint"),
+            "size": F.lit(size),
+            "indices": F.concat(constant(list(range(len(numbers))), "array<int>"), ones),
+            "values": F.concat(_doubles(numbers.values()), F.array_repeat(F.lit(1.0), F.size(ones))),
+        }
+        rows = encoded.select(*columns, F.struct(*aliased(fields)).alias(name))
+        schema = StructType(rows.schema.fields[:-1]).add(name, VectorUDT(), metadata={"ml_attr": {"num_attrs": size}})
+        return table.replace(rows, read_as=schema, features=self.names)
 
+    def store_matrix(self, encoded: DataFrame, others: Mapping[str, Column], table: SnapshotTable) -> DataFrame:
+        """Store `id`, `others` and the full matrix: a column per numeric feature, then the vector `indicators`.
 
-def _sized(size: int) -> dict:
-    """Column metadata that tells Spark ML a vector's size, so that it runs no job to find out."""
-    return {"ml_attr": {"num_attrs": size}}
+        The ordered feature list is noted with the table.
+        """
+        numbers = feature_numbers(encoded, self.numeric)
+        numbers |= {name: numbers[name].cast("double") for name in WEATHER_MEASURES if name in numbers}
+        return self.store_vectors(encoded, ["id", *aliased(others), *aliased(numbers)], table, "indicators", {})
 
 
 @dataclass(frozen=True)
@@ -138,13 +209,23 @@ class Scaler:
 
     @classmethod
     def learn(cls, train: DataFrame, numbers: Mapping[str, Column]) -> "Scaler":
-        values = train.select(F.posexplode(F.array(*numbers.values()).cast("array<double>")).alias("place", "value"))
+        values = train.select(F.posexplode(_doubles(numbers.values())).alias("place", "value"))
         figures = values.groupBy("place").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
         means, deviations = dict.fromkeys(numbers), dict.fromkeys(numbers)
         for name, (_, least, greatest, mean, deviation) in zip(numbers, sorted(figures.collect())):
             means[name], deviations[name] = (least, 1.0) if least == greatest else (mean, deviation)
         return cls(means, deviations)
 
+    def rounded(self, digits: int = 8) -> "Scaler":
+        """The same figures at fewer significant digits, which reruns agree on exactly."""
+
+        def shorten(figures: Mapping[str, float]) -> dict[str, float]:
+            return {name: float(f"{figure:.{digits}g}") for name, figure in figures.items()}
+
+        return Scaler(shorten(self.means), shorten(self.deviations))
+
     def scaled(self, numbers: Mapping[str, Column]) -> dict[str, Column]:
         """The standardised features; null if there were no rows to learn from."""
-        return {name: (number.cast("double") - self.means[name]) / self.deviations[name] for name, number in numbers.items()}
+        return {
+            name: (number.cast("double") - self.means[name]) / self.deviations[name] for name, number in numbers.items()
+        }

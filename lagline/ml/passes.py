@@ -4,6 +4,7 @@ Tasks build partial statistics of all unfinished trees from their blocks of rows
 them up per tree and makes the decisions, and only those are collected.
 """
 
+import gc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,53 +12,84 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.ml.losses import Loss
-from lagline.ml.trees import Bins, Router, Tree
+from lagline.ml.trees import BinnedRows, Bins, Router, Tree
 
-# One group of the shuffle adds up at most this many partial statistics.
-FAN_IN = 256
+# One group of the shuffle adds up at most this many partial statistics, each of about this many cells at most.
+FAN_IN, PART_CELLS = 256, 500_000
+# Every row has a random key below this number.
+N_KEYS = 2**32
 
-BLOCKS = "codes binary, labels binary, keys binary, scores binary"
+BLOCKS = "per_row binary, per_hour binary, hours binary, labels binary, keys binary, scores binary"
 _PARTIALS = "part bigint, shard bigint, shapes array<array<bigint>>, number_type string, numbers binary"
 _DECISIONS = "step_no bigint, splits binary, amounts binary"
 
 
 @dataclass
 class Block:
-    """Binned rows with their labels, a random key each, and their current score in every ensemble."""
+    """Binned rows in the order of their random keys, with labels and their current score in every ensemble."""
 
-    codes: np.ndarray
+    rows: BinnedRows
     labels: np.ndarray
     keys: np.ndarray
     scores: np.ndarray
 
+    @classmethod
+    def pack(cls, batch: pa.RecordBatch, bins: Bins, starts: list[float]) -> "Block":
+        rows, keys = bins.encode(batch["inputs"]), batch["key"].to_numpy().astype(np.uint32)
+        order = keys.argsort()
+        in_order = BinnedRows(rows.per_row[:, order], rows.per_hour, rows.hours[order])
+        return cls(in_order, batch["label"].to_numpy()[order], keys[order], np.outer(starts, np.ones(len(keys))))
+
     def to_batch(self) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({name: [array.tobytes()] for name, array in vars(self).items()})
+        arrays = {**vars(self.rows), "labels": self.labels, "keys": self.keys, "scores": self.scores}
+        return pa.RecordBatch.from_pydict({name: [array.tobytes()] for name, array in arrays.items()})
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Block"]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            labels = np.frombuffer(row["labels"])
-            codes = np.frombuffer(row["codes"], np.uint16).reshape(-1, len(labels))
-            scores = np.frombuffer(row["scores"]).reshape(-1, len(labels)).copy()
-            yield cls(codes, labels, np.frombuffer(row["keys"], np.uint32), scores)
+        for fields in (fields for batch in batches for fields in zip(*batch.columns)):
+            per_row, per_hour, hours, labels, keys, scores = (value.as_buffer() for value in fields)
+            hours = np.frombuffer(hours, np.int32)
+            per_row = np.frombuffer(per_row, np.uint16).reshape(-1, len(hours))
+            per_hour = np.frombuffer(per_hour, np.uint16).reshape(-1, hours.max() + 1)
+            scores = np.frombuffer(scores).reshape(-1, len(hours)).copy()
+            rows = BinnedRows(per_row, per_hour, hours)
+            yield cls(rows, np.frombuffer(labels), np.frombuffer(keys, np.uint32), scores)
 
 
 @dataclass
 class Step:
     """What an unfinished tree needs next: a level of splits on `columns`, or its leaf values if that is None.
 
-    Multiplied by the odd number `row_draw`, the rows' keys give each tree a random order of its own.
+    Splits are picked from the rows with keys from `first_key` to `last_key`; that range may wrap around.
     """
 
     ensemble: int
     tree: Tree
-    row_draw: int
+    first_key: int
+    last_key: int
     columns: np.ndarray | None
 
+    def drawn(self, keys: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+        """The part of each array of rows that lies in the range."""
+        first, end = keys.searchsorted(np.uint32(self.first_key)), keys.searchsorted(np.uint32(self.last_key), "right")
+        if self.first_key <= self.last_key:
+            return [array[..., first:end] for array in arrays]
+        return [np.concatenate([array[..., first:], array[..., :end]], axis=-1) for array in arrays]
+
+
+def _prepare_worker() -> None:
+    """Spare a Python worker two costs that it would otherwise pay in each of its many short tasks."""
+    if not gc.get_freeze_count():
+        # The garbage collection after a task need not search the loaded libraries.
+        gc.freeze()
+        # Having freed one large array, the allocator keeps memory for reuse instead of returning it at once.
+        np.empty(2**24, np.uint8)
+
 
 def _packed(part: int, shard: int, statistics: list[np.ndarray]) -> pa.RecordBatch:
     """Whole numbers in the narrowest type that holds them, and compressed, as most histogram cells are empty."""
@@ -92,13 +124,12 @@ class TrainingPass:
     losses: list[Loss]
     unapplied: list[tuple[int, Tree]]
     steps: list[Step]
-    row_share: float
     learning_rate: float
     min_leaf_rows: int
 
     def _catch_up(self, block: Block) -> Router:
         trees = [tree for _, tree in self.unapplied] + [step.tree for step in self.steps]
-        router = Router(self.bins, block.codes, trees)
+        router = Router(self.bins, block.rows, trees)
         for ensemble, tree in self.unapplied:
             block.scores[ensemble] += router.scores(tree)
         return router
@@ -117,55 +148,58 @@ class TrainingPass:
         router = self._catch_up(block)
         gradients = [loss.gradients(block.labels, scores) for loss, scores in zip(self.losses, block.scores)]
         terms = [loss.leaf_terms(block.labels, scores) for loss, scores in zip(self.losses, block.scores)]
-        draw_limit = int(self.row_share * (2**32 - 1))
         for step in (self.steps[number] for number in step_numbers):
             nodes, n_nodes = router.leaves(step.tree), 1 << step.tree.depth
             if step.columns is None:
                 yield self.losses[step.ensemble].leaf_statistics(nodes, n_nodes, terms[step.ensemble])
                 continue
-            drawn = np.flatnonzero(block.keys * np.uint32(step.row_draw) <= draw_limit)
-            codes = block.codes if len(step.columns) == len(block.codes) else block.codes[step.columns]
-            drawn_gradients = gradients[step.ensemble].take(drawn)
-            yield self.bins.histogram(codes.take(drawn, axis=1), step.columns, nodes.take(drawn), n_nodes, drawn_gradients)
+            by_row = block.rows.per_row, block.rows.hours, nodes, gradients[step.ensemble]
+            per_row, hours, drawn_nodes, drawn_gradients = step.drawn(block.keys, *by_row)
+            drawn_rows = BinnedRows(per_row, block.rows.per_hour, hours)
+            yield self.bins.histogram(drawn_rows, step.columns, drawn_nodes, n_nodes, drawn_gradients)
 
     def _partials(self, blocks: DataFrame, parts: list[range]) -> DataFrame:
         def add_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _prepare_worker()
             in_order = [number for part in parts for number in part]
             per_step = zip(*(self._statistics(block, in_order) for block in Block.read(batches)))
             for part_no, part in enumerate(parts):
                 if sums := [sum(others, first) for first, *others in islice(per_step, len(part))]:
-                    yield _packed(part_no, 0, sums)
+                    yield _packed(part_no, TaskContext.get().partitionId(), sums)
 
-        return blocks.mapInArrow(add_up_blocks, _PARTIALS).withColumn("shard", F.spark_partition_id().cast("bigint"))
+        return blocks.mapInArrow(add_up_blocks, _PARTIALS)
 
-    def _decisions(self, partials: DataFrame, parts: list[range]) -> DataFrame:
+    def _decisions(self, partials: DataFrame, parts: list[range], n_tasks: int) -> DataFrame:
         bins, learning_rate, min_rows = self.bins, self.learning_rate, self.min_leaf_rows
         needs = [(self.losses[step.ensemble], step.columns) for step in self.steps]
 
         def decide(group: pa.Table) -> pa.Table:
-            decisions = []
-            for number, total in zip(parts[group["part"][0].as_py()], _totals(group)):
+            decisions = {"step_no": parts[group["part"][0].as_py()], "splits": [], "amounts": []}
+            for number, total in zip(decisions["step_no"], _totals(group)):
                 loss, columns = needs[number]
                 if columns is None:
                     splits, amounts = [], loss.leaf_values(total) * learning_rate
                 else:
                     splits, amounts = bins.best_splits(total, columns, min_rows)
-                decisions.append({"step_no": number, "splits": np.int32(splits).tobytes(), "amounts": amounts.tobytes()})
-            return pa.Table.from_pylist(decisions)
+                decisions["splits"].append(np.int32(splits).tobytes())
+                decisions["amounts"].append(amounts.tobytes())
+            return pa.table(decisions)
 
-        one_task_each = partials.withColumn("part", F.col("part").cast("int")).repartitionById(len(parts), "part")
-        return one_task_each.groupBy("part").applyInArrow(decide, _DECISIONS)
+        dealt_out = partials.withColumn("part", F.col("part").cast("int")).repartitionById(n_tasks, "part")
+        return dealt_out.groupBy("part").applyInArrow(decide, _DECISIONS)
 
     def run(self, blocks: DataFrame, n_shards: int) -> None:
         """Advance every unfinished tree by its step."""
-        n_parts = min(len(self.steps), n_shards)
-        parts = [range(first, len(self.steps), n_parts) for first in range(n_parts)]
+        n_steps, n_tasks = len(self.steps), min(len(self.steps), n_shards)
+        n_cells = len(self.bins.column) * sum(1 << step.tree.depth for step in self.steps)
+        n_parts = min(n_steps, n_tasks * math.ceil(n_cells / n_tasks / PART_CELLS))
+        parts = [range(first, n_steps, n_parts) for first in range(n_parts)]
         partials = self._partials(blocks, parts)
         while n_shards > FAN_IN:
             n_shards = math.ceil(n_shards / FAN_IN)
             regrouped = partials.withColumn("shard", F.col("shard") % n_shards).groupBy("part", "shard")
             partials = regrouped.applyInArrow(_subtotals, _PARTIALS)
-        for step_no, splits, amounts in self._decisions(partials, parts).collect():
+        for step_no, splits, amounts in self._decisions(partials, parts, n_tasks).collect():
             tree = self.steps[step_no].tree
             if splits:
                 tree.splits = np.append(tree.splits, np.frombuffer(splits, np.int32))

@@ -6,17 +6,34 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
+# Rows per block: enough to outweigh the cost of a NumPy call, and some 60 MB before they are binned.
+BLOCK_ROWS = 250_000
 
-def in_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+
+def in_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of `block_rows`; the last may be shorter."""
-    rest = None
+    waiting = []
     for batch in batches:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        while len(rest) >= block_rows:
-            yield rest[:block_rows]
-            rest = rest[block_rows:]
-    if rest:
-        yield rest
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= block_rows:
+            joined = pa.concat_batches(waiting)
+            yield joined[:block_rows]
+            waiting = [joined[block_rows:]]
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
+@dataclass
+class BinnedRows:
+    """The bin of every input of some rows, as arrays of columns by rows.
+
+    Most inputs are weather and calendar, which all rows of an hour share. These are held, and
+    counted, once for each run of such rows; `hours` gives every row's run.
+    """
+
+    per_row: np.ndarray
+    per_hour: np.ndarray
+    hours: np.ndarray
 
 
 class Bins:
@@ -26,9 +43,12 @@ class Bins:
     category sends only that category to the left, as a split on its indicator would.
     """
 
-    def __init__(self, cuts: Sequence[Sequence[float]], category_counts: Sequence[int]):
+    def __init__(self, cuts: Sequence[Sequence[float]], category_counts: Sequence[int], hourly: Sequence[bool]):
         self.cuts = [np.asarray(column, dtype=np.float64) for column in cuts]
         self.sizes = np.array([len(column) + 1 for column in cuts] + list(category_counts))
+        self.hourly = np.array(hourly)
+        # Each column's place in `per_hour` or `per_row`.
+        self.slot = np.where(self.hourly, self.hourly.cumsum(), (~self.hourly).cumsum()) - 1
         self.column = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.highest_left = np.concatenate([np.arange(size) for size in self.sizes])
         is_category = self.column >= len(cuts)
@@ -39,40 +59,61 @@ class Bins:
         # A node that is not split uses the split that sends every row to the left.
         self.no_split = self.sizes[0] - 1
 
-    def encode(self, inputs: pa.Array) -> np.ndarray:
-        """Each value's bin within its column, as an array of columns by rows."""
-        columns = inputs.flatten().to_numpy().reshape(-1, len(self.sizes)).T
-        codes = np.empty(columns.shape, np.uint16)
-        for place, cuts in enumerate(self.cuts):
-            codes[place] = np.searchsorted(cuts, columns[place])
-        codes[len(self.cuts) :] = columns[len(self.cuts) :]
+    def _codes(self, values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        codes = np.empty((chosen.sum(), len(values)), np.uint16)
+        for slot, column in enumerate(np.flatnonzero(chosen)):
+            is_numeric = column < len(self.cuts)
+            codes[slot] = np.searchsorted(self.cuts[column], values[:, column]) if is_numeric else values[:, column]
         return codes
 
+    def encode(self, inputs: pa.Array) -> BinnedRows:
+        """Bin the `inputs` that `FeatureSpace.encode` has made."""
+        values = inputs.flatten().to_numpy().reshape(-1, len(self.sizes))
+        starts_hour = np.append(True, ((values[1:] != values[:-1]) & self.hourly).any(axis=1))
+        hours = starts_hour.cumsum(dtype=np.int32) - 1
+        return BinnedRows(self._codes(values, ~self.hourly), self._codes(values[starts_hour], self.hourly), hours)
+
+    def codes_of(self, rows: BinnedRows, column: int) -> np.ndarray:
+        """Every row's bin within one column."""
+        slot = self.slot[column]
+        return rows.per_hour[slot].take(rows.hours) if self.hourly[column] else rows.per_row[slot]
+
     def histogram(
-        self, codes: np.ndarray, columns: np.ndarray, nodes: np.ndarray, n_nodes: int, gradients: np.ndarray
+        self, rows: BinnedRows, columns: np.ndarray, nodes: np.ndarray, n_nodes: int, gradients: np.ndarray
     ) -> np.ndarray:
-        """Row counts and gradient sums per node and bin; `codes` holds just the chosen `columns`."""
-        sizes = self.sizes[columns]
-        n_bins = sizes.sum()
-        cells = codes.astype(np.intp)
-        cells += (sizes.cumsum() - sizes)[:, None]
-        cells += nodes * n_bins
-        counts = np.bincount(cells.ravel(), minlength=n_nodes * n_bins)
-        sums = np.bincount(cells.ravel(), np.tile(gradients, len(columns)), n_nodes * n_bins)
-        return np.stack([counts, sums]).reshape(2, n_nodes, n_bins)
+        """Row counts and gradient sums per bin of the chosen `columns` and per node."""
+        nodes, stride = nodes.astype(np.intp), np.intp(n_nodes)
+        sizes, slots, hourly = self.sizes[columns], self.slot[columns], self.hourly[columns]
+        starts, n_cells = (sizes.cumsum() - sizes) * n_nodes, sizes.sum() * n_nodes
+
+        # The rows of an hour that share a node are added up first, and enter all hourly columns together.
+        hour_cells = rows.hours * stride + nodes
+        hour_amounts = np.bincount(hour_cells), np.bincount(hour_cells, gradients)
+        filled = np.flatnonzero(hour_amounts[0] > 0)
+        cells = rows.per_hour[slots[hourly]] * stride + starts[hourly, None]
+        cells = cells.T.take(filled // n_nodes, axis=0) + (filled % n_nodes)[:, None]
+        histogram = np.empty((2, n_cells))
+        for totals, amount in zip(histogram, hour_amounts):
+            totals[:] = np.bincount(cells.ravel(), amount[filled].astype(np.float64).repeat(hourly.sum()), n_cells)
+
+        for slot, start, size in zip(slots[~hourly], starts[~hourly], sizes[~hourly] * n_nodes):
+            cells = rows.per_row[slot] * stride + nodes
+            for totals, amount in zip(histogram, (None, gradients)):
+                totals[start : start + size] = np.bincount(cells, amount, size)
+        return histogram.reshape(2, -1, n_nodes)
 
     def best_splits(self, histogram: np.ndarray, columns: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """Per node, the split that takes most off the gradients' squared deviation, and that gain."""
         candidates = np.flatnonzero(np.isin(self.column, columns))
         first_left = np.arange(len(candidates)) - (self.highest_left - self.lowest_left)[candidates]
-        upto = histogram.cumsum(axis=2)
-        n_left, sum_left = upto - (upto - histogram).take(first_left, axis=2)
-        n_all, sum_all = upto[:, :, self.sizes[columns[:1]] - 1]
+        upto = histogram.cumsum(axis=1)
+        n_left, sum_left = upto - (upto - histogram).take(first_left, axis=1)
+        n_all, sum_all = upto[:, self.sizes[columns[0]] - 1]
         n_right = n_all - n_left
-        allowed = (np.minimum(n_left, n_right) >= min_rows) & (self.feature[candidates] >= 0)
+        allowed = (np.minimum(n_left, n_right) >= min_rows) & (self.feature[candidates, None] >= 0)
         gains = allowed * (sum_left * n_all - sum_all * n_left) ** 2 / np.maximum(n_left * n_right * n_all, 1)
-        best = gains.max(axis=1)
-        return np.where(best > 0, candidates[gains.argmax(axis=1)], self.no_split), best
+        best = gains.max(axis=0)
+        return np.where(best > 0, candidates[gains.argmax(axis=0)], self.no_split), best
 
 
 @dataclass
@@ -103,11 +144,12 @@ class Tree:
 class Router:
     """Sends a block of rows down trees. Each split is tested once and kept as a bit per row."""
 
-    def __init__(self, bins: Bins, codes: np.ndarray, trees: Iterable[Tree]):
-        self.n_rows = codes.shape[1]
+    def __init__(self, bins: Bins, rows: BinnedRows, trees: Iterable[Tree]):
+        self.n_rows = len(rows.hours)
         used = np.unique(np.concatenate([[bins.no_split], *(tree.splits for tree in trees)]))
         self.place = np.zeros(len(bins.column), np.intp)
         self.place[used] = np.arange(len(used))
+        codes = {column: bins.codes_of(rows, column) for column in set(bins.column[used].tolist())}
         tests = zip(*(part[used].tolist() for part in (bins.column, bins.lowest_left, bins.highest_left)))
         self.goes_right = np.stack(
             [np.packbits(codes[column] != low if low else codes[column] > high) for column, low, high in tests]
@@ -117,15 +159,19 @@ class Router:
         """The node of each row at the tree's lowest level."""
         outcomes = self.goes_right[self.place[tree.splits]]
         members = np.empty((len(tree.splits) + 1, self.goes_right.shape[1]), np.uint8)
-        members[0] = 0xFF
-        nodes = np.zeros(self.n_rows, np.min_scalar_type(len(tree.splits)))
+        members[0], turns = 0xFF, []
         for level in range(tree.depth):
             width = 1 << level
-            right = np.bitwise_and(members[:width], outcomes[width - 1 : 2 * width - 1], out=members[width : 2 * width])
-            members[:width] ^= right
-            nodes += np.unpackbits(np.bitwise_or.reduce(right), count=self.n_rows) * nodes.dtype.type(width)
+            left, right = members[:width], members[width : 2 * width]
+            np.bitwise_and(left, outcomes[width - 1 : 2 * width - 1], out=right)
+            left ^= right
+            turns.append(np.bitwise_or.reduce(right))
+        nodes = np.zeros(self.n_rows, np.min_scalar_type(len(tree.splits)))
+        for turn in reversed(turns):
+            nodes += nodes
+            nodes += np.unpackbits(turn, count=self.n_rows)
         return nodes
 
     def scores(self, tree: Tree) -> np.ndarray:
         """What a finished tree adds to each row's score."""
-        return tree.values.take(self.leaves(tree))
+        return tree.values.take(self.leaves(tree), mode="clip")

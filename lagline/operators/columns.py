@@ -27,7 +27,8 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types. Those that the rows lack are null."""
     present = {name: F.col(name) for name in rows.columns}
     fields = StructType.fromDDL(schema)
-    return rows.select(*(present.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields))
+    typed = (present.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields)
+    return rows.select(*typed)
 
 
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.functions.basic import aliased
+from lagline.functions.basic import aliased, constant
 
 Pair = tuple[str, str]
 
+# For each pair, where its values and stored products lie in a row's array of numbers.
+_PLACES = "array<struct<pair_no: int, x: int, y: int, xx: int, yy: int, xy: int>>"
+
 
 def correlations(
     rows: DataFrame,
@@ -23,17 +26,12 @@ def correlations(
     `weight` rows and holds their means, and `mean_products` names the column with the mean of x*y
     for those pairs that vary within such a row.
     """
+    products = mean_products or {}
+    names = [*dict.fromkeys(name for pair in pairs for name in pair), *products.values()]
 
-    def number(name: str) -> Column:
-        return F.col(name).cast("double")
-
-    def product(x: str, y: str) -> Column:
-        stored = (mean_products or {}).get((x, y))
-        return number(stored) if stored else number(x) * number(y)
-
-    def moments(pair_no: int, x: str, y: str) -> Column:
-        fields = {"x": number(x), "y": number(y), "xx": product(x, x), "yy": product(y, y), "xy": product(x, y)}
-        return F.struct(F.lit(pair_no).alias("pair_no"), *aliased(fields))
+    def places(pair_no: int, x: str, y: str) -> dict[str, int]:
+        sources = {"x": x, "y": y, "xx": products.get((x, x)), "yy": products.get((y, y)), "xy": products.get((x, y))}
+        return {"pair_no": pair_no} | {moment: names.index(name) for moment, name in sources.items() if name}
 
     def varies(name: str) -> Column:
         return (F.min(name) < F.max(name)) | (F.max(F.col(name * 2) - F.col(name) * F.col(name)) > 0)
@@ -42,14 +40,17 @@ def correlations(
         return F.col(x + y) - F.col(x) * F.col(y) / F.col("n")
 
     copies = F.col(weight) if weight else F.lit(1)
-    entries = F.array(*(moments(pair_no, *pair) for pair_no, pair in enumerate(pairs)))
-    paired = rows.select(*keys, copies.alias("copies"), F.inline(entries)).dropna(subset=["x", "y"])
-    sums = paired.groupBy(*keys, "pair_no").agg(
+    layout = constant([places(pair_no, *pair) for pair_no, pair in enumerate(pairs)], _PLACES)
+    packed = rows.select(*keys, copies.alias("copies"), F.array(*names).cast("array<double>").alias("numbers"))
+    moments = {name: F.get("numbers", name) for name in ("x", "y")}
+    moments |= {x + y: F.coalesce(F.get("numbers", x + y), moments[x] * moments[y]) for x, y in ("xx", "yy", "xy")}
+    paired = packed.select("*", F.inline(layout)).select(*keys, "copies", "pair_no", *aliased(moments))
+    sums = paired.dropna(subset=["x", "y"]).groupBy(*keys, "pair_no").agg(
         F.sum("copies").alias("n"),
         (varies("x") & varies("y")).alias("defined"),
-        *(F.sum(F.col("copies") * F.col(name)).alias(name) for name in ("x", "y", "xx", "yy", "xy")),
+        *(F.sum(F.col("copies") * F.col(name)).alias(name) for name in moments),
     )
-    column_x, column_y = (F.get(F.lit(list(names)), "pair_no") for names in zip(*pairs))
+    column_x, column_y = (F.get(constant(list(side), "array<string>"), "pair_no") for side in zip(*pairs))
     ratio = F.try_divide(scatter("x", "y"), F.sqrt(scatter("x", "x") * scatter("y", "y")))
     bounded = F.when((column_x == column_y) | (ratio > 1), 1.0).when(ratio < -1, -1.0).otherwise(ratio)
     return sums.select(

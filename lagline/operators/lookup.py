@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.basic import hash_first
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in `order`. Each task reduces its rows before the shuffle.
@@ -18,7 +20,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     then shuffles both sides itself, which adaptive execution needs in order to split a hot key.
     """
     winner = F.max_by(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
+    return rows.groupBy(*hash_first(keys)).agg(winner.alias("winner")).select("winner.*")
 
 
 def lookup_table(records: DataFrame, key: str, fields: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagline.functions.basic import aliased, ratio_or_zero
@@ -54,47 +54,40 @@ def regression_metrics(target: Column, prediction: Column) -> dict[str, Column]:
 def threshold_sweep(rows: DataFrame, keys: Sequence[str], positive: Column, probability: Column) -> DataFrame:
     """Confusion matrix, precision, recall and F1 per group and threshold; `is_best` marks the lowest with the best F1.
 
-    One scan counts rows by the highest whole percent that they pass. That leaves at most 101 counts
-    per group, from which all thresholds follow.
+    One scan counts rows by the highest whole percent that they pass. That leaves 101 counts per
+    group, whose running sums give all thresholds.
     """
     bounded = F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0))
-    nearest = F.rint(bounded * 100)
+    nearest = F.rint(bounded * 100).cast("int")
     passed = F.when(bounded >= nearest / 100, nearest).otherwise(nearest - 1)
-    counts = rows.groupBy(*keys, passed.alias("passed")).agg(
-        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
-    )
-    histograms = counts.groupBy(*keys).agg(F.collect_list(F.struct("passed", "positives", "negatives")).alias("counts"))
-
-    def confusion(threshold: Column) -> Column:
-        def count(label: str, predicted: bool) -> Column:
-            chosen = F.filter("counts", lambda entry: (entry["passed"] >= threshold) == predicted)
-            return F.aggregate(chosen, F.lit(0).cast("bigint"), lambda total, entry: total + entry[label])
-
-        cells = {
-            "tp": count("positives", True),
-            "fp": count("negatives", True),
-            "fn": count("positives", False),
-            "tn": count("negatives", False),
-        }
-        return F.struct(threshold.alias("threshold_percent"), *aliased(cells))
-
-    def f1(matrix: Column) -> Column:
-        return ratio_or_zero(2 * matrix["tp"], 2 * matrix["tp"] + matrix["fp"] + matrix["fn"])
-
-    thresholds = F.sequence(F.lit(THRESHOLDS[0]), F.lit(THRESHOLDS[-1]))
-    swept = histograms.select(*keys, F.transform(thresholds, confusion).alias("matrices"))
-    best_f1 = F.array_max("scores")
-    best = F.when(best_f1 > 0, F.array_position("scores", best_f1) + (THRESHOLDS[0] - 1)).otherwise(FALLBACK_THRESHOLD)
-    decided = swept.withColumn("scores", F.transform("matrices", f1)).withColumn("best", best)
-    matrix = F.col("matrix")
-    return decided.select(*keys, "best", F.explode("matrices").alias("matrix")).select(
-        *keys,
-        "matrix.*",
-        ratio_or_zero(matrix["tp"], matrix["tp"] + matrix["fp"]).alias("precision"),
-        ratio_or_zero(matrix["tp"], matrix["tp"] + matrix["fn"]).alias("recall"),
-        f1(matrix).alias("f1"),
-        (matrix["threshold_percent"] == F.col("best")).alias("is_best"),
-    )
+    classes = F.struct(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
+    counts = rows.groupBy(*keys, passed.alias("passed")).agg(classes.alias("classes"))
+    by_percent = F.map_from_entries(F.collect_list(F.struct("passed", "classes")))
+    percents = counts.groupBy(*keys).agg(by_percent.alias("counts"))
+    grid = percents.withColumn("threshold_percent", F.explode(F.sequence(F.lit(0), F.lit(100))))
+
+    threshold, tp, fp, fn, f1 = map(F.col, ("threshold_percent", "tp", "fp", "fn", "f1"))
+    in_order = Window.partitionBy(*keys).orderBy(threshold)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    failing = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def count(label: str, frame: WindowSpec) -> Column:
+        return F.coalesce(F.sum(F.try_element_at("counts", threshold)[label]).over(frame), F.lit(0))
+
+    cells = {
+        "tp": count("positives", whole) - count("positives", failing),
+        "fp": count("negatives", whole) - count("negatives", failing),
+        "fn": count("positives", failing),
+        "tn": count("negatives", failing),
+    }
+    scores = {
+        "precision": ratio_or_zero(tp, tp + fp),
+        "recall": ratio_or_zero(tp, tp + fn),
+        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+    }
+    tried = grid.select(*keys, threshold, *aliased(cells)).where(threshold.between(THRESHOLDS[0], THRESHOLDS[-1]))
+    leader = F.first(F.when(f1 > 0, threshold)).over(Window.partitionBy(*keys).orderBy(f1.desc(), threshold))
+    return tried.withColumns(scores).withColumn("is_best", threshold == F.coalesce(leader, F.lit(FALLBACK_THRESHOLD)))
 
 
 def paired_quantile_metrics(

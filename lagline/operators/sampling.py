@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lagline.functions.basic import hash_first
 from lagline.operators.lookup import join_groups
+from lagline.session import materialize
 
 DEFAULT_SEED = 42
 
@@ -21,7 +23,7 @@ def cap_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark applies the cap in every task before it shuffles, so a hot group sends on only `cap`
     rows per task.
     """
-    pick = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    pick = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order))
     return rows.withColumn("pick", pick).where(F.col("pick") <= cap)
 
 
@@ -29,7 +31,7 @@ def sample_per_group(
     rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], size: int, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
     """Exactly `size` random rows of each group with its `group_size`, and the groups too small for that."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_size")))
     large_enough = F.col("group_size") >= size
     drawn = cap_per_group(rows, keys, random_order(row_key, seed), size)
     return join_groups(drawn, sizes.where(large_enough), keys), sizes.where(~large_enough)

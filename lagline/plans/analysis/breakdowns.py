@@ -59,8 +59,9 @@ def delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_by_weather_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, chance of delay and mean delay under clear sky, cloud, drizzle, rain and snow."""
     tables = Tables(spark, data_dir)
-    hours = with_weather(_hourly_sums(tables), tables["weather_hours"], ["weather_code"]).dropna(subset=["weather_code"])
-    classes = hours.groupBy(weather_class(F.col("weather_code")).alias("weather_class")).agg(*delay_figures())
+    hours = with_weather(_hourly_sums(tables), tables["weather_hours"], ["weather_code"])
+    coded = hours.dropna(subset=["weather_code"])
+    classes = coded.groupBy(weather_class(F.col("weather_code")).alias("weather_class")).agg(*delay_figures())
     return classes.withColumn("mean_delay_minutes", F.col("mean_delay") / 60)
 
 

@@ -113,10 +113,12 @@ def delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.col("departure_delay")
     counts = {label: F.count_if((delay > low) & (delay <= high)) for label, (low, high) in DELAY_BANDS.items()}
     total = sum(counts.values())
-    bands = [
-        F.struct(*aliased({"band_no": F.lit(number), "band": F.lit(label), "n": n, "pct": F.try_divide(100 * n, total)}))
-        for number, (label, n) in enumerate(counts.items(), start=1)
-    ]
+
+    def band(number: int, label: str, n: Column) -> Column:
+        fields = {"band_no": F.lit(number), "band": F.lit(label), "n": n, "pct": F.try_divide(100 * n, total)}
+        return F.struct(*aliased(fields))
+
+    bands = [band(number, label, n) for number, (label, n) in enumerate(counts.items(), start=1)]
     return Tables(spark, data_dir).departures().agg(F.array(*bands).alias("bands")).select(F.inline("bands"))
 
 
@@ -168,4 +170,5 @@ def approx_stop_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     sketched = stops.agg(
         F.count("*").alias("n"), F.percentile_approx(waiting_time(), list(levels.values()), 1000).alias("quantiles")
     )
-    return sketched.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(levels)}).drop("quantiles")
+    quantiles = {name: F.col("quantiles")[place] for place, name in enumerate(levels)}
+    return sketched.withColumns(quantiles).drop("quantiles")

@@ -43,7 +43,8 @@ def stratified_group_sample(
     """
     drawn, undersized = sample_per_group(Tables(spark, data_dir)["stop_delays"], SAMPLING_GROUP, ["id"], size, seed)
     set_aside(undersized, output_folder(spark, out_dir) / "undersized_groups", "groups are too small to sample")
-    return drawn.select(*SAMPLING_GROUP, "pick", "group_size", "id", "timestamp_rounded", "arrival_delay", "departure_delay")
+    own = ("id", "timestamp_rounded", "arrival_delay", "departure_delay")
+    return drawn.select(*SAMPLING_GROUP, "pick", "group_size", *own)
 
 
 def inspection_sample(spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:

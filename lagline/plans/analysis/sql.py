@@ -38,7 +38,8 @@ FROM stop_delays QUALIFY pick <= 2
 CHRONOLOGICAL_SPLIT = f"SELECT id, timestamp_rounded, row_pos, split FROM {DEPARTURES_IN_TIME_ORDER}"
 
 SPLIT_BOUNDARIES = f"""
-SELECT split, count(*) AS n, count(*) - count(timestamp_rounded) AS n_without_time, min(timestamp_rounded) AS first_time,
+SELECT split, count(*) AS n, count(*) - count(timestamp_rounded) AS n_without_time,
+       min(timestamp_rounded) AS first_time,
        max(timestamp_rounded) AS last_time, arg_min(id, row_pos) AS first_id, arg_max(id, row_pos) AS last_id
 FROM {DEPARTURES_IN_TIME_ORDER} GROUP BY split
 """
@@ -103,7 +104,8 @@ bins AS (
     FROM (SELECT histogram, k, min(delay) AS least, max(delay) AS greatest FROM members GROUP BY ALL))
 SELECT b.histogram, bin_no, (lo + (bin_no - 1) * (hi - lo) / b.k) / 60 AS lower_minutes,
        (lo + bin_no * (hi - lo) / b.k) / 60 AS upper_minutes, count(delay) AS n
-FROM bins b LEFT JOIN members m ON m.histogram = b.histogram AND bin_no = least((delay - lo) * b.k // (hi - lo) + 1, b.k)
+FROM bins b
+LEFT JOIN members m ON m.histogram = b.histogram AND bin_no = least((delay - lo) * b.k // (hi - lo) + 1, b.k)
 GROUP BY ALL
 """
 

@@ -24,31 +24,27 @@ from lagline.sinks.snapshots import SnapshotTable, Versions
 from lagline.sources.tables import Tables
 
 
-def _categorised_departures(tables: Tables) -> DataFrame:
-    return with_weather(tables.departures(), tables["weather_hours"], ["weather_code"])
-
-
 def training_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The input of the quantile models: waiting time as target, numbers without nulls, and one-hot categories.
 
     The returned rows name each indicator that is set. The stored table `feature_matrix` also holds
-    all indicators, in the vector `features`, and notes the ordered feature list.
+    all indicators, as a vector, and notes the ordered feature list.
     """
     tables = Tables(spark, data_dir)
-    space = FeatureSpace.learn(_categorised_departures(tables))
+    space = FeatureSpace.of_departures(tables.departures(), tables["weather_hours"])
     encoded = space.encode(with_conditions(spread(tables.departures()), tables["weather_hours"]))
-    numbers = feature_numbers(encoded, space.numeric)
-    numbers |= {name: numbers[name].cast("double") for name in WEATHER_MEASURES}
-    columns = {"target": waiting_time(), **numbers, **space.hot_indicators(encoded)}
-    matrix = space.with_vector(encoded).select("id", *aliased(columns), "features")
-    table = SnapshotTable(output_folder(spark, out_dir) / "feature_matrix")
-    return table.replace(matrix, features=space.names).drop("features")
+    hot, table = space.hot_indicators(encoded), SnapshotTable(output_folder(spark, out_dir) / "feature_matrix")
+    matrix = space.store_matrix(encoded, {"target": waiting_time(), **hot}, table)
+    return matrix.select("id", "target", *space.numeric, *hot)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and store the categories of line, direction and weather code, with the stable names of their indicators."""
-    counts = category_counts(_categorised_departures(Tables(spark, data_dir)))
-    numbered = counts.withColumn("category_no", F.row_number().over(Window.partitionBy("column_name").orderBy("category")) - 1)
+    """Learn and store the categories of line, direction and weather code, with stable names for their indicators."""
+    tables = Tables(spark, data_dir)
+    counts = category_counts(with_weather(tables.departures(), tables["weather_hours"], ["weather_code"]))
+    # One row per line, direction or weather code is left.
+    in_order = Window.partitionBy("column_name").orderBy("category")
+    numbered = counts.withColumn("category_no", F.row_number().over(in_order) - 1)
     feature_name = F.when(F.col("category_no") > 0, F.concat_ws("_", "column_name", "category"))
     table = SnapshotTable(output_folder(spark, out_dir) / "category_vocabulary")
     return table.replace(numbered.withColumn("feature_name", feature_name))
@@ -68,14 +64,13 @@ def standard_scaled_features(spark: SparkSession, data_dir: str, out_dir: str |
 def serving_feature_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logged requests encoded against the categories of training, counting those that the model has never seen.
 
-    The stored table `serving_matrix` also holds the vector `features` in the order of training, with
-    0 for features that the log lacks.
+    The stored table `serving_matrix` also holds all features in the order of training, with 0 for
+    those that the log lacks.
     """
     tables = Tables(spark, data_dir)
-    space = FeatureSpace.learn(_categorised_departures(tables))
+    space = FeatureSpace.of_departures(tables.departures(), tables["weather_hours"])
     encoded = space.encode(tables["prediction_logs"])
     n_unknown = sum(F.isnull(f"{name}_no").cast("int") for name in space.categories)
-    columns = {**space.hot_indicators(encoded), "n_unknown": n_unknown, **feature_numbers(encoded, CYCLIC_FEATURES)}
-    matrix = space.with_vector(encoded).select("id", *aliased(columns), "features")
+    categories = {**space.hot_indicators(encoded), "n_unknown": n_unknown}
     table = SnapshotTable(output_folder(spark, out_dir) / "serving_matrix")
-    return table.replace(matrix, features=space.names).drop("features")
+    return space.store_matrix(encoded, categories, table).select("id", *categories, *CYCLIC_FEATURES)

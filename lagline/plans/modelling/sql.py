@@ -21,7 +21,8 @@ CATEGORY_VOCABULARY = f"""
 SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY category) - 1)::INT AS category_no,
        CASE WHEN category_no > 0 THEN column_name || '_' || category END AS feature_name
 FROM (SELECT column_name, coalesce(text, 'missing') AS category, count(*) AS n
-      FROM (SELECT unnest({_CATEGORIES}) AS column_name, unnest([bus_nbr, direction_id::TEXT, weather_code::TEXT]) AS text
+      FROM (SELECT unnest({_CATEGORIES}) AS column_name,
+                   unnest([bus_nbr, direction_id::TEXT, weather_code::TEXT]) AS text
             FROM {DEPARTURES_WITH_WEATHER})
       GROUP BY ALL)
 """

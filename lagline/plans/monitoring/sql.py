@@ -38,7 +38,8 @@ COLUMN_DRIFT = f"""
 WITH compared AS (
     SELECT batch_id, column_name, value, false AS is_baseline FROM {_VALUES} WHERE dataset = 'current'
     UNION ALL
-    SELECT unnest((SELECT list(DISTINCT batch_id) FROM monitor_rows WHERE dataset = 'current')), column_name, value, true
+    SELECT unnest((SELECT list(DISTINCT batch_id) FROM monitor_rows WHERE dataset = 'current')),
+           column_name, value, true
     FROM {_VALUES} WHERE dataset = 'reference'),
 scored AS (
     SELECT batch_id, column_name,
@@ -69,9 +70,11 @@ WITH windowed AS (
 compared AS (
     SELECT window_no, column_name, value, false AS is_baseline FROM windowed
     UNION ALL SELECT window_no + 1, column_name, value, true FROM windowed)
-SELECT window_no, column_name, first_id, last_id, n, CASE WHEN wasserstein < 0.000001 THEN 0 ELSE wasserstein END AS score,
+SELECT window_no, column_name, first_id, last_id, n,
+       CASE WHEN wasserstein < 0.000001 THEN 0 ELSE wasserstein END AS score,
        coalesce(wasserstein > 0.1, false) AS drifted
-FROM (SELECT window_no, column_name, min(id) AS first_id, max(id) AS last_id, count(value) AS n FROM windowed GROUP BY ALL)
+FROM (SELECT window_no, column_name, min(id) AS first_id, max(id) AS last_id, count(value) AS n
+      FROM windowed GROUP BY ALL)
 LEFT JOIN {_scores("window_no")} USING (window_no, column_name)
 """
 
@@ -154,7 +157,8 @@ FROM pairs GROUP BY ALL
 
 REPORT_REGISTER = """
 SELECT batch_id, report_type, report_type || strftime(created_at, '_%Y%m%d_%H%M%S') AS report_name, created_at, n_rows,
-       row_number() OVER (ORDER BY created_at DESC, batch_id DESC, report_type) AS list_no, list_no <= 10 AS on_dashboard
+       row_number() OVER (ORDER BY created_at DESC, batch_id DESC, report_type) AS list_no,
+       list_no <= 10 AS on_dashboard
 FROM (SELECT *, unnest(['data_drift', 'data_quality', 'drift_tests']) AS report_type
       FROM (SELECT batch_id, max(sent_at) AS created_at, count(*) AS n_rows
             FROM monitor_rows WHERE dataset = 'current' GROUP BY ALL))

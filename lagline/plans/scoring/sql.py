@@ -25,13 +25,15 @@ _REQUESTS = f"""(
               FROM score_requests)),
     judged AS (
         SELECT *, CASE WHEN hour BETWEEN 0 AND 23
-                       THEN try(make_timestamp(year(received_at), month, day, hour, 0, 0))::TIMESTAMPTZ END AS target_time,
+                       THEN try(make_timestamp(year(received_at), month, day, hour, 0, 0))::TIMESTAMPTZ
+                  END AS target_time,
                CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                     WHEN NOT list_has_all(json_keys(document), {list(_REQUIRED)}) THEN 'missing'
                     WHEN {" OR ".join(f"{key} IS NULL" for key in _FIELDS[:-1])} THEN 'bad_type'
                     WHEN target_time IS NULL THEN 'bad_date' ELSE 'ok' END AS status
         FROM typed)
-    SELECT request_id, received_at, status, {", ".join(f"CASE status WHEN 'ok' THEN {key} END AS {key}" for key in _FIELDS)}
+    SELECT request_id, received_at, status,
+           {", ".join(f"CASE status WHEN 'ok' THEN {key} END AS {key}" for key in _FIELDS)}
     FROM judged)"""
 
 VALIDATED_REQUESTS = f"SELECT * EXCLUDE (received_at) FROM {_REQUESTS}"

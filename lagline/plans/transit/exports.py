@@ -116,7 +116,8 @@ def bus_stop_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stop_facts = ("stop_name", "stop_lat", "stop_lon")
     updates = trip_updates(tables["feed_entities"], ("stop_sequence", "stop_id", "arrival_delay", "departure_delay"))
-    routed = with_route(with_trip(updates, tables["trips"], ["direction_id", "shape_id"]), tables["routes"], _ROUTE_FACTS)
+    with_trips = with_trip(updates, tables["trips"], ["direction_id", "shape_id"])
+    routed = with_route(with_trips, tables["routes"], _ROUTE_FACTS)
     visits = stop_updates(routed.where(F.col("route_type") == BUS))
     return enrich(visits, ("stop_id", lookup_table(tables["stops"], "stop_id", stop_facts))).select(
         *("entity_no", "stop_pos", "trip_id", "route_id", "direction_id", "shape_id", "route_short_name"),

@@ -86,7 +86,8 @@ def live_line_refresh(
     live = tables.feed("live")
     snapshot = live.where(F.col("feed_ts") == live.agg(F.max("feed_ts")).scalar())
     line_trips = trips_of_lines(tables["trips"], tables["routes"], [line])
-    kept = capped_observations(trip_updates(snapshot, DELAY_FIELDS).join(line_trips, "trip_id"), line, cap, [], FEED_ROW)
+    updates = trip_updates(snapshot, DELAY_FIELDS).join(line_trips, "trip_id")
+    kept = capped_observations(updates, line, cap, [], FEED_ROW)
     table = SnapshotTable(output_folder(spark, out_dir) / "stg_transport_realtime")
     return table.replace(kept.select(*OBSERVATION_COLUMNS, "pick", *FEED_ROW))
 
@@ -135,7 +136,8 @@ def all_lines_staging_load(
     observations = stop_updates(with_hour_bucket(updates, F.col("bus_nbr")))
 
     last_id = greatest_id(table.read(schema))
-    rows = table.clustered(observations).select(identity(last_id).alias("id"), *FEED_ROW, *OBSERVATION_COLUMNS, "feed_day")
+    by_day = table.clustered(observations.select(*FEED_ROW, *OBSERVATION_COLUMNS, "feed_day"))
+    rows = by_day.select(identity(last_id).alias("id"), "*")
     table.replace_partitions(rows, covering=entities)
     # Ids up to `last_id` were checked when they were loaded, and new ones all lie above it.
     check_key(table.read(schema).where(F.col("id").isNull() | (F.col("id") > last_id)), "id")

@@ -109,7 +109,11 @@ def line_presence_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that both the history and the live feed report, with the number of lines in each."""
     in_both = F.col("presence") == "both"
-    members = {"n_archive_lines": F.col("n_archive") > 0, "n_live_lines": F.col("n_live") > 0, "n_common_lines": in_both}
+    members = {
+        "n_archive_lines": F.col("n_archive") > 0,
+        "n_live_lines": F.col("n_live") > 0,
+        "n_common_lines": in_both,
+    }
     # There is at most one row per route of the timetable.
     sizes = {name: F.count_if(member).over(Window.partitionBy()) for name, member in members.items()}
     return line_presence_by_source(spark, data_dir).withColumns(sizes).where(in_both).drop("presence")
@@ -118,7 +122,9 @@ def line_coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day: how many stop updates each timetable lookup loses, and how many of the rest are buses."""
     tables = Tables(spark, data_dir)
-    trips, routes, stops = (tables[f"{name}s"].withColumn(f"has_{name}", F.lit(True)) for name in ("trip", "route", "stop"))
+    trips = tables["trips"].withColumn("has_trip", F.lit(True))
+    routes = tables["routes"].withColumn("has_route", F.lit(True))
+    stops = tables["stops"].withColumn("has_stop", F.lit(True))
     visits = stop_updates(trip_updates(tables["feed_entities"], ["stop_id"]))
     at_stops = enrich(visits, ("stop_id", lookup_table(stops, "stop_id", ["has_stop"])))
     by_trip = at_stops.groupBy("source", "feed_day", "trip_id", "feed_route_id").agg(
@@ -168,7 +174,9 @@ def approx_line_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, types, row counts and null counts of the stored tables, to check a load."""
     tables = Tables(spark, data_dir)
-    catalogs = (column_catalog(tables.as_stored(name)).select(F.lit(name).alias("table_name"), "*") for name in STORED_TABLES)
+    catalogs = (
+        column_catalog(tables.as_stored(name)).select(F.lit(name).alias("table_name"), "*") for name in STORED_TABLES
+    )
     return reduce(DataFrame.unionByName, catalogs)
 
 

@@ -1,6 +1,14 @@
 """What the transit jobs return, in DuckDB SQL."""
 
-from lagline.plans.sql import ROUTE_LOOKUP, STOP_LOOKUP, STOP_UPDATES, TRIP_AND_ROUTE, TRIP_DIRECTION, TRIP_LOOKUP, TRIP_UPDATES
+from lagline.plans.sql import (
+    ROUTE_LOOKUP,
+    STOP_LOOKUP,
+    STOP_UPDATES,
+    TRIP_AND_ROUTE,
+    TRIP_DIRECTION,
+    TRIP_LOOKUP,
+    TRIP_UPDATES,
+)
 
 # The stop updates of line 541, before the cap.
 LINE_CANDIDATES = f"""
@@ -92,7 +100,8 @@ WHERE route_type = '700'
 
 DAY_STATUSES = f"""
 WITH received AS (
-    SELECT feed_day, count(*) AS entities, count(trip_update) AS updates, sum(len(trip_update.stop_time_update)) AS stops
+    SELECT feed_day, count(*) AS entities, count(trip_update) AS updates,
+           sum(len(trip_update.stop_time_update)) AS stops
     FROM feed_entities WHERE source = 'archive' GROUP BY ALL),
 on_line AS (
     SELECT feed_day, sum(n) AS candidates, sum(least(n, 3)) AS kept

@@ -1,10 +1,13 @@
 """Session settings, and the ways jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,12 +61,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new folder below the shared one."""
+    return f"{shared_folder(spark).rstrip('/')}/lagline-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they outlive any executor. They keep their partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: later scans read only what they need, and the planner sees its size."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again."""
@@ -83,6 +98,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that do not depend on each other at once, so that one's tasks use the cores that another leaves."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A frame of a few known rows, such as model figures, whose size the planner can see."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

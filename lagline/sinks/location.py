@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lagline.session import shared_folder
+from lagline.session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,6 @@ class Location:
             raise OSError(f"could not create {self.uri}")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
+def output_folder(spark: SparkSession, out_dir: str | None = None) -> Location:
     """The folder that a job keeps its tables in; without `out_dir`, a new one in the shared folder."""
-    if out_dir:
-        return Location(spark, str(out_dir))
-    return Location(spark, shared_folder(spark)) / f"lagline-{uuid.uuid4().hex}"
+    return Location(spark, str(out_dir or scratch_path(spark)))

@@ -84,7 +84,7 @@ class PartitionedTable:
             self.append(latest_per_key(rows, key, order))
             return
         stored = self.read(rows.schema).where(self.partitions_of(rows))
-        aside = output_folder(self.root.spark, None)
+        aside = output_folder(self.root.spark)
         latest_per_key(stored.unionByName(rows), key, order).write.parquet(aside.uri)
         journal.publish(journal.draft(), {"merged_rows": aside.uri})
         self._finish_merge(journal, rows.schema)

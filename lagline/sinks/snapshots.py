@@ -54,11 +54,20 @@ class SnapshotTable(Versions):
         schema = StructType.fromJson((current / _MARKER).read_json()["schema"])
         return self.root.spark.read.schema(schema).parquet(current.uri)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any) -> DataFrame:
-        """Store `rows` as the new content and return them as stored. `check` may veto it by raising."""
+    def replace(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        read_as: StructType | None = None,
+        **notes: Any,
+    ) -> DataFrame:
+        """Store `rows` as the new content and return them as stored. `check` may veto it by raising.
+
+        `read_as` is the schema that readers get, if it is not that of the rows.
+        """
         draft = self.draft()
         rows.write.parquet(draft.uri)
-        stored = self.root.spark.read.schema(rows.schema).parquet(draft.uri)
+        stored = self.root.spark.read.schema(read_as or rows.schema).parquet(draft.uri)
         if check:
             check(stored)
         self.publish(draft, {"schema": stored.schema.jsonValue(), **notes})

@@ -60,7 +60,8 @@ def read_monitor_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_timetable_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     """`trips`, `routes` or `stops` from the timetable's CSV file; `row_no` follows the order in the file."""
-    return conform(read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id() + 1), TABLE_SCHEMAS[table])
+    records = read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id() + 1)
+    return conform(records, TABLE_SCHEMAS[table])
 
 
 def read_database_table(

@@ -150,7 +150,8 @@ def stream_group_cap(
             # Rows of this same batch, from an attempt that was cut short, must not count against it.
             earlier = table.read(schema).where(table.partitions_of(leading) & (F.col("batch_id") < batch_id))
             taken = earlier.groupBy(*group).agg(F.max("pick").alias("taken"))
-            placed = join_groups(leading, taken, group, "left").withColumn("pick", F.col("pick") + F.nvl("taken", F.lit(0)))
+            overall_pick = F.col("pick") + F.coalesce("taken", F.lit(0))
+            placed = join_groups(leading, taken, group, "left").withColumn("pick", overall_pick)
             table.append_missing(placed.where(F.col("pick") <= cap).drop("taken"), FEED_ROW)
 
     writer = tables.stream("feed_entities", files_per_batch).writeStream.foreachBatch(let_through)

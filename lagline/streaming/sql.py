@@ -17,7 +17,8 @@ FROM {STOP_UPDATES} JOIN {TRIP_LOOKUP} USING (trip_id) WHERE source = 'archive'
 """
 
 HOURLY_DELAYS = f"""
-SELECT route_short_name AS bus_nbr, nearest_hour AS timestamp_rounded, {DELAY_FIGURES}, max(departure_delay) AS max_delay
+SELECT route_short_name AS bus_nbr, nearest_hour AS timestamp_rounded, {DELAY_FIGURES},
+       max(departure_delay) AS max_delay
 FROM {STOP_UPDATES} u {TRIP_AND_ROUTE}
 WHERE route_short_name IS NOT NULL AND nearest_hour IS NOT NULL AND departure_delay IS NOT NULL GROUP BY ALL
 """

@@ -78,17 +78,22 @@ def entity(number: int, trip_id: str, reported: str, stops: list[dict], source:
 
 def timetable() -> dict[str, list[dict]]:
     """Trips 'out' and 'back' on bus line 541, and trip 'other' on metro line 14."""
-    routes = [("r1", "541", "700"), ("r2", "14", "401")]
-    trips = [("out", "r1", "0"), ("back", "r1", "1"), ("other", "r2", "0")]
-    return {
-        "routes": numbered("row_no", (dict(zip(("route_id", "route_short_name", "route_type"), row)) for row in routes)),
-        "trips": numbered("row_no", (dict(zip(("trip_id", "route_id", "direction_id"), row)) for row in trips)),
-    }
+    routes = [
+        {"route_id": "r1", "route_short_name": "541", "route_type": "700"},
+        {"route_id": "r2", "route_short_name": "14", "route_type": "401"},
+    ]
+    trips = [
+        {"trip_id": "out", "route_id": "r1", "direction_id": "0"},
+        {"trip_id": "back", "route_id": "r1", "direction_id": "1"},
+        {"trip_id": "other", "route_id": "r2", "direction_id": "0"},
+    ]
+    return {"routes": numbered("row_no", routes), "trips": numbered("row_no", trips)}
 
 
 def weather_body(times: list[str], **variables: list) -> str:
     dates = sorted({moment[:10] for moment in times})
-    daily = {"time": dates, "sunrise": [f"{date}T08:00" for date in dates], "sunset": [f"{date}T15:00" for date in dates]}
+    sunrises, sunsets = ([f"{date}T{clock}" for date in dates] for clock in ("08:00", "15:00"))
+    daily = {"time": dates, "sunrise": sunrises, "sunset": sunsets}
     return json.dumps({"hourly": {"time": times, **variables}, "daily": daily})
 
 

@@ -50,10 +50,13 @@ def test_timetable_files_keep_their_order_and_their_leading_zeros(spark, tmp_pat
 
 
 def test_awkward_text_comes_back_from_csv_unchanged(spark, tmp_path):
-    texts = ["007", " padded ", " ", 'a,"b"', '"', "back\\slash\\", "two\nlines", "two\r\nlines", "a\rb", "#1", "Åsa", "null", "\t"]
+    texts = ["007", " padded ", " ", 'a,"b"', '"', "back\\slash\\", "#1", "Åsa", "null"]
+    texts += ["two\nlines", "two\r\nlines", "a\rb", "\t"]
     numbers = {"007": 7, "123456789": 123456789, "1234567890": None, "-1": None, " 1": None, "1\n": None, "": None}
-    rows = [(place, text, None) for place, text in enumerate([*texts, "", None])] + [(99, None, text) for text in numbers]
-    write_csv(small_frame(spark, rows, "row_no bigint, trip_id string, service_id string").coalesce(1), f"{tmp_path}/trips")
+    rows = [(place, text, None) for place, text in enumerate([*texts, "", None])]
+    rows += [(99, None, text) for text in numbers]
+    written = small_frame(spark, rows, "row_no bigint, trip_id string, service_id string")
+    write_csv(written.coalesce(1), f"{tmp_path}/trips")
     trips = read_trips_csv(spark, f"{tmp_path}/trips").collect()
     assert [trip.trip_id for trip in trips if trip.row_no < 99] == [*texts, None, None]
     assert [trip.service_id for trip in trips if trip.row_no == 99] == list(numbers.values())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from lagline.ml.bundle import read_run_log
 from lagline.ml.features import CATEGORY_INPUTS, NUMERIC_FEATURES, PLAIN_FEATURES
+from lagline.plans.analysis.samples import stratified_group_sample
 from lagline.plans.analysis.sql import CHRONOLOGICAL_SPLIT
 from lagline.plans.modelling import experiments, matrices, quantiles
 from lagline.plans.modelling.sql import FEATURE_MATRIX
@@ -29,7 +30,8 @@ def sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def full_matrix(folder: str) -> pd.DataFrame:
     rows = run_sql(FEATURE_MATRIX, folder).to_pandas().set_index("id").sort_index()
-    return pd.get_dummies(rows, columns=[f"{name}_hot" for name in CATEGORY_INPUTS], prefix="", prefix_sep="", dtype=float)
+    hot = [f"{name}_hot" for name in CATEGORY_INPUTS]
+    return pd.get_dummies(rows, columns=hot, prefix="", prefix_sep="", dtype=float)
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -52,10 +54,13 @@ def test_stored_vectors_hold_every_feature_in_the_listed_order(spark, awkward_da
     training, serving = SnapshotTable(out / "feature_matrix"), SnapshotTable(out / "serving_matrix")
     names, expected = training.notes()["features"], full_matrix(awkward_data).drop(columns="target")
     assert sorted(names) == sorted(expected.columns) and serving.notes()["features"] == names
-    vectors = np.array([row.features.toArray() for row in training.read().orderBy("id").collect()])
-    np.testing.assert_allclose(vectors, expected[names])
+
+    def in_order(row) -> list[float]:
+        return [*row[-1 - len(NUMERIC_FEATURES) : -1], *row.indicators.toArray()]
+
+    np.testing.assert_allclose(list(map(in_order, training.read().orderBy("id").collect())), expected[names])
     for row in serving.read().collect():
-        features = dict(zip(names, row.features.toArray(), strict=True))
+        features = dict(zip(names, in_order(row), strict=True))
         hot = {name for name in names[len(NUMERIC_FEATURES) :] if features[name]}
         assert hot == {row[f"{name}_hot"] for name in CATEGORY_INPUTS} - {None}
         assert (features["hour_cos"], features["soleil_leve"], features["est_weekend"]) == (row.hour_cos, 0, 0)
@@ -89,7 +94,8 @@ def test_importances_cover_all_features_of_awkward_rows(spark, awkward_data):
 
 def test_the_loss_curve_starts_at_the_plain_quantile_and_falls(spark, small_data):
     curves = quantiles.quantile_boosting_loss_curve(spark, small_data, trees=40).toArrow().to_pandas()
-    targets = f"SELECT split, greatest(departure_delay, 0) AS target FROM ({CHRONOLOGICAL_SPLIT}) JOIN stop_delays USING (id)"
+    targets = f"""
+        SELECT split, greatest(departure_delay, 0) AS target FROM ({CHRONOLOGICAL_SPLIT}) JOIN stop_delays USING (id)"""
     train, test = sides(run_sql(targets, small_data).to_pandas())
     for percent in (50, 80, 90):
         curve, level = curves[curves.quantile_percent == percent].sort_values("round_no"), percent / 100
@@ -119,6 +125,12 @@ def test_classifiers_rank_held_out_rows_better_than_the_stop_alone(spark, sample
         assert train.probability.mean() == pytest.approx(train.is_delayed.mean(), abs=0.005)
 
 
+def test_linear_models_repeat_exactly_also_after_a_job_has_observed_its_rows(spark, small_data):
+    first = by_id(experiments.late_logistic_classifier(spark, small_data))
+    stratified_group_sample(spark, small_data)
+    assert by_id(experiments.late_logistic_classifier(spark, small_data)).equals(first)
+
+
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
 def test_ridge_equals_the_closed_form(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -150,10 +162,13 @@ def test_the_second_stage_learns_from_delayed_departures_only(spark, small_data)
 
 def test_the_classifier_leaderboard_adds_up(spark, small_data):
     board = experiments.classifier_leaderboard(spark, small_data).toArrow().to_pandas().sort_values("model_rank")
-    classes = "SELECT ceil(count(*) / 5) AS n FROM stop_delays WHERE departure_delay IS NOT NULL GROUP BY departure_delay > 0"
+    classes = """
+        SELECT ceil(count(*) / 5) AS n FROM stop_delays WHERE departure_delay IS NOT NULL
+        GROUP BY departure_delay > 0"""
     n_negative, n_positive = sorted(run_sql(classes, small_data)["n"].to_pylist())
     assert sorted(board.model) == ["boosted", "forest", "logistic"] and board.f1.is_monotonic_decreasing
-    assert set(board.tp + board.fn) == set(board.n_positive) == {n_positive} and set(board.fp + board.tn) == {n_negative}
+    assert set(board.tp + board.fn) == set(board.n_positive) == {n_positive}
+    assert set(board.fp + board.tn) == {n_negative}
     assert board.f1.min() > 2 * n_positive / (2 * n_positive + n_negative) - 0.02
 
 

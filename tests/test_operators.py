@@ -5,9 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lagline.operators import columns, splits
+from lagline.operators import columns, drift, splits
 from lagline.operators.distribution import value_counts
-from lagline.operators.drift import wasserstein_distances
 from lagline.operators.lookup import enrich, join_groups, lookup_table
 from lagline.operators.metrics import paired_quantile_metrics, threshold_sweep
 from lagline.operators.ordering import key_at_rank, running_totals, with_position
@@ -23,7 +22,8 @@ def test_positions_run_through_all_partitions(spark, like_a_cluster):
     rows = [(random.Random(number).choice([None, 5, 5, 5, -2, 9]), number) for number in range(500)]
     numbered, total = with_position(small_frame(spark, rows, "key int, id int"), ["key", "id"], "place")
     assert total == 500
-    assert values(numbered, "place", "key", "id") == [(place, *row) for place, row in enumerate(sorted(rows, key=nulls_first), 1)]
+    expected = [(place, *row) for place, row in enumerate(sorted(rows, key=nulls_first), 1)]
+    assert values(numbered, "place", "key", "id") == expected
 
 
 def test_running_totals_spread_a_hot_group_over_tasks(spark, like_a_cluster):
@@ -34,7 +34,8 @@ def test_running_totals_spread_a_hot_group_over_tasks(spark, like_a_cluster):
     for key, place, n in rows:
         totals[key] += n
         expected.append((place, totals[key], key))
-    assert values(summed, "place", "running_n", "total_n") == [(place, upto, totals[key]) for place, upto, key in expected]
+    with_totals = [(place, upto, totals[key]) for place, upto, key in expected]
+    assert values(summed, "place", "running_n", "total_n") == with_totals
     tasks = summed.withColumn("task", F.spark_partition_id()).where("key = 'hot' AND running_n >= 0")
     assert max(Counter(values(tasks, "task")).values()) < 300
 
@@ -56,7 +57,8 @@ def test_the_test_side_gets_a_fifth_or_just_above(spark, n_rows, n_test):
 
 def test_a_test_row_before_a_train_row_is_caught(spark):
     def check(*rows):
-        return splits.check_time_order(splits.split_extents(small_frame(spark, rows, "id int, timestamp_rounded timestamp, split string")))
+        split = small_frame(spark, rows, "id int, timestamp_rounded timestamp, split string")
+        return splits.check_time_order(splits.split_extents(split))
 
     noon = at("2024-01-01T12")
     assert check((9, None, "train"), (1, noon, "train"), (2, noon, "test")) == {"train": 2, "test": 1}
@@ -91,25 +93,28 @@ def test_repeated_and_null_keys_are_refused(spark, keys):
         columns.check_key(small_frame(spark, [[key] for key in keys], "id int"), "id")
 
 
-def test_wasserstein_distance_equals_the_area_between_distribution_functions(spark, like_a_cluster):
+@pytest.mark.parametrize("limit", [0, drift.MAX_BROADCAST_VALUES], ids=["large baseline", "small baseline"])
+def test_wasserstein_distance_is_the_area_between_distribution_functions(spark, like_a_cluster, monkeypatch, limit):
+    monkeypatch.setattr(drift, "MAX_BROADCAST_VALUES", limit)
     chance = np.random.default_rng(3)
     baseline = np.append(chance.normal(50, 30, 400).round(), np.zeros(200))
     batches = [baseline, baseline + 7, chance.normal(50, 90, 333), np.array([0.0]), np.array([-900.0, 900.0])]
-    rows = [(None, value) for value in baseline] + [(number, value) for number, batch in enumerate(batches) for value in batch]
+    rows = [(number, value) for number, batch in [(None, baseline), *enumerate(batches)] for value in batch]
     counts = value_counts(small_frame(spark, rows, "batch_id bigint, x double"), ["batch_id"], ["x"])
 
     def area(batch: np.ndarray) -> float:
         grid = np.union1d(baseline, batch)
-        first, second = (np.searchsorted(np.sort(sample), grid[:-1], "right") / len(sample) for sample in (baseline, batch))
+        first, second = (np.sort(sample).searchsorted(grid[:-1], "right") / len(sample) for sample in (baseline, batch))
         return np.abs(first - second) @ np.diff(grid)
 
-    found = dict(values(wasserstein_distances(counts), "batch_id", "distance"))
+    found = dict(values(drift.wasserstein_distances(counts), "batch_id", "distance"))
     assert found == pytest.approx(dict(enumerate(map(area, batches))), abs=1e-9)
 
 
 def test_ten_billion_pairs_are_measured_without_being_built(spark):
     numbers = spark.range(100_000).select(F.lit("hot").alias("key"), F.col("id").cast("double").alias("value"))
-    figures = paired_quantile_metrics(numbers.withColumn("quantile_percent", F.lit(50)), numbers, ["key"], ["key"]).first()
+    predictions = numbers.withColumn("quantile_percent", F.lit(50))
+    figures = paired_quantile_metrics(predictions, numbers, ["key"], ["key"]).first()
     assert figures.n == 10**10
     assert figures.reliability == pytest.approx(0.500005)
     assert figures.mae == pytest.approx((10**10 - 1) / 300_000) == 2 * figures.pinball_loss

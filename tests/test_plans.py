@@ -46,6 +46,8 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, like_a_clu
     assert "skew=true" in plan(joined)
 
 
-@pytest.mark.parametrize("name", ["weather_key_audit", "latest_predictions", "delay_summary", "conditional_correlations"])
+@pytest.mark.parametrize(
+    "name", ["weather_key_audit", "latest_predictions", "delay_summary", "conditional_correlations"]
+)
 def test_overall_figures_need_no_cross_join(spark, small_data, plan, name):
     assert not re.search("CartesianProduct|NestedLoop", plan(jobs()[name](spark, small_data)))

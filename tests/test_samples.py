@@ -24,8 +24,10 @@ def test_two_different_rows_of_every_large_enough_group_are_drawn(spark, tables,
     drawn = records(samples.stratified_group_sample(spark, tables, out.uri))
     assert all(row.items() - unused.pop(row["id"]).items() == {("pick", row["pick"])} for row in drawn)
     assert len(drawn) == 2 * len(groups)
-    assert {tuple(row[name] for name in [*GROUP, "pick"]) for row in drawn} == {(*key, pick) for key in groups for pick in (1, 2)}
-    assert spark.read.parquet(f"{out.uri}/undersized_groups").count() == sum(row["group_size"] == 1 for row in unused.values())
+    places = {tuple(row[name] for name in [*GROUP, "pick"]) for row in drawn}
+    assert places == {(*key, pick) for key in groups for pick in (1, 2)}
+    n_undersized = sum(row["group_size"] == 1 for row in unused.values())
+    assert spark.read.parquet(f"{out.uri}/undersized_groups").count() == n_undersized
 
 
 def test_draws_favour_no_ids_and_ignore_the_order_of_the_input(spark, tmp_path):

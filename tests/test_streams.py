@@ -58,7 +58,8 @@ def test_appending_reads_only_new_files(spark, data, out):
     assert set(Path(out.uri).rglob("*.parquet")) == written
     for rows in files[1:]:
         data.add(feed_entities=rows)
-    assert_matches_sql(feed.stream_archive_append(spark, folder, out.uri, files_per_batch=1), sql.APPENDED_OBSERVATIONS, folder)
+    appended = feed.stream_archive_append(spark, folder, out.uri, files_per_batch=1)
+    assert_matches_sql(appended, sql.APPENDED_OBSERVATIONS, folder)
 
 
 def test_a_newest_snapshot_without_stop_updates_leaves_the_live_table_empty(spark, data):

@@ -49,7 +49,8 @@ def test_the_live_load_caps_the_newest_snapshot(spark, tables):
 
 
 def test_estimated_cardinalities_are_close(spark, tables):
-    exact = {(row["scope"], row["route_short_name"]): row for row in run_sql(sql.LINE_CARDINALITIES, tables).to_pylist()}
+    counted = run_sql(sql.LINE_CARDINALITIES, tables).to_pylist()
+    exact = {(row["scope"], row["route_short_name"]): row for row in counted}
     estimates = records(reports.approx_line_cardinalities(spark, tables))
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -76,7 +77,8 @@ def test_days_are_logged_dumped_and_never_loaded_twice(spark, data, out):
         (day("2024-04-03"), "empty", "no_entities"),
     ]
     dump = spark.read.json(f"{out.uri}/dumps/origin=feed/line=541/history_transport_2024-04-01-2024-04-03")
-    assert values(dump, "trip_id", "route_id", "direction_id", "timestamp") == [("out", "r1", "0", epoch("2024-04-01T08"))]
+    details = values(dump, "trip_id", "route_id", "direction_id", "timestamp")
+    assert details == [("out", "r1", "0", epoch("2024-04-01T08"))]
     assert values(loads.history_line_load(spark, folder, out.uri), "departure_delay") == [10, 30, 40]
 
 
@@ -89,7 +91,8 @@ def test_a_stop_between_storing_and_logging_doubles_no_row(spark, data, out, mon
 
 
 def test_nothing_is_written_for_a_line_without_rows(spark, data, out):
-    assert loads.history_line_load(spark, data.add(**timetable(), feed_entities=THREE_DAYS), out.uri, line="0541").isEmpty()
+    folder = data.add(**timetable(), feed_entities=THREE_DAYS)
+    assert loads.history_line_load(spark, folder, out.uri, line="0541").isEmpty()
     assert [entry.name for entry in out.children()] == ["load_log"]
 
 
@@ -107,7 +110,8 @@ def test_a_day_with_an_unreadable_file_does_not_stop_the_others(spark, data, out
 
 def test_chosen_dumps_are_replayed_once_into_the_table_that_the_history_load_fills(spark, data, out):
     def dump(name: str, delay: int) -> dict:
-        return {"object_name": name, "body": json.dumps([{"timestamp": epoch("2024-01-08T09"), "departure_delay": delay}])}
+        record = {"timestamp": epoch("2024-01-08T09"), "departure_delay": delay}
+        return {"object_name": name, "body": json.dumps([record])}
 
     dumps = numbered("dump_id", [dump("week-1", 1), dump("week-1", 2), dump("week-2", 3)])
     folder = data.add(**timetable(), feed_entities=THREE_DAYS[:1], history_dumps=dumps)
@@ -132,7 +136,8 @@ def test_reloading_a_day_of_the_network_leaves_other_days_and_their_ids(spark, d
 def test_a_day_without_buses_is_exported_whole_with_a_warning(spark, data, out, caplog):
     metro = entity(4, "other", "2024-04-01T09:00", [stop(1, 99)])
     with caplog.at_level(logging.WARNING):
-        exported = exports.bus_history_export(spark, data.add(**timetable(), feed_entities=[*THREE_DAYS, metro]), out.uri)
+        folder = data.add(**timetable(), feed_entities=[*THREE_DAYS, metro])
+        exported = exports.bus_history_export(spark, folder, out.uri)
     assert values(exported, "stop_arrival_delay") == [10, 20, 30, 40]
     assert "no buses on 2024-04-02" in caplog.text
     assert values(SnapshotTable(out / "history_route_types").read().where("route_type = '401'"), "n_updates") == [1, 1]
@@ -140,7 +145,8 @@ def test_a_day_without_buses_is_exported_whole_with_a_warning(spark, data, out,
 
 def test_migration_moves_old_rows_once_and_then_changes_nothing(spark, out):
     old, current, noon = SnapshotTable(out / "old"), SnapshotTable(out / "current"), at("2024-01-01T12")
-    old_rows = small_frame(spark, [(1, noon, "541")], "source_id bigint, datetime_rounded timestamp, route_short_name string")
+    old_layout = "source_id bigint, datetime_rounded timestamp, route_short_name string"
+    old_rows = small_frame(spark, [(1, noon, "541")], old_layout)
     old.replace(old_rows)
     current.replace(small_frame(spark, [(2, "14")], "source_id bigint, bus_nbr string"))
     migrated = migrate_staging(old, current)

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lagline.ml import boosting, features, passes
 from lagline.ml.boosting import TreeSettings, fit_trees
@@ -24,7 +25,7 @@ def problem(spark):
     lines = chance.choice(["a", "b", "c", "d", None], 600)
     y = (4 * x + 60 * (lines == "c") + 15 * z * (x > 20) + chance.exponential(30, 600)).round()
     content = [(number, x[number], z[number] or None, 1, lines[number], y[number]) for number in range(600)]
-    rows = small_frame(spark, content, SCHEMA)
+    rows = small_frame(spark, content, SCHEMA).withColumn("shard", F.spark_partition_id() % 2)
     space = FeatureSpace.learn(rows, ["x", "z", "constant"], ["line"])
     indicators = [lines == line for line in ("b", "c", "d", None)]
     return space.encode(rows), space, np.column_stack([x, z, np.ones(600), *indicators]), y
@@ -71,10 +72,39 @@ def test_models_depend_on_neither_partitions_nor_blocks_nor_merge_levels(problem
     encoded, space, *_ = problem
     arguments = space, "y", {"p": SquaredLoss(), "q": QuantileLoss(90)}, TreeSettings.boosted(12, 2, 0.05)
     expected = fit_trees(encoded, *arguments).to_json()
-    monkeypatch.setattr(boosting, "MAX_SHARD_ROWS", 100)
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
     monkeypatch.setattr(passes, "FAN_IN", 2)
-    assert fit_trees(encoded.repartition(5, "x"), *arguments).to_json() == expected
+    rearranged = encoded.repartition(6, "x").withColumn("shard", F.spark_partition_id())
+    assert fit_trees(rearranged, *arguments).to_json() == expected
+
+
+def test_a_crowded_hour_is_cut_into_shards_of_equal_size(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_SHARD_ROWS", 1_000)
+    moment = F.when(F.col("id") % 3 > 0, F.timestamp_seconds(F.col("id") % 500 * 3600))
+    observations = spark.range(12_000).withColumns({"timestamp_rounded": moment, "hour": F.hour(moment)})
+    sizes = values(features.in_shards(observations).groupBy("shard").count(), "count")
+    assert len(sizes) == 12 and sum(sizes) == 12_000 and max(sizes) < 1_300
+
+
+def test_counting_hourly_inputs_once_per_hour_changes_no_model(problem, monkeypatch):
+    encoded, space, *_ = problem
+    arguments = space, "y", {"p": SquaredLoss(), "q": QuantileLoss(90)}, TreeSettings.boosted(12, 3, 0.05)
+    expected = fit_trees(encoded, *arguments)
+    monkeypatch.setattr(features, "HOURLY_INPUTS", {"z", "constant", "line"})
+    by_hour = encoded.repartition(3).sortWithinPartitions("z", "line")
+    found = fit_trees(by_hour, *arguments)
+    assert found.to_json() == expected.to_json()
+    assert (predictions(found, by_hour) == predictions(expected, encoded)).all()
+
+
+@pytest.mark.parametrize("together", [1, 3, 10])
+def test_the_trees_of_a_pass_leave_no_row_out(together):
+    settings = TreeSettings.boosted(30, 5, 0.05, together)
+    ranges = [boosting._key_range(settings, number, 10**9) for number in range(together, 2 * together)]
+    edges = {(edge + shift) % passes.N_KEYS for pair in [(0, 0), *ranges] for edge in pair for shift in (-1, 0, 1)}
+    keys = np.array(sorted(edges), np.uint32)
+    drawn = [passes.Step(0, None, *pair, None).drawn(keys, keys)[0] for pair in ranges]
+    assert set(np.concatenate(drawn).tolist()) == edges
 
 
 def test_a_stopped_run_goes_on_from_its_last_save(problem, out, monkeypatch):
