@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lagline.plans import daily
+from lagline.plans import daily, landing
 from lagline.plans.analysis import breakdowns, correlations, joins, profiles, samples
 from lagline.plans.archives import loads as archive_loads
 from lagline.plans.archives import reports as archive_reports
@@ -25,7 +25,7 @@ from lagline.session import build_session
 from lagline.streaming import feed, scoring, weather
 
 JOB_MODULES = (
-    *(archive_loads, archive_reports, transit_loads, exports, transit_reports, weather_loads, weather_reports),
+    *(landing, archive_loads, archive_reports, transit_loads, exports, transit_reports, weather_loads, weather_reports),
     *(joins, samples, profiles, breakdowns, correlations, matrices, quantiles, experiments, requests),
     *(drift, quality, performance, register, feed, scoring, weather, daily),
 )

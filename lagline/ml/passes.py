@@ -138,7 +138,7 @@ class TrainingPass:
         """The blocks with the unapplied trees added to their scores."""
 
         def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in Block.read(batches):
+            for block in list(Block.read(batches)):
                 self._catch_up(block)
                 yield block.to_batch()
 

@@ -6,9 +6,6 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
-# Rows per block: enough to outweigh the cost of a NumPy call, and some 60 MB before they are binned.
-BLOCK_ROWS = 250_000
-
 
 def in_blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of `block_rows`; the last may be shorter."""

@@ -59,7 +59,8 @@ def nth_smallest(rank: Column) -> Column:
     return F.min(F.when(F.col("n_upto") >= rank, F.col("value")))
 
 
-def _quantile(share: float) -> Column:
+def quantile(share: float) -> Column:
+    """Aggregate over `cumulate` rows: the exact quantile, interpolated linearly between its neighbours."""
     position = (F.col("n_values") - 1) * share
     below, above = nth_smallest(F.floor(position) + 1), nth_smallest(F.ceil(position) + 1)
     return below + (above.cast("double") - below) * F.max(position % 1)
@@ -77,7 +78,7 @@ def describe(cumulated: DataFrame, keys: Sequence[str], *extra: Column) -> DataF
         "mean": F.max(F.when(constant, value).otherwise(F.col("mean"))),
         "std": F.when(n_values > 1, F.sqrt(F.sum(deviation * deviation * F.col("n")) / (n_values - 1))),
         "min_value": F.min(value),
-        **{name: _quantile(share) for name, share in QUARTILES.items()},
+        **{name: quantile(share) for name, share in QUARTILES.items()},
         "max_value": F.max(value),
     }
     return cumulated.groupBy(*keys).agg(*aliased(figures), *extra)

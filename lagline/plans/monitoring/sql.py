@@ -63,6 +63,25 @@ LEFT JOIN (SELECT batch_id, sum(drifted::INT)::INT AS n_drifted FROM ({COLUMN_DR
 
 _LOG_COLUMNS = "temperature_2m precipitation wind_speed_10m stop_sequence prediction_p50 prediction_p90"
 
+DRIFT_HISTOGRAMS = f"""
+WITH ranges AS (
+    SELECT column_name, min(value) AS low, max(value) AS high FROM {_VALUES}
+    WHERE dataset = 'reference' AND value IS NOT NULL AND column_name IN {_NUMBERS.split()} GROUP BY ALL),
+placed AS (
+    SELECT *, CASE WHEN value < low THEN 0 WHEN value > high THEN 11 WHEN value = high THEN 10
+                   ELSE floor((value - low) * 10 / (high - low))::INT + 1 END AS bin_no
+    FROM {_VALUES} JOIN ranges USING (column_name) WHERE value IS NOT NULL),
+usual AS (
+    SELECT column_name, bin_no, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS usual_share
+    FROM placed WHERE dataset = 'reference' GROUP BY column_name, bin_no),
+counts AS (
+    SELECT batch_id, column_name, bin_no, low, high, count(*) AS n FROM placed WHERE dataset = 'current' GROUP BY ALL)
+SELECT batch_id, column_name, bin_no, CASE WHEN bin_no > 0 THEN low + (bin_no - 1) * (high - low) / 10 END AS lower,
+       CASE WHEN bin_no < 11 THEN low + bin_no * (high - low) / 10 END AS upper,
+       n, n / sum(n) OVER (PARTITION BY batch_id, column_name) AS share, coalesce(usual_share, 0) AS baseline_share
+FROM counts LEFT JOIN usual USING (column_name, bin_no)
+"""
+
 WINDOW_DRIFT = f"""
 WITH windowed AS (
     SELECT id, window_no, {one_row_per_column(_LOG_COLUMNS)}
@@ -103,6 +122,12 @@ SELECT dataset, batch_id, count(*) AS n, avg(error) AS mean_error, stddev_samp(e
 FROM {_ERRORS} GROUP BY ALL
 """
 
+ERROR_PERCENTILES = f"""
+SELECT dataset, batch_id, count(*) AS n,
+       {", ".join(f"quantile_cont(error, {p / 100}) AS error_p{p}" for p in (1, 5, 25, 50, 75, 95, 99))}
+FROM {_ERRORS} GROUP BY ALL
+"""
+
 ERROR_GROUPS = f"""
 SELECT dataset, batch_id,
        CASE WHEN error <= low THEN 'under' WHEN error >= high THEN 'over' ELSE 'majority' END AS error_group,

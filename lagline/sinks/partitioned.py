@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,11 +35,20 @@ class PartitionedTable:
             return small_frame(spark, [], struct)
         return spark.read.schema(struct).format(self.file_format).load(self.root.uri).select(*struct.names)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that `rows` fall in."""
-        values = {row[0] for row in rows.select(self.partition).distinct().collect()}
-        listed = F.col(self.partition).isin(sorted(values - {None}))
-        return listed | F.col(self.partition).isNull() if None in values else listed
+    def near(self, rows: DataFrame, column: str | None = None) -> Column:
+        """A filter for the partitions that `rows` fall in and, within those, for their range of `column`.
+
+        Parquet skips the files outside that range, so a small batch does not read a whole month.
+        """
+        extremes = (F.min(column), F.max(column)) if column else (F.count("*"),)
+        values, *bounds = rows.groupBy(self.partition).agg(*extremes).toArrow().columns
+        wanted = F.col(self.partition).isin(sorted(values.drop_null().to_pylist()))
+        if values.null_count:
+            wanted |= F.col(self.partition).isNull()
+        if column:
+            low, high = pc.min(bounds[0]).as_py(), pc.max(bounds[1]).as_py()
+            wanted &= F.col(column).between(low, high) | F.col(column).isNull()
+        return wanted
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that files are few, and split partitions that are hot."""
@@ -53,7 +63,7 @@ class PartitionedTable:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, which also completes an append that was cut short."""
         if self.root.exists():
-            stored = self.read(rows.schema).where(self.partitions_of(rows))
+            stored = self.read(rows.schema).where(self.near(rows, key[0]))
             rows = rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
         self.append(rows)
 
@@ -83,7 +93,7 @@ class PartitionedTable:
         if not self.root.children(f"{self.partition}="):
             self.append(latest_per_key(rows, key, order))
             return
-        stored = self.read(rows.schema).where(self.partitions_of(rows))
+        stored = self.read(rows.schema).where(self.near(rows))
         aside = output_folder(self.root.spark)
         latest_per_key(stored.unionByName(rows), key, order).write.parquet(aside.uri)
         journal.publish(journal.draft(), {"merged_rows": aside.uri})

@@ -1,7 +1,7 @@
 """Files that download scripts leave in storage, and database tables, read in the shape of the input tables.
 
-Every file is read by a task of its own. Its id comes from its time and its path, so it keeps the
-id however often it is read, and later files get higher ids.
+Ids start with the second at which a file arrived, so a row keeps its id however often it is read,
+and later files get higher ids.
 """
 
 from collections.abc import Mapping
@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from lagline.operators.columns import conform
 from lagline.sources.csv_files import read_csv
+from lagline.sources.realtime import decode_entities, split_messages
 from lagline.sources.schemas import TABLE_SCHEMAS
 
+# An id is its file's epoch second times this number, plus a part that tells ids of one second apart.
+IDS_PER_SECOND = 2**31
+
+# Filters on these columns are applied to the listing, before any file is opened.
+_PATH, _TIME = "_metadata.file_path", "_metadata.file_modification_time"
+
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    file_id = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.pmod(F.xxhash64("path"), 2**31)
+    file_id = F.unix_seconds(_TIME) * IDS_PER_SECOND + F.pmod(F.xxhash64(_PATH), IDS_PER_SECOND)
     return files.withColumns({"file_id": file_id, "body": F.make_valid_utf8(F.col("content").cast("string"))})
 
 
@@ -36,6 +43,31 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return conform(paired.withColumnRenamed("file_id", "archive_id"), TABLE_SCHEMAS["daily_archives"])
 
 
+def split_live_snapshots(spark: SparkSession, folder: str, first_id: int = 0) -> DataFrame:
+    """`split_messages` for polls of the live feed, saved as `<yyyyMMdd_HHmmss in UTC>.pb`, from `first_id` on."""
+    polled_at = F.try_to_timestamp(F.substring_index("_metadata.file_name", ".", 1), F.lit("yyyyMMdd_HHmmss"))
+    snapshots = _files(spark, folder).select(
+        F.unix_seconds(polled_at).alias("archive_id"),
+        F.lit(1).alias("member_no"),
+        F.col("path").alias("member_name"),
+        "content",
+        F.when(polled_at.isNull(), "no_time_in_name").alias("fault"),
+    )
+    return split_messages(snapshots.where(F.nvl(F.col("archive_id") >= first_id // IDS_PER_SECOND, F.lit(True))))
+
+
+def live_entities(split: DataFrame) -> DataFrame:
+    """`feed_entities` from the sound rows of `split_live_snapshots`."""
+    polled_at = F.timestamp_seconds("archive_id")
+    filing = {
+        "entity_no": F.col("archive_id") * IDS_PER_SECOND + F.col("entity_pos"),
+        "source": F.lit("live"),
+        "feed_day": F.to_date(polled_at),
+        "feed_ts": polled_at,
+    }
+    return conform(decode_entities(split).withColumns(filing), TABLE_SCHEMAS["feed_entities"])
+
+
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """`history_dumps` from JSON files that each hold an array of records."""
     dumps = _files(spark, folder).withColumnsRenamed({"file_id": "dump_id", "path": "object_name"})
@@ -49,6 +81,12 @@ def read_weather_files(spark: SparkSession, folder: str) -> DataFrame:
     return conform(documents, TABLE_SCHEMAS["weather_documents"])
 
 
+def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`score_requests` from files that each hold the body of one request."""
+    requests = _files(spark, folder).withColumnsRenamed({"file_id": "request_id", "modificationTime": "received_at"})
+    return conform(requests, TABLE_SCHEMAS["score_requests"])
+
+
 def read_monitor_files(spark: SparkSession, folder: str) -> DataFrame:
     """`monitor_rows` from batches of the form {"data": [row, ...]}, saved as `<dataset>/<any name>`."""
     schema = TABLE_SCHEMAS["monitor_rows"]
@@ -58,9 +96,13 @@ def read_monitor_files(spark: SparkSession, folder: str) -> DataFrame:
     return conform(rows.withColumns(origin), schema)
 
 
-def read_timetable_file(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """`trips`, `routes` or `stops` from the timetable's CSV file; `row_no` follows the order in the file."""
-    records = read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id() + 1)
+def read_timetable_file(spark: SparkSession, path: str, table: str, by_arrival: bool = False) -> DataFrame:
+    """`trips`, `routes` or `stops` from the timetable's CSV file; `row_no` follows the order in the file.
+
+    With `by_arrival` it also follows the file's time, so that a newer timetable overrules an older one.
+    """
+    first = F.unix_seconds(_TIME) * IDS_PER_SECOND if by_arrival else F.lit(1)
+    records = read_csv(spark, path).withColumn("row_no", first + F.monotonically_increasing_id())
     return conform(records, TABLE_SCHEMAS[table])
 
 

@@ -28,15 +28,15 @@ class Tables:
         self.spark = configure(spark)
         self.folder = Location(spark, str(data_dir))
 
-    def _location(self, name: str) -> Location:
+    def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._location(name).uri)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).uri)
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns that its files really have."""
-        return self.spark.read.parquet(self._location(name).uri)
+        return self.spark.read.parquet(self.location(name).uri)
 
     def feed(self, source: str) -> DataFrame:
         """The feed entities of one source, 'archive' or 'live'."""
@@ -51,6 +51,6 @@ class Tables:
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        table = self._location(name)
+        table = self.location(name)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet((self.folder / f"{{{table.name}}}" if table.is_file() else table).uri)

@@ -135,7 +135,7 @@ def stream_group_cap(
     """Let through only the first `cap` observations per line, hour, direction and stop, as the feed arrives in order.
 
     The table of kept rows is also the job's memory: a batch looks up how many rows its groups
-    already have, in the partitions that it touches.
+    already have, in the hours that it touches. No state is held for hours that are long past.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     table, group = PartitionedTable(out / "capped_observations", "period"), ["bus_nbr", *CAP_GROUP]
@@ -148,8 +148,9 @@ def stream_group_cap(
         marks = {"batch_id": F.lit(batch_id), "period": month_start("timestamp_rounded")}
         with cached(conform(cap_per_group(candidates, group, FEED_ROW, cap).withColumns(marks), schema)) as leading:
             # Rows of this same batch, from an attempt that was cut short, must not count against it.
-            earlier = table.read(schema).where(table.partitions_of(leading) & (F.col("batch_id") < batch_id))
-            taken = earlier.groupBy(*group).agg(F.max("pick").alias("taken"))
+            earlier = table.read(schema).where(F.col("batch_id") < batch_id)
+            same_hours = earlier.where(table.near(leading, "timestamp_rounded"))
+            taken = same_hours.groupBy(*group).agg(F.max("pick").alias("taken"))
             overall_pick = F.col("pick") + F.coalesce("taken", F.lit(0))
             placed = join_groups(leading, taken, group, "left").withColumn("pick", overall_pick)
             table.append_missing(placed.where(F.col("pick") <= cap).drop("taken"), FEED_ROW)

@@ -1,19 +1,25 @@
+import gzip
 import json
 import os
 from pathlib import Path
 
+from lagline.plans.landing import LANDING_PLACES, import_landed_files
+from lagline.plans.transit.exports import live_bus_export
+from lagline.plans.transit.loads import live_line_refresh
 from lagline.session import small_frame
 from lagline.sinks.exports import write_csv
+from lagline.sinks.snapshots import SnapshotTable
 from lagline.sources import landed
 from lagline.sources.csv_files import read_csv, read_trips_csv
 from lagline.sources.dumps import dump_records, parse_dumps
 from lagline.sources.weather_documents import hourly_rows, parse_documents
 from tests.builders import at, day, epoch, values, weather_body
+from tests.wire_format import feed_message, message
 
 
-def land(file: Path, content: str, moment: str = "2024-04-03T04:00") -> str:
+def land(file: Path, content: str | bytes, moment: str = "2024-04-03T04:00") -> str:
     file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content.encode())
+    file.write_bytes(content.encode() if isinstance(content, str) else content)
     os.utime(file, (epoch(moment),) * 2)
     return str(file)
 
@@ -49,6 +55,49 @@ def test_timetable_files_keep_their_order_and_their_leading_zeros(spark, tmp_pat
     assert read_csv(spark, file, infer_types=True).dtypes == [("stop_lat", "double"), ("stop_id", "int")]
 
 
+def test_landed_files_are_imported_once_and_feed_the_jobs(spark, tmp_path, out):
+    landing, folder = tmp_path / "landing", str(tmp_path)
+    first_files = {
+        "downloads/north/2024-04-01/history.zip": "h1",
+        "live/20240403_080000.pb": feed_message("out", epoch("2024-04-03T08:00"), 5),
+        "timetable/trips.txt": "trip_id,route_id,direction_id\nout,r1,0\n",
+        "timetable/routes.txt": "route_id,route_short_name,route_type\nr1,541,700\n",
+        "timetable/stops.txt": "stop_id\ns1\n",
+        "dumps/week.json": "[]",
+        "weather/north/forecast/monday.json": weather_body(["2024-04-03T09:00"]),
+        "requests/1.json": "{}",
+        "monitoring/current/a.json": json.dumps({"data": [{"temperature": 3.5}]}),
+    }
+    for name, content in first_files.items():
+        land(landing / name, content)
+    assert dict(import_landed_files(spark, folder).collect()) == dict.fromkeys(LANDING_PLACES, 1)
+    assert values(live_line_refresh(spark, folder), "direction_id", "departure_delay") == [(0, 5)]
+
+    trip, stop = message((1, "out"), (5, " r1")), message((1, 1), (3, message((1, -7))))
+    newer = message((2, message((1, "e"), (3, message((1, trip), (2, stop))))))
+    land(landing / "live/20240403_080100.pb.gz", gzip.compress(newer))
+    # Cut off, and misnamed, on purpose for this test.
+    land(landing / "live/20240403_080200.pb", newer[:-3])
+    land(landing / "live/latest.pb", newer)
+    land(landing / "timetable/trips.txt", "trip_id,route_id,direction_id\nout,r1,1\n", "2024-04-03T05:00")
+    counts = dict(import_landed_files(spark, folder, out.uri).collect())
+    assert counts == dict.fromkeys(LANDING_PLACES, 0) | {"feed_entities": 1, "trips": 1}
+    assert values(live_line_refresh(spark, folder), "direction_id", "departure_delay") == [(1, -7)]
+    assert values(live_bus_export(spark, folder), "feed_ts", "route_id") == [(at("2024-04-03T08:01"), "r1")]
+    unusable = SnapshotTable(out / "unusable_live_snapshots").read()
+    assert values(unusable, "reason") == ["decode_error", "no_time_in_name"]
+
+
+def test_files_from_before_the_look_back_are_not_opened_again(spark, tmp_path):
+    batch = json.dumps({"data": [{"temperature": 3.5}]})
+    land(tmp_path / "landing/monitoring/current/new.json", batch)
+    import_landed_files(spark, str(tmp_path))
+    # Unreadable on purpose for this test: opening it would fail the job.
+    land(tmp_path / "landing/monitoring/current/old.json", "{", "2024-03-01T00:00")
+    land(tmp_path / "landing/monitoring/current/late.json", batch, "2024-04-03T01:00")
+    assert import_landed_files(spark, str(tmp_path)).collect() == [("monitor_rows", 1)]
+
+
 def test_awkward_text_comes_back_from_csv_unchanged(spark, tmp_path):
     texts = ["007", " padded ", " ", 'a,"b"', '"', "back\\slash\\", "#1", "Åsa", "null"]
     texts += ["two\nlines", "two\r\nlines", "a\rb", "\t"]
