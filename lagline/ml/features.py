@@ -33,6 +33,8 @@ HOURLY_INPUTS = frozenset(NUMERIC_FEATURES + CATEGORY_INPUTS) - {"stop_sequence"
 MISSING_CATEGORY = "missing"
 # A vocabulary is part of a model and is sent to every task, so its size is checked.
 MAX_CATEGORIES = 2**16
+# Up to this many categories are searched in a list; more are looked up by a join.
+MAX_LISTED_CATEGORIES = 32
 # A training task holds one shard of rows in memory. Small inputs are spread down to the lower figure.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 1_000_000
 
@@ -87,6 +89,16 @@ def _category(rows: DataFrame, name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), missing) if name in rows.columns else missing
 
 
+def _with_category_no(rows: DataFrame, name: str, known: Sequence[str]) -> DataFrame:
+    category = _category(rows, name)
+    if len(known) <= MAX_LISTED_CATEGORIES:
+        number = F.array_position(constant(list(known), "array<string>"), category).cast("int") - 1
+        return rows.withColumn(f"{name}_no", F.nullif(number, F.lit(-1)))
+    vocabulary = small_frame(rows.sparkSession, list(enumerate(known)), f"{name}_no int, _category string")
+    numbered = rows.drop(f"{name}_no").join(F.broadcast(vocabulary), category == F.col("_category"), "left")
+    return numbered.drop("_category")
+
+
 def category_counts(rows: DataFrame, names: Sequence[str] = CATEGORY_INPUTS) -> DataFrame:
     """How many rows (`n`) hold each `category` of each `column_name`. Categories are text; null is one of them."""
     texts = rows.select(*(_category(rows, name).alias(name) for name in names))
@@ -109,7 +121,15 @@ class FeatureSpace:
     def learn(
         cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORY_INPUTS
     ) -> "FeatureSpace":
-        found = category_counts(rows, categorical).orderBy("category").limit(MAX_CATEGORIES + 1).collect()
+        """The features for the categories that occur in `rows`."""
+        return cls.from_vocabulary(category_counts(rows, categorical), numeric, categorical)
+
+    @classmethod
+    def from_vocabulary(
+        cls, known: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORY_INPUTS
+    ) -> "FeatureSpace":
+        """The features for a table of each known `category` of each `column_name`."""
+        found = known.orderBy("category").limit(MAX_CATEGORIES + 1).collect()
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"{', '.join(categorical)} hold more than {MAX_CATEGORIES} categories")
         categories = {name: [row.category for row in found if row.column_name == name] for name in categorical}
@@ -140,9 +160,7 @@ class FeatureSpace:
         """
         numbers = feature_numbers(rows, self.numeric)
         for name, known in self.categories.items():
-            vocabulary = small_frame(rows.sparkSession, list(enumerate(known)), f"{name}_no int, _category string")
-            matches = _category(rows, name) == F.col("_category")
-            rows = rows.drop(f"{name}_no").join(F.broadcast(vocabulary), matches, "left").drop("_category")
+            rows = _with_category_no(rows, name, known)
         category_numbers = (F.coalesce(f"{name}_no", F.lit(0)) for name in self.categories)
         return rows.withColumn("inputs", _doubles([*numbers.values(), *category_numbers]))
 
@@ -209,11 +227,12 @@ class Scaler:
 
     @classmethod
     def learn(cls, train: DataFrame, numbers: Mapping[str, Column]) -> "Scaler":
-        values = train.select(F.posexplode(_doubles(numbers.values())).alias("place", "value"))
-        figures = values.groupBy("place").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
-        means, deviations = dict.fromkeys(numbers), dict.fromkeys(numbers)
-        for name, (_, least, greatest, mean, deviation) in zip(numbers, sorted(figures.collect())):
-            means[name], deviations[name] = (least, 1.0) if least == greatest else (mean, deviation)
+        figures = (F.array(F.avg(number), F.stddev_pop(number)) for number in numbers.values())
+        means, deviations = {}, {}
+        for name, (mean, deviation) in zip(numbers, train.agg(*figures).first()):
+            # Adding up across tasks can leave a constant feature with a deviation in the last digit.
+            is_constant = mean is not None and deviation <= 1e-12 * abs(mean)
+            means[name], deviations[name] = (round(mean, 9), 1.0) if is_constant else (mean, deviation)
         return cls(means, deviations)
 
     def rounded(self, digits: int = 8) -> "Scaler":

@@ -56,8 +56,9 @@ def trip_updates(entities: DataFrame, stop_fields: Sequence[str] = ("stop_sequen
 def stop_updates(updates: DataFrame) -> DataFrame:
     """One row per stop update of `trip_updates` rows; `stop_pos` is its place in the list, from 1."""
     kept = [name for name in updates.columns if name != "stops"]
-    exploded = updates.select(*kept, F.posexplode("stops").alias("offset", "stop"))
-    return exploded.select(*kept, (F.col("offset") + 1).alias("stop_pos"), "stop.*")
+    # For an inner explode Spark adds a filter on the list's size, which builds every list twice more.
+    exploded = updates.select(*kept, F.posexplode_outer("stops").alias("offset", "stop"))
+    return exploded.where(F.col("offset").isNotNull()).select(*kept, (F.col("offset") + 1).alias("stop_pos"), "stop.*")
 
 
 def with_hour_bucket(rows: DataFrame, line: Column, epoch: str = "update_ts") -> DataFrame:

@@ -23,6 +23,8 @@ from lagline.sinks.location import output_folder
 from lagline.sinks.snapshots import SnapshotTable, Versions
 from lagline.sources.tables import Tables
 
+VOCABULARY_TABLE = "category_vocabulary"
+
 
 def training_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The input of the quantile models: waiting time as target, numbers without nulls, and one-hot categories.
@@ -46,7 +48,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None
     in_order = Window.partitionBy("column_name").orderBy("category")
     numbered = counts.withColumn("category_no", F.row_number().over(in_order) - 1)
     feature_name = F.when(F.col("category_no") > 0, F.concat_ws("_", "column_name", "category"))
-    table = SnapshotTable(output_folder(spark, out_dir) / "category_vocabulary")
+    table = SnapshotTable(output_folder(spark, out_dir) / VOCABULARY_TABLE)
     return table.replace(numbered.withColumn("feature_name", feature_name))
 
 
@@ -64,13 +66,18 @@ def standard_scaled_features(spark: SparkSession, data_dir: str, out_dir: str |
 def serving_feature_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logged requests encoded against the categories of training, counting those that the model has never seen.
 
-    The stored table `serving_matrix` also holds all features in the order of training, with 0 for
-    those that the log lacks.
+    The categories are those that `category_vocabulary` has saved in `out_dir`, or else are learned
+    anew. The stored table `serving_matrix` also holds all features in the order of training, with 0
+    for those that the log lacks.
     """
-    tables = Tables(spark, data_dir)
-    space = FeatureSpace.of_departures(tables.departures(), tables["weather_hours"])
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    saved = SnapshotTable(out / VOCABULARY_TABLE)
+    if saved.exists():
+        space = FeatureSpace.from_vocabulary(saved.read())
+    else:
+        space = FeatureSpace.of_departures(tables.departures(), tables["weather_hours"])
     encoded = space.encode(tables["prediction_logs"])
     n_unknown = sum(F.isnull(f"{name}_no").cast("int") for name in space.categories)
     categories = {**space.hot_indicators(encoded), "n_unknown": n_unknown}
-    table = SnapshotTable(output_folder(spark, out_dir) / "serving_matrix")
+    table = SnapshotTable(out / "serving_matrix")
     return space.store_matrix(encoded, categories, table).select("id", *categories, *CYCLIC_FEATURES)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagline.operators.columns import numeric_columns
 from lagline.operators.distribution import QUARTILES, cumulate, describe_with_outliers, value_counts
 from lagline.operators.lookup import join_groups
-from lagline.plans.monitoring.drift import MONITORED_COLUMNS
 from lagline.plans.monitoring.register import store_report
 from lagline.sinks.location import output_folder
 from lagline.sources.tables import Tables
@@ -17,9 +17,9 @@ BATCH = ("dataset", "batch_id")
 FENCE_TOLERANCE = 1e-9
 
 
-def data_quality(rows: DataFrame, batch: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def data_quality(rows: DataFrame, batch: Sequence[str]) -> DataFrame:
     """Per batch and numeric column: duplicate rows, missing values, distribution and outliers."""
-    keys = [*batch, "column_name"]
+    keys, columns = [*batch, "column_name"], numeric_columns(rows.drop(*batch))
     figures = describe_with_outliers(cumulate(value_counts(rows, batch, columns), keys), keys, FENCE_TOLERANCE)
     distinct_rows = rows.distinct().groupBy(*batch).agg(F.count("*").alias("n_distinct_rows"))
     n_rows = F.col("n") + F.col("n_null")
@@ -34,5 +34,5 @@ def data_quality(rows: DataFrame, batch: Sequence[str], columns: Sequence[str])
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing values, duplicates, outliers and distribution of every column in every batch, the baseline's too."""
-    report = data_quality(Tables(spark, data_dir)["monitor_rows"], BATCH, MONITORED_COLUMNS)
+    report = data_quality(Tables(spark, data_dir)["monitor_rows"], BATCH)
     return store_report(output_folder(spark, out_dir), "data_quality", report)

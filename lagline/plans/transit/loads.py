@@ -65,9 +65,7 @@ def history_line_load(
         entities = feed.where(F.col("feed_day").isin(*some_days))
         updates = trip_updates(entities, TIMED_DELAY_FIELDS).join(line_trips, "trip_id")
         with cached(capped_observations(updates, line, cap, ["feed_day"], FEED_ROW)) as kept:
-            if not kept.isEmpty():
-                staging.dump(kept, days)
-                staging.append(kept)
+            staging.dump_and_append(kept, days)
             with_data = {row.feed_day for row in entities.select("feed_day").distinct().collect()}
             reasons = [(day, "no_line_rows" if day in with_data else "no_entities") for day in some_days]
             staging.log_outcomes(small_frame(spark, reasons, "feed_day date, reason string"), kept)

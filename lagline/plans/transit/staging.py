@@ -15,8 +15,10 @@ from lagline.functions.clock import month_start
 from lagline.operators.columns import conform
 from lagline.operators.flatten import TIMED_DELAY_FIELDS, stop_updates, with_hour_bucket
 from lagline.operators.sampling import cap_per_group, random_order
+from lagline.session import side_by_side
 from lagline.sinks.location import Location
 from lagline.sinks.partitioned import PartitionedTable
+from lagline.sources.schemas import OBSERVATION, OBSERVATION_COLUMNS
 from lagline.sources.tables import Day
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,12 @@ DEFAULT_CAP = 3
 # The cap applies to each combination of these columns.
 CAP_GROUP = ("timestamp_rounded", "direction_id", "stop_sequence")
 
+STAGING_TABLE = "stg_transport_archive"
+# The columns that name a staged row. Each origin fills some of them.
+_ROW_NAMES = """
+    origin string, line string, archive_id bigint, member_no int, entity_pos int, entity_no bigint, stop_pos int,
+    dump_id bigint, record_no int"""
+
 Days = Sequence[datetime.date]
 # How a task that fails on its data shows up, unlike a mistake in the job itself.
 _TASK_FAILURES = (Py4JJavaError, PythonException, SparkRuntimeException)
@@ -76,6 +84,12 @@ def load_days(days: Days, load: Callable[[Days], None]) -> dict[datetime.date, s
     return {day: " ".join(str(error).splitlines()[:2]) for day, error in errors.items()}
 
 
+def staged_observations(out: Location) -> DataFrame:
+    """The whole archive staging table, of all origins and lines, in the shape of `stop_delays`."""
+    rows = PartitionedTable(out / STAGING_TABLE, "origin").read(f"{_ROW_NAMES}, {OBSERVATION}")
+    return rows.select(F.xxhash64(*StructType.fromDDL(_ROW_NAMES).names).alias("id"), *OBSERVATION_COLUMNS)
+
+
 class ArchiveStaging:
     """The part of the archive staging table that one job fills for one line.
 
@@ -90,7 +104,7 @@ class ArchiveStaging:
         self.row_key = row_key
         self.unit_key = StructType.fromDDL(units).names[0]
         self._log_schema = f"{units}, status string, reason string, n_rows bigint, logged_at timestamp"
-        self._table = PartitionedTable(out / "stg_transport_archive" / part, "period")
+        self._table = PartitionedTable(out / STAGING_TABLE / part, "period")
         self._log = PartitionedTable(out / "load_log" / part, "status")
         self._dumps = out / "dumps" / part
 
@@ -107,7 +121,12 @@ class ArchiveStaging:
         """The rows of `source` whose unit is not loaded yet."""
         return source.join(self.loaded_units(), self.unit_key, "left_anti")
 
-    def dump(self, kept: DataFrame, days: Days) -> None:
+    def dump_and_append(self, kept: DataFrame, days: Days) -> None:
+        """Store cached rows both as JSON and in the table; without rows, nothing is written."""
+        if not kept.isEmpty():
+            side_by_side(kept.sparkSession, lambda: self._dump(kept, days), lambda: self.append(kept))
+
+    def _dump(self, kept: DataFrame, days: Days) -> None:
         """Write the kept rows with their trip details as JSON records, in a folder named by the day range."""
         records = kept.select(
             *self.row_key,

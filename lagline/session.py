@@ -1,5 +1,6 @@
 """Session settings, and the ways jobs keep intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -25,14 +26,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a single machine, tasks need no class loader of their own, and Python workers no TCP connection.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
+}
+
+
+def _is_single_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without `master` the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName("lagline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = SINGLE_MACHINE_SETTINGS if master and _is_single_machine(master) else {}
+    builder = SparkSession.builder.appName("lagline").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -53,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="lagline-")
     if not context.getCheckpointDir():

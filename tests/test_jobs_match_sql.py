@@ -88,6 +88,14 @@ GENERATED_KEYS = {
 }
 
 
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [("delay_bands", 6), ("numeric_profile", 15), ("conditional_correlations", 64), ("chronological_split", 0)],
+)
+def test_reports_of_fixed_shape_keep_it_on_empty_tables(spark, data, name, n_rows):
+    assert jobs()[name](spark, data.add(stop_delays=[], weather_hours=[])).count() == n_rows
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_sample_tables(spark, sample_data, name):
     assert_matches_sql(jobs()[name](spark, sample_data), STATEMENTS[name], sample_data, GENERATED_KEYS.get(name))

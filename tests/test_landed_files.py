@@ -3,11 +3,13 @@ import json
 import os
 from pathlib import Path
 
+from pyspark.sql import DataFrameReader, DataFrameWriter
+
 from lagline.plans.landing import LANDING_PLACES, import_landed_files
 from lagline.plans.transit.exports import live_bus_export
 from lagline.plans.transit.loads import live_line_refresh
 from lagline.session import small_frame
-from lagline.sinks.exports import write_csv
+from lagline.sinks.exports import write_csv, write_database_table
 from lagline.sinks.snapshots import SnapshotTable
 from lagline.sources import landed
 from lagline.sources.csv_files import read_csv, read_trips_csv
@@ -98,6 +100,23 @@ def test_files_from_before_the_look_back_are_not_opened_again(spark, tmp_path):
     assert import_landed_files(spark, str(tmp_path)).collect() == [("monitor_rows", 1)]
 
 
+def test_database_tables_are_read_by_key_ranges_and_appended_to_or_replaced(spark, monkeypatch):
+    # No database takes part: Spark's two JDBC calls are replaced, and their arguments are checked.
+    reads, writes = [], []
+
+    def read(reader, url, table, *ranges, properties):
+        reads.append(ranges)
+        return small_frame(spark, [(5, 90)], "low bigint, high bigint")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, table, mode, properties: writes.append(mode))
+    rows = landed.read_database_table(spark, "jdbc:none", "observations", connections=4)
+    write_database_table(rows, "jdbc:none", "observations")
+    write_database_table(rows, "jdbc:none", "observations", replace=True)
+    assert reads == [(), ("id", 5, 91, 4)]
+    assert writes == ["append", "overwrite"]
+
+
 def test_awkward_text_comes_back_from_csv_unchanged(spark, tmp_path):
     texts = ["007", " padded ", " ", 'a,"b"', '"', "back\\slash\\", "#1", "Åsa", "null"]
     texts += ["two\nlines", "two\r\nlines", "a\rb", "\t"]

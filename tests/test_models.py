@@ -1,5 +1,6 @@
 """The models at their full size, judged on held-out rows of the sample tables."""
 
+import json
 import math
 from pathlib import Path
 
@@ -15,8 +16,10 @@ from lagline.plans.analysis.samples import stratified_group_sample
 from lagline.plans.analysis.sql import CHRONOLOGICAL_SPLIT
 from lagline.plans.modelling import experiments, matrices, quantiles
 from lagline.plans.modelling.sql import FEATURE_MATRIX
+from lagline.plans.transit.loads import dump_replay_load, history_line_load
 from lagline.sinks.snapshots import SnapshotTable
-from tests.builders import values
+from lagline.sources.tables import Tables
+from tests.builders import entity, numbered, stop, timetable, values
 from tests.comparison import run_sql
 
 
@@ -66,6 +69,30 @@ def test_stored_vectors_hold_every_feature_in_the_listed_order(spark, awkward_da
         assert (features["hour_cos"], features["soleil_leve"], features["est_weekend"]) == (row.hour_cos, 0, 0)
 
 
+def test_a_saved_vocabulary_is_not_widened_by_later_observations(spark, data, out):
+    seen = numbered("id", ({"bus_nbr": line, "departure_delay": 0} for line in ("1", "2", "3")))
+    folder = data.add(stop_delays=seen[:2], prediction_logs=seen)
+    matrices.category_vocabulary(spark, folder, out.uri)
+    data.add(stop_delays=seen[2:])
+    aligned = matrices.serving_feature_alignment(spark, folder, out.uri)
+    assert values(aligned, "id", "bus_nbr_hot", "n_unknown") == [(1, None, 0), (2, "bus_nbr_2", 0), (3, None, 1)]
+
+
+def test_training_also_learns_from_what_the_loads_have_staged(spark, data, out):
+    dump = json.dumps([{"timestamp": 1711848600, "departure_delay": 3}, {"timestamp": 1711848600}])
+    folder = data.add(
+        **timetable(),
+        stop_delays=[{"id": 1, "departure_delay": 1}],
+        feed_entities=[entity(1, "other", "2024-04-01T08:00", [stop(1, 2)])],
+        history_dumps=[{"dump_id": 1, "object_name": "week.json", "body": dump}],
+    )
+    history_line_load(spark, folder, out.uri, line="14")
+    dump_replay_load(spark, folder, out.uri)
+    departures = quantiles.training_observations(Tables(spark, folder), out)
+    assert values(departures, "departure_delay", "bus_nbr") == [(1, None), (2, "14"), (3, "541")]
+    assert len(set(values(departures, "id"))) == 3
+
+
 def test_quantile_models_keep_their_promise_and_their_run_is_logged(spark, sample_data, matrix, out):
     rows = by_id(quantiles.quantile_model_training(spark, sample_data, out.uri))
     assert rows.target.equals(matrix.target)

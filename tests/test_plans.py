@@ -27,6 +27,10 @@ def test_the_feed_scan_reads_only_the_nested_fields_in_use(spark, sample_data, p
     assert "EqualTo(source,archive)" in text
 
 
+def test_stop_lists_are_built_once(spark, sample_data, plan):
+    assert plan(jobs()["stop_updates_wide"](spark, sample_data)).count("arrays_zip") == 1
+
+
 def test_a_small_weather_table_is_broadcast_and_observations_stay_in_place(spark, sample_data, plan):
     text = plan(jobs()["delay_weather_join"](spark, sample_data))
     assert "BroadcastHashJoin" in text
