@@ -1,6 +1,6 @@
 """Lookups that never multiply rows.
 
-No join here carries a broadcast hint. Spark broadcasts a lookup whose size it has checked against
+Batch joins carry no broadcast hint. Spark broadcasts a lookup whose size it has checked against
 `spark.sql.autoBroadcastJoinThreshold`; a larger one is shuffled, and adaptive execution splits the
 partitions of hot keys.
 """
@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.functions.basic import hash_first
+from lagline.session import materialize
+
+# A stream's lookup is broadcast up to this many rows. Beyond that, each key is spread over this many tasks.
+MAX_BROADCAST_ROWS = 1_000_000
+SALTS = 64
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,6 +49,18 @@ def enrich(rows: DataFrame, *lookups: tuple[str, DataFrame]) -> DataFrame:
     return rows
 
 
+def join_stream(stream: DataFrame, lookup: DataFrame, key: str, row_key: str) -> DataFrame:
+    """Inner-join a stream with a narrow lookup, which is computed once.
+
+    A stream that keeps state runs without adaptive execution, so hot keys are dealt with here.
+    """
+    fixed = materialize(lookup)
+    if fixed.count() <= MAX_BROADCAST_ROWS:
+        return stream.join(F.broadcast(fixed), key)
+    copies = fixed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return stream.withColumn("_salt", F.pmod(F.hash(row_key), SALTS)).join(copies, [key, "_salt"]).drop("_salt")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, in which null is a value like any other."""
     theirs = {key: f"_right_{key}" for key in keys}

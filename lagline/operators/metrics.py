@@ -100,9 +100,10 @@ def paired_quantile_metrics(
     """
     value, seen = F.col("value"), F.col("seen")
     asked = predictions.groupBy(*match_on, "quantile_percent", "value").agg(F.count("*").alias("asked"))
-    relevant = actuals.join(predictions.select(*match_on), list(match_on), "left_semi")
-    observed = relevant.groupBy(*match_on, "value").agg(F.count("*").alias("seen"))
-    moments = observed.withColumns({"sum": seen * value, "squares": seen * value * value})
+    # Actuals are counted before they are matched, so a hot key reaches the join as one row per value.
+    observed = actuals.groupBy(*match_on, "value").agg(F.count("*").alias("seen"))
+    relevant = observed.join(predictions.select(*match_on).distinct(), list(match_on), "left_semi")
+    moments = relevant.withColumns({"sum": seen * value, "squares": seen * value * value})
     amounts = ["seen", "sum", "squares"]
     both = moments.unionByName(asked, allowMissingColumns=True).fillna(0, amounts)
     merged = running_totals(both, match_on, ["value", "quantile_percent"], amounts)

@@ -30,6 +30,12 @@ def with_line(updates: DataFrame, trips: DataFrame, routes: DataFrame, known_onl
     return named.withColumn("direction_id", direction_number(F.col("direction_id")))
 
 
+def line_by_trip(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row per `trip_id` whose line (`bus_nbr`) is known."""
+    routed = with_route(lookup_table(trips, "trip_id", ["route_id"]), routes)
+    return routed.select("trip_id", F.col("route_short_name").alias("bus_nbr")).dropna()
+
+
 def trips_of_lines(trips: DataFrame, routes: DataFrame, lines: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The trips that any record puts on a route named as one of `lines`, with route and numeric direction.
 

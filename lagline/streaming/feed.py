@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lagline.functions.clock import month_start, nearest_hour
 from lagline.operators.columns import conform
 from lagline.operators.flatten import DELAY_FIELDS, TIMED_DELAY_FIELDS, stop_updates, trip_updates
-from lagline.operators.lookup import join_groups
+from lagline.operators.lookup import join_groups, join_stream
 from lagline.operators.metrics import delay_sums
 from lagline.operators.sampling import cap_per_group
-from lagline.operators.timetable import with_line, with_trip
+from lagline.operators.timetable import line_by_trip, with_line, with_trip
 from lagline.plans.transit.loads import FEED_ROW
 from lagline.plans.transit.staging import CAP_GROUP, DEFAULT_CAP
 from lagline.session import cached
@@ -20,11 +20,8 @@ from lagline.sources.tables import Tables
 from lagline.streaming.runner import run_stream
 
 
-def _hourly_line_updates(entities: DataFrame, tables: Tables, stop_fields: tuple[str, ...]) -> DataFrame:
-    """The stop updates whose line is known, with their nearest hour."""
-    updates = with_line(trip_updates(entities, stop_fields), tables["trips"], tables["routes"])
-    on_lines = updates.where(F.col("bus_nbr").isNotNull())
-    return stop_updates(on_lines.withColumn("timestamp_rounded", nearest_hour(F.col("update_ts"))))
+def _hourly_stop_updates(updates: DataFrame) -> DataFrame:
+    return stop_updates(updates.withColumn("timestamp_rounded", nearest_hour(F.col("update_ts"))))
 
 
 def stream_live_refresh(
@@ -97,12 +94,14 @@ def stream_hourly_delay(
     """Keep running figures of departure delay per line and hour.
 
     Reports count however late they are, at the cost of one state row per line and hour. A
-    `late_limit` such as '7 days' closes older hours and frees their state.
+    `late_limit` such as '7 days' closes older hours and frees their state. The timetable is read
+    when the stream starts.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     key = ["bus_nbr", "timestamp_rounded"]
-    updates = _hourly_line_updates(tables.stream("feed_entities", files_per_batch), tables, ("departure_delay",))
-    departures = updates.dropna(subset=["timestamp_rounded", "departure_delay"])
+    updates = trip_updates(tables.stream("feed_entities", files_per_batch), ["departure_delay"])
+    on_lines = join_stream(updates, line_by_trip(tables["trips"], tables["routes"]), "trip_id", "entity_no")
+    departures = _hourly_stop_updates(on_lines).dropna(subset=["timestamp_rounded", "departure_delay"])
     if late_limit:
         departures = departures.withWatermark("timestamp_rounded", late_limit)
     figures = departures.groupBy(*key).agg(*delay_sums(), F.max("departure_delay").alias("max_delay")).select(
@@ -144,7 +143,8 @@ def stream_group_cap(
         stop_sequence int, pick int, arrival_delay int, departure_delay int, batch_id bigint, period date"""
 
     def let_through(batch: DataFrame, batch_id: int) -> None:
-        candidates = _hourly_line_updates(batch, tables, DELAY_FIELDS)
+        updates = with_line(trip_updates(batch, DELAY_FIELDS), tables["trips"], tables["routes"])
+        candidates = _hourly_stop_updates(updates.dropna(subset=["bus_nbr"]))
         marks = {"batch_id": F.lit(batch_id), "period": month_start("timestamp_rounded")}
         with cached(conform(cap_per_group(candidates, group, FEED_ROW, cap).withColumns(marks), schema)) as leading:
             # Rows of this same batch, from an attempt that was cut short, must not count against it.
