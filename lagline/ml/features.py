@@ -45,14 +45,19 @@ def require_rows(n_rows: int) -> None:
         raise ValueError("there are no rows to train on")
 
 
+def shard_count(rows: DataFrame, n_rows: int) -> int:
+    """Enough partitions to bound a task's memory, and to use the cores as far as the rows justify."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)), 2)
+
+
 def in_shards(observations: DataFrame) -> DataFrame:
     """Add `shard`, which divides the observations into parts of equal, bounded size, and group them by hour.
 
-    This is the only shuffle of rows that training needs, and it comes before features make them
+    This is the only shuffle of rows that trees need, and it comes before features make them
     wide. A crowded hour is cut into several shards.
     """
-    n_rows, cores = observations.count(), observations.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_rows / MAX_SHARD_ROWS), min(cores, math.ceil(n_rows / MIN_SHARD_ROWS)), 2)
+    n_shards = shard_count(observations, observations.count())
     # Hours are mixed so that a split by time leaves every shard its share of the train rows.
     mixed = observations.withColumn("_hour", F.xxhash64("timestamp_rounded", "hour"))
     arranged = mixed.repartitionByRange(n_shards, "_hour", "id").sortWithinPartitions("_hour")
@@ -235,14 +240,6 @@ class Scaler:
             means[name], deviations[name] = (round(mean, 9), 1.0) if is_constant else (mean, deviation)
         return cls(means, deviations)
 
-    def rounded(self, digits: int = 8) -> "Scaler":
-        """The same figures at fewer significant digits, which reruns agree on exactly."""
-
-        def shorten(figures: Mapping[str, float]) -> dict[str, float]:
-            return {name: float(f"{figure:.{digits}g}") for name, figure in figures.items()}
-
-        return Scaler(shorten(self.means), shorten(self.deviations))
-
     def scaled(self, numbers: Mapping[str, Column]) -> dict[str, Column]:
         """The standardised features; null if there were no rows to learn from."""
         return {

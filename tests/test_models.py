@@ -152,10 +152,11 @@ def test_classifiers_rank_held_out_rows_better_than_the_stop_alone(spark, sample
         assert train.probability.mean() == pytest.approx(train.is_delayed.mean(), abs=0.005)
 
 
-def test_linear_models_repeat_exactly_also_after_a_job_has_observed_its_rows(spark, small_data):
-    first = by_id(experiments.late_logistic_classifier(spark, small_data))
+@pytest.mark.parametrize("job", [experiments.late_logistic_classifier, experiments.ridge_delay_regression])
+def test_linear_models_repeat_exactly_also_after_a_job_has_observed_its_rows(spark, small_data, job):
+    first = by_id(job(spark, small_data))
     stratified_group_sample(spark, small_data)
-    assert by_id(experiments.late_logistic_classifier(spark, small_data)).equals(first)
+    assert by_id(job(spark, small_data)).equals(first)
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
