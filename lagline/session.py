@@ -1,7 +1,7 @@
 """Session settings, and the ways jobs keep intermediate results."""
 
+import os
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -61,14 +61,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then works in the folder that the
+    environment variable `LAGLINE_SCRATCH_DIR` names, or else below its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _is_single_machine(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="lagline-")
+        folder = os.environ.get("LAGLINE_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -85,13 +86,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: later scans read only what they need, and the planner sees its size."""
-    path = scratch_path(rows.sparkSession)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: later scans read only what they need, and the planner sees its size."""
+    return _stored(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `scratch_table` whose tables last until the block ends. They lie in a folder made for the block."""
+    folder = scratch_path(spark)
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again."""
