@@ -1,6 +1,5 @@
 """Features and models.
 
-Linear models come from Spark ML. Spark ML has no quantile loss, so boosted trees are trained here,
-from histograms that Spark aggregates. The other tree models share that code, because it treats the
-hundreds of line indicators as one column where Spark ML expands them for every row.
+All models come from Spark ML but one: it has no quantile loss, so quantile boosting is a loop of
+Spark jobs that add up histograms.
 """

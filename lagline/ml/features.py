@@ -35,7 +35,7 @@ MISSING_CATEGORY = "missing"
 MAX_CATEGORIES = 2**16
 # Up to this many categories are searched in a list; more are looked up by a join.
 MAX_LISTED_CATEGORIES = 32
-# A training task holds one shard of rows in memory. Small inputs are spread down to the lower figure.
+# A training task works on one shard of rows. Small inputs are spread down to the lower figure.
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 1_000_000
 
 

@@ -75,42 +75,33 @@ class Bins:
         slot = self.slot[column]
         return rows.per_hour[slot].take(rows.hours) if self.hourly[column] else rows.per_row[slot]
 
-    def histogram(
-        self, rows: BinnedRows, columns: np.ndarray, nodes: np.ndarray, n_nodes: int, gradients: np.ndarray
-    ) -> np.ndarray:
-        """Row counts and gradient sums per bin of the chosen `columns` and per node."""
-        nodes, stride = nodes.astype(np.intp), np.intp(n_nodes)
-        sizes, slots, hourly = self.sizes[columns], self.slot[columns], self.hourly[columns]
-        starts, n_cells = (sizes.cumsum() - sizes) * n_nodes, sizes.sum() * n_nodes
-
-        # The rows of an hour that share a node are added up first, and enter all hourly columns together.
-        hour_cells = rows.hours * stride + nodes
-        hour_amounts = np.bincount(hour_cells), np.bincount(hour_cells, gradients)
-        filled = np.flatnonzero(hour_amounts[0] > 0)
-        cells = rows.per_hour[slots[hourly]] * stride + starts[hourly, None]
-        cells = cells.T.take(filled // n_nodes, axis=0) + (filled % n_nodes)[:, None]
-        histogram = np.empty((2, n_cells))
-        for totals, amount in zip(histogram, hour_amounts):
-            totals[:] = np.bincount(cells.ravel(), amount[filled].astype(np.float64).repeat(hourly.sum()), n_cells)
-
-        for slot, start, size in zip(slots[~hourly], starts[~hourly], sizes[~hourly] * n_nodes):
-            cells = rows.per_row[slot] * stride + nodes
-            for totals, amount in zip(histogram, (None, gradients)):
-                totals[start : start + size] = np.bincount(cells, amount, size)
-        return histogram.reshape(2, -1, n_nodes)
-
-    def best_splits(self, histogram: np.ndarray, columns: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the split that takes most off the gradients' squared deviation, and that gain."""
-        candidates = np.flatnonzero(np.isin(self.column, columns))
-        first_left = np.arange(len(candidates)) - (self.highest_left - self.lowest_left)[candidates]
-        upto = histogram.cumsum(axis=1)
-        n_left, sum_left = upto - (upto - histogram).take(first_left, axis=1)
-        n_all, sum_all = upto[:, self.sizes[columns[0]] - 1]
-        n_right = n_all - n_left
-        allowed = (np.minimum(n_left, n_right) >= min_rows) & (self.feature[candidates, None] >= 0)
-        gains = allowed * (sum_left * n_all - sum_all * n_left) ** 2 / np.maximum(n_left * n_right * n_all, 1)
+    def histogram(self, rows: BinnedRows, is_above: np.ndarray, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
+        """Per bin and node, the number of rows that are not above their score and of those that are."""
+        stride = np.intp(2 * n_nodes)
+        groups, starts = nodes * np.intp(2) + is_above, (self.sizes.cumsum() - self.sizes) * stride
+
+        # The rows of an hour that share a group are added up first, and enter all hourly columns together.
+        per_hour = np.bincount(rows.hours * stride + groups)
+        hour, group = np.divmod(np.flatnonzero(per_hour > 0), stride)
+        cells = (rows.per_hour.T * stride + starts[self.hourly]).take(hour, axis=0) + group[:, None]
+        sizes = per_hour[hour * stride + group].astype(np.float64).repeat(self.hourly.sum())
+        counts = np.bincount(cells.ravel(), sizes, len(self.column) * stride).astype(np.int64)
+
+        for codes, start, size in zip(rows.per_row, starts[~self.hourly], self.sizes[~self.hourly] * stride):
+            counts[start : start + size] = np.bincount(codes * stride + groups, minlength=size)
+        return counts.reshape(-1, n_nodes, 2)
+
+    def best_splits(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the first split that takes most off the gradients' squared deviation, and that gain."""
+        amounts = np.stack([histogram.sum(axis=2), histogram[:, :, 1]]).astype(np.float64)
+        first_left = np.arange(len(self.column)) - (self.highest_left - self.lowest_left)
+        upto = amounts.cumsum(axis=1)
+        n_left, above_left = upto - (upto - amounts).take(first_left, axis=1)
+        n_all, above_all = upto[:, self.no_split]
+        gains = (above_left * n_all - above_all * n_left) ** 2 / np.maximum(n_left * (n_all - n_left) * n_all, 1)
+        gains[self.feature < 0] = 0
         best = gains.max(axis=0)
-        return np.where(best > 0, candidates[gains.argmax(axis=0)], self.no_split), best
+        return np.where(best > 0, gains.argmax(axis=0), self.no_split), best
 
 
 @dataclass
@@ -125,9 +116,8 @@ class Tree:
     def depth(self) -> int:
         return len(self.splits).bit_length()
 
-    @property
-    def is_finished(self) -> bool:
-        return len(self.values) > 0
+    def add_level(self, splits: np.ndarray, gains: np.ndarray) -> None:
+        self.splits, self.gains = np.append(self.splits, splits.astype(np.int32)), np.append(self.gains, gains)
 
     def to_json(self) -> list[list]:
         return [self.splits.tolist(), self.gains.tolist(), self.values.tolist()]

@@ -75,6 +75,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def session_folder(spark: SparkSession) -> str:
+    """The folder below the shared one that belongs to this Spark application alone."""
+    shared_folder(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A new folder below the shared one."""
     return f"{shared_folder(spark).rstrip('/')}/lagline-{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""The models at their full size, judged on held-out rows of the sample tables."""
+"""The models, judged on held-out rows of the sample tables. Most must keep their promise with few trees already."""
 
 import json
 import math
@@ -16,10 +16,12 @@ from lagline.plans.analysis.samples import stratified_group_sample
 from lagline.plans.analysis.sql import CHRONOLOGICAL_SPLIT
 from lagline.plans.modelling import experiments, matrices, quantiles
 from lagline.plans.modelling.sql import FEATURE_MATRIX
+from lagline.plans.scoring.forecast import week_ahead_predictions
+from lagline.plans.scoring.requests import score_requests
 from lagline.plans.transit.loads import dump_replay_load, history_line_load
 from lagline.sinks.snapshots import SnapshotTable
 from lagline.sources.tables import Tables
-from tests.builders import entity, numbered, stop, timetable, values
+from tests.builders import at, entity, numbered, stop, timetable, values
 from tests.comparison import run_sql
 
 
@@ -42,6 +44,10 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores[labels.index].rank()[labels == 1].mean() - (n_positive + 1) / 2) / (len(labels) - n_positive)
 
 
+def most_correlated(inputs: pd.DataFrame, label: pd.Series) -> str:
+    return inputs.loc[:, inputs.nunique() > 1].corrwith(label).abs().idxmax()
+
+
 def pinball(targets: pd.Series, predictions, level: float) -> float:
     return np.maximum(level * (targets - predictions), (level - 1) * (targets - predictions)).mean()
 
@@ -78,7 +84,7 @@ def test_a_saved_vocabulary_is_not_widened_by_later_observations(spark, data, ou
     assert values(aligned, "id", "bus_nbr_hot", "n_unknown") == [(1, None, 0), (2, "bus_nbr_2", 0), (3, None, 1)]
 
 
-def test_training_also_learns_from_what_the_loads_have_staged(spark, data, out):
+def test_training_learns_from_current_staged_rows_only_on_request(spark, data, out):
     dump = json.dumps([{"timestamp": 1711848600, "departure_delay": 3}, {"timestamp": 1711848600}])
     folder = data.add(
         **timetable(),
@@ -91,6 +97,11 @@ def test_training_also_learns_from_what_the_loads_have_staged(spark, data, out):
     departures = quantiles.training_observations(Tables(spark, folder), out)
     assert values(departures, "departure_delay", "bus_nbr") == [(1, None), (2, "14"), (3, "541")]
     assert len(set(values(departures, "id"))) == 3
+    data.add(stop_delays=[{"id": 2, "departure_delay": 1}])
+    assert values(quantiles.quantile_model_training(spark, folder, out.uri, trees=1), "id") == [1, 2]
+    data.add(history_dumps=[{"dump_id": 2, "object_name": "week.json", "body": '[{"departure_delay": 4}]'}])
+    dump_replay_load(spark, folder, out.uri)
+    assert values(quantiles.training_observations(Tables(spark, folder), out), "departure_delay") == [1, 1, 2, 4]
 
 
 def test_quantile_models_keep_their_promise_and_their_run_is_logged(spark, sample_data, matrix, out):
@@ -109,6 +120,17 @@ def test_quantile_models_keep_their_promise_and_their_run_is_logged(spark, sampl
     importances = pd.read_csv(file)
     assert len(importances) == logged["n_features"] == len(matrix.columns) - 1
     assert importances.importance.is_monotonic_decreasing and "stop_sequence" in importances.feature[:3].tolist()
+    assert most_correlated(matrix.drop(columns="target"), matrix.target) in importances.feature[:10].tolist()
+
+    curves = quantiles.quantile_boosting_loss_curve(spark, sample_data, out.uri).toArrow().to_pandas()
+    for _, curve in curves.sort_values("round_no").groupby("quantile_percent"):
+        assert len(curve) == 301 and curve.train_loss.is_monotonic_decreasing
+        assert curve.train_loss.iloc[-1] < 0.95 * curve.start_loss.iloc[0]
+    ahead = week_ahead_predictions(spark, sample_data, out.uri, bundle_version=1)
+    for answers in (score_requests(spark, sample_data, out.uri), ahead):
+        predicted = answers.where("status = 'ok'").toArrow().to_pandas().filter(like="prediction_")
+        assert len(predicted) >= 1000 and predicted.nunique().min() > 1
+        assert (np.diff(predicted) >= 0).all(axis=1).mean() >= 0.9
 
 
 def test_importances_cover_all_features_of_awkward_rows(spark, awkward_data):
@@ -222,3 +244,9 @@ def test_time_line_and_stop_alone_beat_the_mean(spark, sample_data):
     train, test = sides(by_id(experiments.arrival_minutes_ridge(spark, sample_data)))
     errors, deviations = test.arrival_minutes - test.prediction, test.arrival_minutes - train.arrival_minutes.mean()
     assert errors.abs().mean() < deviations.abs().mean()
+
+
+def test_the_floor_model_can_be_fitted_on_chosen_lines(spark, data):
+    visits = [{"bus_nbr": line, "arrival_delay": 60, "timestamp_rounded": at("2024-04-01")} for line in "112233"]
+    folder = data.add(stop_delays=numbered("id", visits))
+    assert values(experiments.arrival_minutes_ridge(spark, folder, lines=["1", "3"]), "id") == [1, 2, 5, 6]

@@ -1,16 +1,18 @@
 """The histogram trainer against a plain in-memory implementation, and its behaviour under stops and repartitioning."""
 
 import json
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lagline.ml import boosting, features, passes
+from lagline.ml import boosting, features
 from lagline.ml.boosting import TreeSettings, fit_trees
 from lagline.ml.ensembles import TreeModels
+from lagline.ml.estimators import regressors
 from lagline.ml.features import FeatureSpace
-from lagline.ml.losses import QuantileLoss, SquaredLoss
+from lagline.ml.trees import Router
 from lagline.session import small_frame
 from tests.builders import values
 
@@ -25,7 +27,7 @@ def problem(spark):
     lines = chance.choice(["a", "b", "c", "d", None], 600)
     y = (4 * x + 60 * (lines == "c") + 15 * z * (x > 20) + chance.exponential(30, 600)).round()
     content = [(number, x[number], z[number] or None, 1, lines[number], y[number]) for number in range(600)]
-    rows = small_frame(spark, content, SCHEMA).withColumn("shard", F.spark_partition_id() % 2)
+    rows = small_frame(spark, content, SCHEMA)
     space = FeatureSpace.learn(rows, ["x", "z", "constant"], ["line"])
     indicators = [lines == line for line in ("b", "c", "d", None)]
     return space.encode(rows), space, np.column_stack([x, z, np.ones(600), *indicators]), y
@@ -35,47 +37,48 @@ def predictions(models: TreeModels, encoded) -> np.ndarray:
     return np.array([row[1] for row in values(models.predict(encoded), "id", "p")])
 
 
-def best_leaves(matrix: np.ndarray, gradients: np.ndarray, rows: np.ndarray, depth: int) -> list[np.ndarray]:
-    """The leaves of a regression tree, found by trying every split."""
+def best_leaves(matrix: np.ndarray, above: np.ndarray, rows: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The leaves of a regression tree on 0/1 gradients, found by trying every split in exact arithmetic."""
+
+    def purity(sides) -> Fraction:
+        return sum(Fraction(int(above[side].sum()) ** 2, len(side)) for side in sides)
+
     splits = [(rows[column <= cut], rows[column > cut]) for column in matrix[rows].T for cut in np.unique(column)[:-1]]
-    if not depth or not splits:
+    best = max([(rows,), *splits], key=purity)
+    if not depth or len(best) == 1:
         return [rows]
-    best = min(splits, key=lambda sides: sum(gradients[side].var() * len(side) for side in sides))
-    return [leaf for side in best for leaf in best_leaves(matrix, gradients, side, depth - 1)]
+    return [leaf for side in best for leaf in best_leaves(matrix, above, side, depth - 1)]
 
 
-def test_a_tree_equals_the_one_found_by_trying_every_split(problem):
+def test_every_round_equals_plain_sequential_boosting(problem):
     encoded, space, matrix, y = problem
-    models = fit_trees(encoded, space, "y", {"p": SquaredLoss()}, TreeSettings.boosted(1, 4, learning_rate=1.0))
-    expected = np.empty(600)
-    for leaf in best_leaves(matrix, y, np.arange(600), 4):
-        expected[leaf] = y[leaf].mean()
-    assert predictions(models, encoded) == pytest.approx(expected, abs=1e-5)
+    settings = TreeSettings(trees=12, depth=3, learning_rate=0.3)
+    models = fit_trees(encoded, space, "y", {"median": 50, "p": 80}, settings)
+    binned = models.bins.encode(encoded.orderBy("id").toArrow()["inputs"].combine_chunks())
+    for ensemble in models.ensembles.values():
+        level = ensemble.percent / 100
+        expected = np.full(600, np.quantile(y, level, method="inverted_cdf"))
+        for scores in ensemble.running_scores(Router(models.bins, binned, ensemble.trees)):
+            assert scores == pytest.approx(expected, abs=1e-9)
+            for leaf in best_leaves(matrix, y > expected, np.arange(600), 3):
+                exact = np.quantile((y - expected)[leaf], level, method="inverted_cdf")
+                cell = np.trunc(np.arcsinh(exact) / settings.leaf_precision)
+                expected[leaf] += 0.3 * np.sinh(cell * settings.leaf_precision)
     shares = models.importances("p")
     assert list(shares) == ["x", "z", "constant", "line_b", "line_c", "line_d", "line_missing"]
     assert shares["x"] > shares["line_c"] > shares["constant"] == 0
     assert sum(shares.values()) == pytest.approx(1)
-
-
-def test_shared_passes_fit_as_well_as_one_tree_after_the_other(problem):
-    encoded, space, matrix, y = problem
-    loss, sequential = QuantileLoss(80), np.full(600, np.quantile(y, 0.8, method="inverted_cdf"))
-    start_loss = loss.losses(y, sequential).mean()
-    for _ in range(100):
-        for leaf in best_leaves(matrix, 1.0 * (y > sequential), np.arange(600), 3):
-            sequential[leaf] += 0.05 * np.quantile((y - sequential)[leaf], 0.8, method="inverted_cdf")
-    shared = predictions(fit_trees(encoded, space, "y", {"p": loss}, TreeSettings.boosted(100, 3, 0.05)), encoded)
-    assert start_loss - loss.losses(y, shared).mean() > 0.9 * (start_loss - loss.losses(y, sequential).mean())
+    reloaded = TreeModels.from_json(json.loads(json.dumps(models.to_json())))
+    assert (predictions(reloaded, encoded) == scores).all()
 
 
 def test_models_depend_on_neither_partitions_nor_blocks_nor_merge_levels(problem, spark, monkeypatch):
     encoded, space, *_ = problem
-    arguments = space, "y", {"p": SquaredLoss(), "q": QuantileLoss(90)}, TreeSettings.boosted(12, 2, 0.05)
+    arguments = space, "y", {"p": 50, "q": 90}, TreeSettings(4, 2)
     expected = fit_trees(encoded, *arguments).to_json()
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
-    monkeypatch.setattr(passes, "FAN_IN", 2)
-    rearranged = encoded.repartition(6, "x").withColumn("shard", F.spark_partition_id())
-    assert fit_trees(rearranged, *arguments).to_json() == expected
+    for name, value in {"BLOCK_ROWS": 40, "MIN_TASK_ROWS": 40, "FAN_IN": 3, "ROUNDS_PER_UPDATE": 1}.items():
+        monkeypatch.setattr(boosting, name, value)
+    assert fit_trees(encoded.repartition(8, "line"), *arguments).to_json() == expected
 
 
 def test_a_crowded_hour_is_cut_into_shards_of_equal_size(spark, monkeypatch):
@@ -88,7 +91,7 @@ def test_a_crowded_hour_is_cut_into_shards_of_equal_size(spark, monkeypatch):
 
 def test_counting_hourly_inputs_once_per_hour_changes_no_model(problem, monkeypatch):
     encoded, space, *_ = problem
-    arguments = space, "y", {"p": SquaredLoss(), "q": QuantileLoss(90)}, TreeSettings.boosted(12, 3, 0.05)
+    arguments = space, "y", {"p": 50, "q": 90}, TreeSettings(4, 3)
     expected = fit_trees(encoded, *arguments)
     monkeypatch.setattr(features, "HOURLY_INPUTS", {"z", "constant", "line"})
     by_hour = encoded.repartition(3).sortWithinPartitions("z", "line")
@@ -97,30 +100,20 @@ def test_counting_hourly_inputs_once_per_hour_changes_no_model(problem, monkeypa
     assert (predictions(found, by_hour) == predictions(expected, encoded)).all()
 
 
-@pytest.mark.parametrize("together", [1, 3, 10])
-def test_the_trees_of_a_pass_leave_no_row_out(together):
-    settings = TreeSettings.boosted(30, 5, 0.05, together)
-    ranges = [boosting._key_range(settings, number, 10**9) for number in range(together, 2 * together)]
-    edges = {(edge + shift) % passes.N_KEYS for pair in [(0, 0), *ranges] for edge in pair for shift in (-1, 0, 1)}
-    keys = np.array(sorted(edges), np.uint32)
-    drawn = [passes.Step(0, None, *pair, None).drawn(keys, keys)[0] for pair in ranges]
-    assert set(np.concatenate(drawn).tolist()) == edges
-
-
 def test_a_stopped_run_goes_on_from_its_last_save(problem, out, monkeypatch):
     encoded, space, *_ = problem
-    arguments = encoded, space, "y", {"p": QuantileLoss(50)}, TreeSettings.boosted(50, 2, 0.05)
+    arguments = encoded, space, "y", {"p": 50}, TreeSettings(7, 2)
     expected = fit_trees(*arguments).to_json()
-    calls, next_pass = [], boosting._next_pass
+    calls, grow_round = [], boosting._grow_round
 
-    def stop_at_the_sixth_pass(*given):
+    def stop_at_the_sixth_round(*given):
         calls.append(given)
         if len(calls) == 6:
             raise KeyboardInterrupt
-        return next_pass(*given)
+        grow_round(*given)
 
-    monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 2)
-    monkeypatch.setattr(boosting, "_next_pass", stop_at_the_sixth_pass)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
+    monkeypatch.setattr(boosting, "_grow_round", stop_at_the_sixth_round)
     with pytest.raises(KeyboardInterrupt):
         fit_trees(*arguments, progress=out)
     assert fit_trees(*arguments, progress=out).to_json() == expected
@@ -129,19 +122,17 @@ def test_a_stopped_run_goes_on_from_its_last_save(problem, out, monkeypatch):
     assert len(calls) == 6 + 3 + 7
 
 
-def test_forest_leaves_hold_enough_rows_and_survive_saving(problem):
+def test_forest_trees_are_bagged_and_their_leaves_hold_enough_rows(problem):
     encoded, space, *_ = problem
-    models = fit_trees(encoded, space, "y", {"p": SquaredLoss()}, TreeSettings.forest(1, depth=9, min_leaf_rows=5))
-    predicted = predictions(models, encoded)
-    leaf_sizes = np.unique(predicted, return_counts=True)[1]
-    assert len(leaf_sizes) > 8 and leaf_sizes.min() >= 5
-    reloaded = TreeModels.from_json(json.loads(json.dumps(models.to_json())))
-    assert (predictions(reloaded, encoded) == predicted).all()
+    forest = regressors(trees=3, forest_depth=4)["forest"](encoded, space, "y", "p").fitted
+    assert (forest.getBootstrap(), forest.getMinInstancesPerNode(), forest.getSeed()) == (True, 5, 42)
+    assert [tree.depth for tree in forest.trees] == [4, 4, 4]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 3
 
 
 def test_a_single_row_is_enough_and_none_is_an_error(problem):
     encoded, space, _, y = problem
-    arguments = space, "y", {"p": QuantileLoss(90)}, TreeSettings.boosted(3, 1, 0.05)
+    arguments = space, "y", {"p": 90}, TreeSettings(3, 1)
     assert set(predictions(fit_trees(encoded.where("id = 0"), *arguments), encoded)) == {y[0]}
     with pytest.raises(ValueError, match="no rows"):
         fit_trees(encoded.where("id < 0"), *arguments)
