@@ -3,12 +3,15 @@
 Lookups and filters belong between the steps, where there is one row per trip and not one per stop.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.functions.clock import nearest_hour
+from lagline.functions.clock import EPOCH_RANGE, nearest_hour
+
+log = logging.getLogger(__name__)
 
 STOP_LIST = "trip_update.stop_time_update"
 
@@ -69,3 +72,13 @@ def with_hour_bucket(rows: DataFrame, line: Column, epoch: str = "update_ts") ->
     bucket = F.col("timestamp_rounded")
     bucketed = rows.withColumn("timestamp_rounded", nearest_hour(F.col(epoch)))
     return bucketed.withColumns({"hour": F.hour(bucket), "bus_nbr": F.when(bucket.isNotNull(), line)})
+
+
+def warn_of_impossible_times(entities: DataFrame) -> None:
+    """Count and log the trip updates whose time lies outside the calendar, as it does if sent in milliseconds.
+
+    Figures by hour must leave them out. Parquet statistics let this scan skip files that have none.
+    """
+    reported, (low, high) = F.col("trip_update.timestamp"), EPOCH_RANGE
+    if n_updates := entities.where((reported < low) | (reported > high)).count():
+        log.warning("%d trip updates have a time outside the years 1 to 9999 and are left out", n_updates)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lagline.functions.calendar import DAY_NAMES
 from lagline.functions.clock import nearest_hour
 from lagline.functions.weather import traffic_impact, weather_class
-from lagline.operators.flatten import stop_updates, trip_updates
+from lagline.operators.flatten import stop_updates, trip_updates, warn_of_impossible_times
 from lagline.operators.metrics import delay_figures, delay_sums
 from lagline.operators.timetable import with_line
 from lagline.operators.weather_join import with_weather
@@ -19,6 +19,7 @@ def line_weather_hour_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     Stop updates are summed per trip and hour first, so the lookups see a fraction of the feed.
     """
     tables = Tables(spark, data_dir)
+    warn_of_impossible_times(tables.feed("archive"))
     updates = trip_updates(tables.feed("archive"), ["departure_delay"])
     timed = updates.withColumn("timestamp_rounded", nearest_hour(F.col("update_ts")))
     departures = stop_updates(timed).dropna(subset=["timestamp_rounded", "departure_delay"])

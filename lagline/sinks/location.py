@@ -69,6 +69,15 @@ class Location:
         if not files.rename(draft, path):
             raise OSError(f"could not create {self.uri}")
 
+    def write_hint(self, content: Any) -> None:
+        """Create or overwrite the file in place. A reader may find it cut short, and must do without it then."""
+        files, path = self._resolve()
+        stream = files.create(path, True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> Location:
     """The folder that a job keeps its tables in; without `out_dir`, a new one in the shared folder."""

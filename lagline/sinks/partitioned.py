@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lagline.operators.lookup import latest_per_key
 from lagline.session import small_frame
-from lagline.sinks.location import Location, output_folder
+from lagline.sinks.location import Location
 from lagline.sinks.snapshots import Versions
 
 _APPLIED = "_applied.json"
@@ -60,12 +60,16 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(self.clustered(rows)).mode("append").save(self.root.uri)
 
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored."""
+        if not self.root.exists():
+            return rows
+        stored = self.read(rows.schema).where(self.near(rows, key[0]))
+        return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, which also completes an append that was cut short."""
-        if self.root.exists():
-            stored = self.read(rows.schema).where(self.near(rows, key[0]))
-            rows = rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
-        self.append(rows)
+        self.append(self.missing(rows, key))
 
     def replace_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Replace the partitions that the rows, already `clustered`, fall in.
@@ -85,8 +89,8 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Merge `rows` in, keeping per key the stored or new row that is greatest in `order`.
 
-        Swapping partitions is not atomic. The merged rows are therefore written aside and noted in a
-        journal first, and a swap that was cut short is done again before the next merge.
+        Swapping partitions is not atomic. The merged rows are therefore written to a journal below
+        the table first, and a swap that was cut short is done again before the next merge.
         """
         journal = Versions(self.root / "_merges")
         self._finish_merge(journal, rows.schema)
@@ -94,14 +98,14 @@ class PartitionedTable:
             self.append(latest_per_key(rows, key, order))
             return
         stored = self.read(rows.schema).where(self.near(rows))
-        aside = output_folder(self.root.spark)
-        latest_per_key(stored.unionByName(rows), key, order).write.parquet(aside.uri)
-        journal.publish(journal.draft(), {"merged_rows": aside.uri})
+        entry = journal.draft()
+        latest_per_key(stored.unionByName(rows), key, order).write.parquet((entry / "rows").uri)
+        journal.publish(entry, {})
         self._finish_merge(journal, rows.schema)
 
     def _finish_merge(self, journal: Versions, schema: StructType) -> None:
         entry = journal.current()
         if entry and not (entry / _APPLIED).exists():
-            merged = self.root.spark.read.schema(schema).parquet(journal.notes()["merged_rows"])
+            merged = self.root.spark.read.schema(schema).parquet((entry / "rows").uri)
             self.replace_partitions(self.clustered(merged))
             (entry / _APPLIED).write_json({})

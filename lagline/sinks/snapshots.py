@@ -7,6 +7,7 @@ versions stay is a matter for the storage's retention rules.
 from collections.abc import Callable, Mapping
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -14,26 +15,53 @@ from lagline.sinks.location import Location
 
 _PREFIX = "version="
 _MARKER = "_published.json"
+_HINT = "_current.json"
 
 
 class Versions:
-    """The numbered folders below `root`. One job at a time may write them."""
+    """The numbered folders below `root`. One job at a time may write them.
+
+    A hint names a published version, and only the few numbers after it are probed, so the cost of
+    finding the current one does not grow with their number. Without a readable hint the folder is listed.
+    """
 
     def __init__(self, root: Location):
         self.root = root
 
+    def folder(self, number: int) -> Location:
+        return self.root / f"{_PREFIX}{number:09d}"
+
+    @staticmethod
+    def number(folder: Location) -> int:
+        return int(folder.name.removeprefix(_PREFIX))
+
+    def is_published(self, number: int) -> bool:
+        return (self.folder(number) / _MARKER).exists()
+
+    def _latest_numbers(self) -> list[int]:
+        try:
+            numbers = [(self.root / _HINT).read_json()] if (self.root / _HINT).exists() else []
+        except (ValueError, Py4JJavaError):
+            numbers = []
+        while numbers and self.folder(numbers[-1] + 1).exists():
+            numbers.append(numbers[-1] + 1)
+        return numbers or list(map(self.number, self.root.children(_PREFIX)))
+
     def current(self) -> Location | None:
         """The newest published version."""
-        newest_first = reversed(self.root.children(_PREFIX))
-        return next((folder for folder in newest_first if (folder / _MARKER).exists()), None)
+        return next(map(self.folder, filter(self.is_published, reversed(self._latest_numbers()))), None)
 
     def draft(self) -> Location:
         """An unused folder for the next version."""
-        numbers = [int(folder.name.removeprefix(_PREFIX)) for folder in self.root.children(_PREFIX)]
-        return self.root / f"{_PREFIX}{max(numbers, default=0) + 1:09d}"
+        return self.folder(max(self._latest_numbers(), default=0) + 1)
 
     def publish(self, draft: Location, notes: Mapping[str, Any]) -> None:
         (draft / _MARKER).write_json(notes)
+        (self.root / _HINT).write_hint(self.number(draft))
+
+    def note(self, **notes: Any) -> None:
+        """Publish a version that holds nothing but its notes."""
+        self.publish(self.draft(), notes)
 
     def notes(self) -> dict[str, Any]:
         """What was noted with the current version; empty if there is none."""

@@ -1,25 +1,30 @@
 """Streams over the decoded feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.clock import month_start, nearest_hour
 from lagline.operators.columns import conform
-from lagline.operators.flatten import DELAY_FIELDS, TIMED_DELAY_FIELDS, stop_updates, trip_updates
-from lagline.operators.lookup import join_groups, join_stream
+from lagline.operators.flatten import DELAY_FIELDS, TIMED_DELAY_FIELDS, stop_updates, trip_updates, warn_of_impossible_times
+from lagline.operators.lookup import join_groups, join_stream, lookup_table
 from lagline.operators.metrics import delay_sums
 from lagline.operators.sampling import cap_per_group
-from lagline.operators.timetable import line_by_trip, with_line, with_trip
+from lagline.operators.timetable import line_by_trip, with_line
 from lagline.plans.transit.loads import FEED_ROW
 from lagline.plans.transit.staging import CAP_GROUP, DEFAULT_CAP
 from lagline.session import cached
 from lagline.sinks.location import output_folder
 from lagline.sinks.partitioned import PartitionedTable
-from lagline.sinks.snapshots import SnapshotTable
+from lagline.sinks.revised import RevisedTable
+from lagline.sinks.snapshots import SnapshotTable, Versions
 from lagline.sources.tables import Tables
 from lagline.streaming.runner import run_stream
 
 
+class OutOfOrderError(ValueError):
+    """Entities arrived after entities with higher numbers had been let through."""
+
+
 def _hourly_stop_updates(updates: DataFrame) -> DataFrame:
     return stop_updates(updates.withColumn("timestamp_rounded", nearest_hour(F.col("update_ts"))))
 
@@ -69,7 +74,8 @@ def stream_archive_append(
     """As history arrives, flatten it, add each trip's route and direction, and append it to a table by day."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     history = tables.stream("feed_entities", files_per_batch).where(F.col("source") == "archive")
-    updates = with_trip(trip_updates(history, TIMED_DELAY_FIELDS), tables["trips"], ["direction_id"], known_only=True)
+    by_trip = lookup_table(tables["trips"], "trip_id", ["route_id", "direction_id"])
+    updates = join_stream(trip_updates(history, TIMED_DELAY_FIELDS), by_trip, "trip_id", "entity_no")
     observations = stop_updates(updates).select(
         *FEED_ROW,
         *("feed_day", "update_ts", "trip_id", "route_id", "direction_id", "start_date", "vehicle_id"),
@@ -112,13 +118,10 @@ def stream_hourly_delay(
         "max_delay",
         month_start("timestamp_rounded").alias("period"),
     )
-    table = PartitionedTable(out / "hourly_delay", "period")
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed, key, order=["n"])
-
-    run_stream(figures.writeStream.outputMode("update").foreachBatch(merge), out, "hourly_delay", poll_seconds)
+    table = RevisedTable(out / "hourly_delay", "period", key, order=["n"])
+    writer = figures.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: table.merge(changed))
+    warn_of_impossible_times(tables["feed_entities"])
+    run_stream(writer, out, "hourly_delay", poll_seconds)
     return table.read(figures.schema).drop("period")
 
 
@@ -131,30 +134,46 @@ def stream_group_cap(
     poll_seconds: int | None = None,
     cap: int = DEFAULT_CAP,
 ) -> DataFrame:
-    """Let through only the first `cap` observations per line, hour, direction and stop, as the feed arrives in order.
+    """Let through only the first `cap` observations per line, hour, direction and stop, in the order of `entity_no`.
+
+    Files may be taken in any order: a batch handles all entities up to its highest number that have
+    landed. One that lands after higher numbers were handled stops the stream with `OutOfOrderError`.
 
     The table of kept rows is also the job's memory: a batch looks up how many rows its groups
     already have, in the hours that it touches. No state is held for hours that are long past.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     table, group = PartitionedTable(out / "capped_observations", "period"), ["bus_nbr", *CAP_GROUP]
+    progress, number = Versions(out / "capped_observations_progress"), F.col("entity_no")
     schema = """
         entity_no bigint, stop_pos int, bus_nbr string, timestamp_rounded timestamp, direction_id int,
-        stop_sequence int, pick int, arrival_delay int, departure_delay int, batch_id bigint, period date"""
+        stop_sequence int, pick int, arrival_delay int, departure_delay int, period date"""
 
-    def let_through(batch: DataFrame, batch_id: int) -> None:
-        updates = with_line(trip_updates(batch, DELAY_FIELDS), tables["trips"], tables["routes"])
+    def let_through(entities: DataFrame, is_handled: Column) -> None:
+        updates = with_line(trip_updates(entities, DELAY_FIELDS), tables["trips"], tables["routes"])
         candidates = _hourly_stop_updates(updates.dropna(subset=["bus_nbr"]))
-        marks = {"batch_id": F.lit(batch_id), "period": month_start("timestamp_rounded")}
-        with cached(conform(cap_per_group(candidates, group, FEED_ROW, cap).withColumns(marks), schema)) as leading:
-            # Rows of this same batch, from an attempt that was cut short, must not count against it.
-            earlier = table.read(schema).where(F.col("batch_id") < batch_id)
-            same_hours = earlier.where(table.near(leading, "timestamp_rounded"))
+        first = cap_per_group(candidates, group, FEED_ROW, cap).withColumn("period", month_start("timestamp_rounded"))
+        with cached(conform(first, schema)) as leading:
+            # Rows of these same entities, from an attempt that was cut short, must not count against them.
+            same_hours = table.read(schema).where(is_handled & table.near(leading, "timestamp_rounded"))
             taken = same_hours.groupBy(*group).agg(F.max("pick").alias("taken"))
             overall_pick = F.col("pick") + F.coalesce("taken", F.lit(0))
             placed = join_groups(leading, taken, group, "left").withColumn("pick", overall_pick)
             table.append_missing(placed.where(F.col("pick") <= cap).drop("taken"), FEED_ROW)
 
-    writer = tables.stream("feed_entities", files_per_batch).writeStream.foreachBatch(let_through)
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        done, (low, high) = progress.notes(), batch.agg(F.min(number), F.max(number)).first()
+        if high is None:
+            return
+        is_handled = number <= done["up_to"] if done else F.lit(False)
+        if done and low <= done["up_to"] and tables["feed_entities"].where(is_handled).count() > done["n_entities"]:
+            raise OutOfOrderError(f"entities with lower numbers landed after entity {done['up_to']} was handled")
+        if not done or high > done["up_to"]:
+            # Without a limit on files, the batch already holds all that has landed.
+            entities = (tables["feed_entities"] if files_per_batch else batch).where(~is_handled & (number <= high))
+            let_through(entities, is_handled)
+            progress.note(up_to=high, n_entities=done.get("n_entities", 0) + entities.count())
+
+    writer = tables.stream("feed_entities", files_per_batch).writeStream.foreachBatch(advance)
     run_stream(writer, out, "capped_observations", poll_seconds)
-    return table.read(schema).drop("batch_id", "period")
+    return table.read(schema).drop("period")

@@ -6,7 +6,7 @@ from lagline.functions.clock import month_start
 from lagline.plans.weather.loads import set_unusable_aside
 from lagline.session import cached, spread
 from lagline.sinks.location import output_folder
-from lagline.sinks.partitioned import PartitionedTable
+from lagline.sinks.revised import RevisedTable
 from lagline.sources.schemas import WEATHER_VARIABLES
 from lagline.sources.tables import Tables
 from lagline.sources.weather_documents import REVISION_ORDER, hourly_rows, parse_documents
@@ -31,12 +31,12 @@ def stream_weather_upsert(
 ) -> DataFrame:
     """Merge weather documents into an hourly table as they land; the newest fetch wins even when it comes first."""
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = PartitionedTable(out / "weather_hourly", "period")
+    table = RevisedTable(out / "weather_hourly", "period", _KEY, REVISION_ORDER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_documents(spread(batch))) as parsed:
             set_unusable_aside(parsed, out)
-            table.upsert(_hours(parsed), _KEY, REVISION_ORDER)
+            table.merge(_hours(parsed))
 
     documents = tables.stream("weather_documents", files_per_batch)
     run_stream(documents.writeStream.foreachBatch(merge), out, "weather_hourly", poll_seconds)

@@ -5,9 +5,10 @@ import pytest
 
 from lagline.operators.columns import KeyViolationError, check_key
 from lagline.session import shared_folder, small_frame
-from lagline.sinks.location import output_folder
+from lagline.sinks import revised
+from lagline.sinks.location import Location, output_folder
 from lagline.sinks.partitioned import PartitionedTable
-from lagline.sinks.snapshots import SnapshotTable
+from lagline.sinks.snapshots import SnapshotTable, Versions
 from tests.builders import values
 
 SCHEMA = "id int, revision int, part string"
@@ -98,3 +99,29 @@ def test_an_upsert_that_stopped_while_swapping_partitions_loses_nothing(out, row
         table.upsert(rows((2, 2, "a")), ["id"], ["revision"])
     table.upsert(rows((2, 2, "a")), ["id"], ["revision"])
     assert content(table) == [(1, 1, "a"), (2, 2, "a")]
+    assert list(Path(out.uri, "_merges").rglob("*.parquet"))
+
+
+def test_revisions_rewrite_nothing_until_they_are_compacted(out, rows, monkeypatch):
+    monkeypatch.setattr(revised, "MERGES_PER_COMPACTION", 2)
+    table = revised.RevisedTable(out, "part", ["id"], ["revision"])
+    table.merge(rows((1, 5, "a"), (2, 5, "a"), (3, 5, "b")))
+    files = set(Path(out.uri).glob("part=*/*"))
+    table.merge(rows((1, 6, "a"), (2, 1, "a"), (4, 1, "a")))
+    assert set(Path(out.uri).glob("part=*/*")) == files
+    assert values(table.read(), "id", "revision") == [(1, 6), (2, 5), (3, 5), (4, 1)]
+    table.merge(rows((4, 2, "a")))
+    assert content(table) == content(PartitionedTable(out, "part")) == [(1, 6, "a"), (2, 5, "a"), (3, 5, "b"), (4, 2, "a")]
+
+
+def test_the_current_version_is_found_without_a_listing_also_behind_a_stale_or_broken_hint(out, monkeypatch):
+    versions = Versions(out)
+    for number in range(3):
+        versions.note(number=number)
+    (versions.draft() / "unfinished.json").write_json({})
+    (out / "_current.json").write_hint(1)
+    with monkeypatch.context() as patched:
+        patched.delattr(Location, "children")
+        assert (versions.notes(), versions.draft()) == ({"number": 2}, versions.folder(5))
+    Path(out.uri, "_current.json").write_text("")
+    assert (versions.notes(), versions.draft()) == ({"number": 2}, versions.folder(5))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lagline.operators import lookup
 from lagline.sinks.partitioned import PartitionedTable
+from lagline.sinks.revised import RevisedTable
 from lagline.sinks.snapshots import SnapshotTable
 from lagline.streaming import feed, sql, weather
 from tests.awkward_tables import awkward_tables
@@ -16,9 +17,9 @@ from tests.comparison import assert_matches_sql
 
 STREAMS = [
     (feed.stream_live_refresh, "feed_entities", sql.NEWEST_SNAPSHOT, (SnapshotTable, "replace")),
-    (feed.stream_hourly_delay, "feed_entities", sql.HOURLY_DELAYS, (PartitionedTable, "upsert")),
+    (feed.stream_hourly_delay, "feed_entities", sql.HOURLY_DELAYS, (RevisedTable, "merge")),
     (feed.stream_group_cap, "feed_entities", sql.CAPPED_OBSERVATIONS, (PartitionedTable, "append_missing")),
-    (weather.stream_weather_upsert, "weather_documents", sql.MERGED_WEATHER, (PartitionedTable, "upsert")),
+    (weather.stream_weather_upsert, "weather_documents", sql.MERGED_WEATHER, (RevisedTable, "merge")),
 ]
 
 
@@ -81,3 +82,23 @@ def test_a_late_limit_closes_old_hours(spark, data):
         data.add(feed_entities=[entity(number, "out", f"{date}T08:00", [stop(1, 5)])])
     figures = feed.stream_hourly_delay(spark, data.add(**timetable()), files_per_batch=1, late_limit="7 days")
     assert [n for _, n in values(figures, "timestamp_rounded", "n")] == [1, 2]
+
+
+def test_the_cap_follows_entity_numbers_and_not_file_times_and_refuses_stragglers(spark, data, out):
+    def land(*numbers: int) -> str:
+        return data.add(feed_entities=[entity(number, "out", "2024-04-01T08:00", [stop(1)]) for number in numbers])
+
+    data.add(**timetable())
+    for numbers in ([3], [6, 7, 8], [2, 4], [9]):
+        folder = land(*numbers)
+    kept = feed.stream_group_cap(spark, folder, out.uri, files_per_batch=1)
+    assert values(kept, "entity_no", "pick") == [(2, 1), (3, 2), (4, 3)]
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        feed.stream_group_cap(spark, land(1), out.uri)
+
+
+def test_times_sent_in_milliseconds_are_counted_in_the_log(spark, data, caplog):
+    sound, wrong = (entity(number, "out", "2024-04-01T08:00", [stop(1, 5)]) for number in (1, 2))
+    wrong["trip_update"]["timestamp"] *= 1000
+    assert values(feed.stream_hourly_delay(spark, data.add(**timetable(), feed_entities=[sound, wrong])), "n") == [1]
+    assert "1 trip updates have a time outside" in caplog.text
