@@ -7,17 +7,45 @@ and 7 from 7.0 and "7".
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_document(text: Column, opening: str) -> Column:
-    """The text as VARIANT if it is one complete JSON value that starts with `opening`, else null.
+# A VARIANT holds 128 MiB. No text shorter than this can outgrow that.
+_SURELY_FITS = 16 << 20
+
+
+def parse_listed(text: Column, record: str, key: str | None = None) -> Column:
+    """The elements of a JSON array as the struct `record`, with null for those that are no object.
+
+    The text must be exactly one complete array, or with `key` an object that has one there; otherwise
+    the result is null. Each element becomes a VARIANT of its own, so the array may have any length.
+    What follows the value is noticed as in `parse_document`.
+    """
+    checksum, (before, after) = F.xxhash64(text), (f'{{"{key}":[', "]}") if key else ("[", "]")
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{before}"), checksum.cast("string"), F.lit(f"{after}]"))
+    schema = f"array<struct<{key}: array<variant>>>" if key else "array<array<variant>>"
+    parsed = F.when(text.rlike(rf"\A\s*\{before[0]}"), F.from_json(wrapped, schema, _STRICT))
+
+    def unwrap(pair: Column) -> Column:
+        elements, end = (F.get(pair, place)[key] if key else F.get(pair, place) for place in (0, 1))
+        is_whole = F.try_variant_get(F.get(end, 0), "$", "bigint") == checksum
+        return F.when(is_whole, F.transform(elements, lambda element: F.try_variant_get(element, "$", record)))
+
+    return F.transform(F.array(parsed), unwrap)[0]
+
+
+def parse_document(text: Column) -> Column:
+    """The text as VARIANT if it is one complete JSON object, else null.
 
     Spark's parser stops at the end of the first value and ignores what follows. The text is
     therefore parsed inside an array, followed by its own checksum: only if that comes out as the
-    second element was there nothing else.
+    second element was there nothing else. A sound object that is too large for a VARIANT is an error.
     """
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(rf"\A\s*\{opening}"), F.try_parse_json(wrapped))
+    is_sound = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == checksum.cast("string")
+    too_large = F.raise_error(F.lit("a JSON object is sound, but larger than the 128 MiB that can be parsed"))
+    refused = F.when((F.octet_length(text) > _SURELY_FITS) & is_sound, too_large)
+    parsed = F.when(text.rlike(r"\A\s*\{"), F.coalesce(F.try_parse_json(wrapped), refused))
 
     def unwrap(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == checksum, F.try_variant_get(pair, "$[0]", "variant"))
@@ -36,6 +64,12 @@ def json_integer(value: Column, data_type: str = "int") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
 
 
+def json_number(value: Column) -> Column:
+    """The value as a double if it is a finite JSON number, else null."""
+    number = value.try_cast("double")
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (F.abs(number) < float("inf")), number)
+
+
 def whole_number(value: Column) -> Column:
     """A 32-bit whole number given as a JSON number (7.0 counts) or as a string of digits, else null."""
     text, number = value.cast("string"), value.try_cast("double")

@@ -1,80 +1,162 @@
-"""From the files that download scripts leave in storage to the input tables of all other jobs."""
+"""Jobs that start from the files that download scripts leave in storage."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lagline.operators.columns import greatest_id
-from lagline.session import materialize, small_frame
+from lagline.operators.flatten import DELAY_FIELDS, trip_updates
+from lagline.operators.lookup import latest_per_key
+from lagline.operators.ordering import running_totals, with_position
+from lagline.operators.timetable import trips_of_lines
+from lagline.plans.transit.staging import DEFAULT_CAP, DEFAULT_LINE, LIVE_STAGING_TABLE, capped_observations
+from lagline.session import scratch_table, side_by_side, small_frame
 from lagline.sinks.exports import set_aside
 from lagline.sinks.location import Location, output_folder
+from lagline.sinks.partitioned import PartitionedTable
+from lagline.sinks.snapshots import SnapshotTable
 from lagline.sources import landed
+from lagline.sources.landed import FILE_FACTS, body, path_part, target_table
+from lagline.sources.realtime import decode_messages
+from lagline.sources.schemas import OBSERVATION_COLUMNS, TABLE_SCHEMAS
 from lagline.sources.tables import Tables
 
-# Input table -> (its id column, where its files lie in the landing folder).
-LANDING_PLACES = {
-    "daily_archives": ("archive_id", "downloads"),
-    "feed_entities": ("entity_no", "live"),
-    "trips": ("row_no", "timetable/trips.txt"),
-    "routes": ("row_no", "timetable/routes.txt"),
-    "stops": ("row_no", "timetable/stops.txt"),
-    "history_dumps": ("dump_id", "dumps"),
-    "weather_documents": ("doc_id", "weather"),
-    "score_requests": ("request_id", "requests"),
-    "monitor_rows": ("batch_id", "monitoring"),
-}
-
-_READERS = {
-    "daily_archives": landed.read_downloads,
-    "history_dumps": landed.read_dump_files,
-    "weather_documents": landed.read_weather_files,
-    "score_requests": landed.read_request_files,
-    "monitor_rows": landed.read_monitor_files,
-    **{name: partial(landed.read_timetable_file, table=name, by_arrival=True) for name in ("trips", "routes", "stops")},
-}
-_IDS_PER_HOUR = 3600 * landed.IDS_PER_SECOND
-
-
-def _landed_rows(table: str, files: Location, first_id: int, out: Location) -> DataFrame:
-    if table != "feed_entities":
-        return _READERS[table](files.spark, files.uri)
-    split = materialize(landed.split_live_snapshots(files.spark, files.uri, first_id))
-    faults = split.select(F.col("member_name").alias("path"), F.col("fault").alias("reason")).dropna()
-    set_aside(faults, out / "unusable_live_snapshots", "live snapshots are unusable")
-    return landed.live_entities(split)
-
-
-def _import(tables: Tables, table: str, key: str, files: Location, look_back_hours: int, out: Location) -> int:
-    exists = tables.location(table).exists()
-    first_id = greatest_id(tables[table], key) - look_back_hours * _IDS_PER_HOUR if exists else 0
-    is_recent = F.col(key) >= first_id
-    rows = _landed_rows(table, files, first_id, out).where(is_recent)
-    if exists:
-        rows = rows.join(tables[table].where(is_recent).select(key).distinct(), key, "left_anti")
-    added = Observation()
-    rows.observe(added, F.count("*").alias("n")).write.mode("append").parquet(tables.location(table).uri)
-    return added.get["n"]
-
-
-def import_landed_files(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    landing_dir: str | None = None,
-    look_back_hours: int = 24,
+_DOWNLOAD = ["operator_code", "feed_day"]
+_SIGHTING = ["path", "modified_at", "length"]
+
+
+def _stored(table: Location, schema: str | StructType) -> DataFrame:
+    return table.spark.read.schema(schema).parquet(table.uri) if table.exists() else small_frame(table.spark, [], schema)
+
+
+def _numbered_files(folder: str, out: Location) -> DataFrame:
+    """A folder's files in the shape of `landed_files`. Those that were not seen before get the next ids."""
+    files, table = landed.read_folder(out.spark, folder), out / "landed_file_ids"
+    schema = "path string, modified_at timestamp, length bigint, file_id bigint"
+    known = _stored(table, schema)
+    new, _ = with_position(files.drop("content").join(known, _SIGHTING, "left_anti"), ["modified_at", "path"], "file_id")
+    new.withColumn("file_id", F.col("file_id") + greatest_id(known, "file_id")).write.mode("append").parquet(table.uri)
+    return files.join(_stored(table, schema), _SIGHTING).drop("length")
+
+
+class _Import:
+    """Appends newly imported files to the input tables in `out`. Rows that a stopped run has stored are skipped."""
+
+    def __init__(self, files: DataFrame, facts: DataFrame, out: Location):
+        self.files, self.out = files, out
+        self.imported = facts.where(F.col("status") == "imported")
+
+    def _files_of(self, table: str) -> DataFrame:
+        return self.files.where(target_table() == table).join(self.imported.select("file_id"), "file_id", "left_semi")
+
+    def _read(self, table: str) -> DataFrame:
+        return _stored(self.out / f"{table}.parquet", TABLE_SCHEMAS[table])
+
+    def _append(self, table: str, rows: DataFrame, *key: str) -> None:
+        """The first column of `key` holds file ids. Key columns that the table does not declare are stored too."""
+        declared, where = StructType.fromDDL(TABLE_SCHEMAS[table]), self.out / f"{table}.parquet"
+        typed = (F.col(field.name).try_cast(field.dataType) for field in declared)
+        rows = rows.select(*typed, *(name for name in key if name not in declared.names))
+        if where.exists():
+            recent = _stored(where, rows.schema).where(F.col(key[0]) >= self.imported.agg(F.min("file_id")).first()[0])
+            rows = rows.join(recent.select(*key), list(key), "left_anti").select(*rows.columns)
+        rows.write.mode("append").parquet(where.uri)
+
+    def daily_archives(self) -> None:
+        """Histories and timetables of a day are paired from the newest down.
+
+        A history that is left over takes the day's newest timetable, and a timetable that is left over
+        completes a stored history that had none.
+        """
+        files = self._files_of("daily_archives").withColumns({"operator_code": path_part(2), "feed_day": landed.path_day()})
+        newest_first = Window.partitionBy("path").orderBy(F.desc("file_id"))
+        ranks = self.imported.where(F.col("target_table") == "daily_archives")
+        files = files.join(ranks.select("file_id", F.row_number().over(newest_first).alias("rank")), "file_id")
+        history, timetable = (
+            files.where(path_part(1) == half).select(*_DOWNLOAD, "rank", "file_id", "content")
+            .withColumnsRenamed({"file_id": f"{half}_id", "content": half})
+            for half in ("history", "timetable")
+        )
+        stored = self._read("daily_archives").join(files.select(*_DOWNLOAD), _DOWNLOAD, "left_semi")
+        timetables = stored.select(*_DOWNLOAD, "archive_id", "timetable").dropna().union(timetable.drop("rank"))
+        spare = latest_per_key(timetables, _DOWNLOAD, ["archive_id"]).select(*_DOWNLOAD, F.col("timetable").alias("spare"))
+        last_history = latest_per_key(stored.dropna(subset=["history"]), _DOWNLOAD, ["archive_id"])
+        waiting = last_history.where(F.col("timetable").isNull()).select(*_DOWNLOAD, F.col("history").alias("waiting"))
+        pairs = history.join(timetable, [*_DOWNLOAD, "rank"], "full").join(spare, _DOWNLOAD, "left")
+        completed = {
+            "archive_id": F.greatest("history_id", "timetable_id"),
+            "history": F.coalesce("history", F.when(F.col("rank") == 1, F.col("waiting"))),
+            "timetable": F.coalesce("timetable", "spare"),
+        }
+        self._append("daily_archives", pairs.join(waiting, _DOWNLOAD, "left").withColumns(completed), "archive_id")
+
+    def feed_entities(self) -> None:
+        live = self.imported.where(F.col("target_table") == "feed_entities").select("file_id", "feed_ts", "n_records")
+        before = F.col("running_n_records") - F.col("n_records") + greatest_id(self._read("feed_entities"), "entity_no")
+        snapshots = running_totals(live, [], ["file_id"], ["n_records"]).select("file_id", "feed_ts", before.alias("before"))
+        files = self.files.where(target_table() == "feed_entities").select("file_id", "content").join(snapshots, "file_id")
+        filing = {"entity_no": F.col("before") + F.col("entity_pos"), "source": F.lit("live"), "feed_day": F.to_date("feed_ts")}
+        self._append("feed_entities", decode_messages(files).withColumns(filing), "file_id", "entity_pos")
+
+    def history_dumps(self) -> None:
+        columns = {"dump_id": F.col("file_id"), "object_name": F.col("path"), "body": body()}
+        self._append("history_dumps", self._files_of("history_dumps").withColumns(columns), "dump_id")
+
+    def weather_documents(self) -> None:
+        columns = {"doc_id": F.col("file_id"), "kind": path_part(2), "site": path_part(3)}
+        columns |= {"fetched_at": F.col("modified_at"), "body": body()}
+        self._append("weather_documents", self._files_of("weather_documents").withColumns(columns), "doc_id")
+
+    def score_requests(self) -> None:
+        columns = {"request_id": F.col("file_id"), "received_at": F.col("modified_at"), "body": body()}
+        self._append("score_requests", self._files_of("score_requests").withColumns(columns), "request_id")
+
+    def monitor_rows(self) -> None:
+        self._append("monitor_rows", landed.batch_rows(self._files_of("monitor_rows")), "batch_id", "record_no")
+
+
+def landed_file_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, landing_dir: str | None = None
+) -> DataFrame:
+    """Append downloaded files to the input tables in `out_dir`, each once however late it lands, and account for all.
+
+    The files are the rows of `landed_files`, or those below `landing_dir`. A file goes into the stored
+    manifest, which is returned, after its rows are stored; a bad one does not stop the others.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    manifest = PartitionedTable(out / "import_manifest", "status")
+    earlier = manifest.read(FILE_FACTS)
+    files = _numbered_files(landing_dir, out) if landing_dir else tables["landed_files"]
+    new = scratch_table(files.select("file_id", "modified_at").join(earlier, "file_id", "left_anti"))
+    first_id, first_time = new.agg(F.min("file_id"), F.unix_micros(F.min("modified_at"))).first()
+    if first_id is not None:
+        # These bounds follow from the new files, and let the scan skip the content of most earlier ones.
+        files = files.where((F.col("file_id") >= first_id) & (F.col("modified_at") >= F.timestamp_micros(F.lit(first_time))))
+        unseen = files.join(new, "file_id", "left_semi") if manifest.root.exists() else files
+        facts = scratch_table(landed.judge_files(unseen, earlier))
+        work = _Import(files, facts, out)
+        side_by_side(spark, *(getattr(work, table) for table in landed.LANDING_PLACES))
+        manifest.append(facts)
+    return manifest.read(FILE_FACTS).select("file_id", "path", "target_table", "status", "n_records", "n_bytes")
+
+
+def raw_live_line_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, line: str = DEFAULT_LINE, cap: int = DEFAULT_CAP
 ) -> DataFrame:
-    """Append the files in `landing_dir` to the input tables, each once, and count the new rows per table.
+    """Replace the live staging table by one line's capped observations from each operator's newest sound snapshot.
 
-    The folder is `landing` in the data folder by default. Files that are more than `look_back_hours`
-    older than a table's newest row are taken as imported and are not opened again.
+    The snapshots are the live files of `landed_files`. All are checked, those that are unreadable go to
+    `unusable_live_snapshots`, and only the newest are decoded into columns.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    landing = Location(spark, landing_dir) if landing_dir else tables.folder / "landing"
-    counts = [
-        (table, _import(tables, table, key, landing / place, look_back_hours, out))
-        for table, (key, place) in LANDING_PLACES.items()
-        if (landing / place).exists()
-    ]
-    return small_frame(spark, counts, "table_name string, n_new_rows bigint")
+    live = tables["landed_files"].where(F.col("path").startswith("live/") & (target_table() == "feed_entities"))
+    facts = landed.judge_files(live)
+    unusable = facts.where(F.col("status") == "unreadable").select("file_id", "path", "reason")
+    set_aside(unusable, out / "unusable_live_snapshots", "live snapshots are unusable")
+    sound = facts.where(F.col("status") == "imported").select(path_part(2).alias("operator_code"), "file_id", "feed_ts")
+    newest = scratch_table(latest_per_key(sound, ["operator_code"], ["feed_ts", "file_id"]))
+    entities = decode_messages(live.select("file_id", "content").join(newest, "file_id"))
+    updates = trip_updates(entities, DELAY_FIELDS).join(trips_of_lines(tables["trips"], tables["routes"], [line]), "trip_id")
+    kept = capped_observations(updates, line, cap, ["operator_code"], ("file_id", "entity_pos", "stop_pos"))
+    rows = kept.select(*newest.columns, *OBSERVATION_COLUMNS, "pick", "entity_pos", "stop_pos")
+    return SnapshotTable(out / LIVE_STAGING_TABLE).replace(rows)

@@ -9,13 +9,14 @@ from lagline.operators.timetable import trips_of_lines, with_line
 from lagline.plans.transit.staging import (
     DEFAULT_CAP,
     DEFAULT_LINE,
+    LIVE_STAGING_TABLE,
     ArchiveStaging,
     Days,
     capped_observations,
     day_range,
     load_days,
 )
-from lagline.session import cached, small_frame, spread
+from lagline.session import cached, scratch_table, small_frame, spread
 from lagline.sinks.location import Location, output_folder
 from lagline.sinks.partitioned import PartitionedTable
 from lagline.sinks.snapshots import SnapshotTable
@@ -58,8 +59,9 @@ def history_line_load(
     tables = Tables(spark, data_dir)
     staging = feed_staging(output_folder(spark, out_dir), line)
     feed = tables.feed("archive")
-    days = day_range(feed, first_day, last_day)
-    line_trips = trips_of_lines(tables["trips"], tables["routes"], [line])
+    days = day_range(tables, "feed_entities", first_day, last_day, where="source = 'archive'")
+    # Read before the days, so that a bad timetable fails the job instead of passing for bad days.
+    line_trips = scratch_table(trips_of_lines(tables["trips"], tables["routes"], [line]))
 
     def load(some_days: Days) -> None:
         entities = feed.where(F.col("feed_day").isin(*some_days))
@@ -86,7 +88,7 @@ def live_line_refresh(
     line_trips = trips_of_lines(tables["trips"], tables["routes"], [line])
     updates = trip_updates(snapshot, DELAY_FIELDS).join(line_trips, "trip_id")
     kept = capped_observations(updates, line, cap, [], FEED_ROW)
-    table = SnapshotTable(output_folder(spark, out_dir) / "stg_transport_realtime")
+    table = SnapshotTable(output_folder(spark, out_dir) / LIVE_STAGING_TABLE)
     return table.replace(kept.select(*OBSERVATION_COLUMNS, "pick", *FEED_ROW))
 
 

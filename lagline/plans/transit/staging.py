@@ -2,11 +2,13 @@
 
 import datetime
 import logging
+import math
+import re
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +21,7 @@ from lagline.session import side_by_side
 from lagline.sinks.location import Location
 from lagline.sinks.partitioned import PartitionedTable
 from lagline.sources.schemas import OBSERVATION, OBSERVATION_COLUMNS
-from lagline.sources.tables import Day
+from lagline.sources.tables import Day, Tables
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +30,21 @@ DEFAULT_CAP = 3
 # The cap applies to each combination of these columns.
 CAP_GROUP = ("timestamp_rounded", "direction_id", "stop_sequence")
 
-STAGING_TABLE = "stg_transport_archive"
+STAGING_TABLE, LIVE_STAGING_TABLE = "stg_transport_archive", "stg_transport_realtime"
+# A dump is a folder of files that are each one JSON array of about this many records.
+RECORDS_PER_FILE = 100_000
+_DUMP_PREFIX = "history_transport_"
 # The columns that name a staged row. Each origin fills some of them.
 _ROW_NAMES = """
     origin string, line string, archive_id bigint, member_no int, entity_pos int, entity_no bigint, stop_pos int,
     dump_id bigint, record_no int"""
 
 Days = Sequence[datetime.date]
-# How a task that fails on its data shows up, unlike a mistake in the job itself.
-_TASK_FAILURES = (Py4JJavaError, PythonException, SparkRuntimeException)
+# The causes that Spark gives for a corrupt file, a column of the wrong type and a value out of range.
+_DATA_ERRORS = re.compile(
+    "is not a Parquet file|can not read class org.apache.parquet|ParquetDecodingException|ChecksumException"
+    "|FAILED_TO_UNCOMPRESS|PARQUET_COLUMN_DATA_TYPE_MISMATCH|SQLSTATE: 22"
+)
 
 
 def capped_observations(
@@ -50,13 +58,18 @@ def capped_observations(
     return cap_per_group(observations, [*scope, *CAP_GROUP], random_order(row_key), cap)
 
 
-def day_range(rows: DataFrame, first_day: Day | None, last_day: Day | None) -> Days:
-    """Every date from the first day to the last; an end that is not given is that of the rows' feed days."""
+def day_range(tables: Tables, name: str, first_day: Day | None, last_day: Day | None, where: str = "true") -> Days:
+    """Every date from the first day to the last; an end that is not given is that of the table's feed days.
+
+    A corrupt file must not fail this step, so its day is known only if it lies in a folder for that day.
+    """
     if not (first_day and last_day):
-        least, greatest = rows.agg(F.min("feed_day"), F.max("feed_day")).first()
-        if least is None:
+        ends = tables.readable(name).where(where).agg(F.min("feed_day"), F.max("feed_day")).first()
+        folders = " ".join(folder.name for folder in tables.location(name).children("feed_day="))
+        known = [str(day) for day in ends if day] + re.findall(r"\d{4}-\d\d-\d\d", folders)
+        if not known:
             return []
-        first_day, last_day = first_day or least, last_day or greatest
+        first_day, last_day = first_day or min(known), last_day or max(known)
     first, last = (datetime.date.fromisoformat(str(day)) for day in (first_day, last_day))
     return [first + datetime.timedelta(days=offset) for offset in range((last - first).days + 1)]
 
@@ -64,30 +77,38 @@ def day_range(rows: DataFrame, first_day: Day | None, last_day: Day | None) -> D
 def load_days(days: Days, load: Callable[[Days], None]) -> dict[datetime.date, str]:
     """Load all days together; if that fails, halve them until the failing days stand alone.
 
-    Returns the error of each day that failed. If every day fails, the cause is not the data of
-    some of them, and the error is raised.
+    Returns the error of each day whose data is at fault. Any other error, such as storage that cannot
+    be reached, is raised.
     """
-    errors: dict[datetime.date, Exception] = {}
-    attempts = [days] if days else []
+    errors, attempts = {}, [days] if days else []
     while attempts:
         attempt = attempts.pop()
         try:
             load(attempt)
-        except _TASK_FAILURES as error:
+        except (Py4JJavaError, PySparkException) as error:
+            cause = next(filter(_DATA_ERRORS.search, str(error).splitlines()), None)
+            if cause is None:
+                raise
             if len(attempt) > 1:
                 attempts += [attempt[len(attempt) // 2 :], attempt[: len(attempt) // 2]]
-                continue
-            log.error("day %s failed and is left out", attempt[0])
-            errors[attempt[0]] = error
-            if len(errors) == len(days):
-                raise
-    return {day: " ".join(str(error).splitlines()[:2]) for day, error in errors.items()}
+            else:
+                log.error("day %s failed and is left out: %s", attempt[0], cause)
+                errors[attempt[0]] = cause
+    return errors
 
 
 def staged_observations(out: Location) -> DataFrame:
-    """The whole archive staging table, of all origins and lines, in the shape of `stop_delays`."""
+    """The archive staging table, of all origins and lines, in the shape of `stop_delays`.
+
+    Rows of a dump whose name was uploaded and replayed again are left out.
+    """
     rows = PartitionedTable(out / STAGING_TABLE, "origin").read(f"{_ROW_NAMES}, {OBSERVATION}")
-    return rows.select(F.xxhash64(*StructType.fromDDL(_ROW_NAMES).names).alias("id"), *OBSERVATION_COLUMNS)
+    replays = PartitionedTable(out / "load_log/origin=dump", "line").read("line string, object_name string, dump_id bigint")
+    newest = replays.groupBy("line", "object_name").agg(F.max("dump_id").alias("dump_id"))
+    replaced = replays.join(newest, ["line", "dump_id"], "left_anti")
+    from_dumps = F.col("origin") == "dump"
+    current = rows.where(from_dumps).join(replaced, ["line", "dump_id"], "left_anti").unionByName(rows.where(~from_dumps))
+    return current.select(F.xxhash64(*StructType.fromDDL(_ROW_NAMES).names).alias("id"), *OBSERVATION_COLUMNS)
 
 
 class ArchiveStaging:
@@ -99,7 +120,7 @@ class ArchiveStaging:
     """
 
     def __init__(self, out: Location, origin: str, line: str, *, schema: str, row_key: Sequence[str], units: str):
-        part = f"origin={origin}/line={quote(line, safe='')}"
+        self.part = part = f"origin={origin}/line={quote(line, safe='')}"
         self.schema = schema
         self.row_key = row_key
         self.unit_key = StructType.fromDDL(units).names[0]
@@ -123,11 +144,17 @@ class ArchiveStaging:
 
     def dump_and_append(self, kept: DataFrame, days: Days) -> None:
         """Store cached rows both as JSON and in the table; without rows, nothing is written."""
-        if not kept.isEmpty():
-            side_by_side(kept.sparkSession, lambda: self._dump(kept, days), lambda: self.append(kept))
+        if n_rows := kept.count():
+            side_by_side(kept.sparkSession, lambda: self._dump(kept, n_rows, days), lambda: self.append(kept))
+
+    def dumps(self, first_day: Day | None = None, last_day: Day | None = None) -> list[Location]:
+        """The dumps whose range of days overlaps the given one."""
+        ranges = {dump: re.findall(r"\d{4}-\d\d-\d\d", dump.name) for dump in self._dumps.children(_DUMP_PREFIX)}
+        low, high = str(first_day or datetime.date.min), str(last_day or datetime.date.max)
+        return [dump for dump, (first, last) in ranges.items() if first <= high and low <= last]
 
-    def _dump(self, kept: DataFrame, days: Days) -> None:
-        """Write the kept rows with their trip details as JSON records, in a folder named by the day range."""
+    def _dump(self, kept: DataFrame, n_rows: int, days: Days) -> None:
+        """Add the kept rows with their trip details to the dump named by the day range, unless they are in it."""
         records = kept.select(
             *self.row_key,
             F.col("update_ts").alias("timestamp"),
@@ -137,10 +164,16 @@ class ArchiveStaging:
             "start_date",
             "vehicle_id",
             *TIMED_DELAY_FIELDS,
-            month_start("feed_day").alias("period"),
+            "feed_day",
+            "pick",
         )
-        folder = self._dumps / f"history_transport_{days[0]}-{days[-1]}"
-        PartitionedTable(folder, "period", "json").append_missing(records, self.row_key)
+        folder = self._dumps / f"{_DUMP_PREFIX}{days[0]}-{days[-1]}"
+        if folder.exists():
+            dumped = kept.sparkSession.read.schema(records.select(*self.row_key).schema).json(folder.uri)
+            records = records.join(dumped, list(self.row_key), "left_anti")
+        files = records.groupBy(F.pmod(F.xxhash64(*self.row_key), math.ceil(n_rows / RECORDS_PER_FILE)))
+        bodies = files.agg(F.to_json(F.collect_list(F.struct(*records.columns)), {"ignoreNullFields": "false"}).alias("body"))
+        bodies.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(folder.uri)
 
     def append(self, rows: DataFrame) -> None:
         stored = conform(rows, self.schema).withColumn("period", month_start("timestamp_rounded"))

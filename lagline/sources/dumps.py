@@ -1,16 +1,16 @@
 """JSON dumps of earlier history runs: one array of flat records per file."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.functions.basic import direction_number
-from lagline.functions.json_values import json_integer, json_string, parse_document
+from lagline.functions.json_values import json_integer, json_string, parse_listed
 from lagline.operators.columns import computed_once
 
 # The keys that a replay needs. They are read as VARIANT because their JSON types vary.
-RECORDS = """array<struct<
-    timestamp: variant, direction_id: variant, stop_sequence: variant, arrival_delay: variant,
-    departure_delay: variant>>"""
+RECORD_KEYS = ("timestamp", "direction_id", "stop_sequence", "arrival_delay", "departure_delay")
 
 
 def current_dumps(dumps: DataFrame) -> DataFrame:
@@ -18,21 +18,23 @@ def current_dumps(dumps: DataFrame) -> DataFrame:
     return dumps.groupBy("object_name").agg(F.max("dump_id").alias("dump_id"))
 
 
-def parse_dumps(dumps: DataFrame) -> DataFrame:
+def parse_dumps(dumps: DataFrame, more_keys: Iterable[str] = ()) -> DataFrame:
     """Replace `body` by `records`: null unless it is one complete array, with null for elements that are no object."""
-    records = F.try_variant_get(parse_document(F.col("body"), "["), "$", RECORDS)
-    return computed_once(dumps, "records", records).drop("body")
+    record = f"struct<{', '.join(f'{key}: variant' for key in (*RECORD_KEYS, *more_keys))}>"
+    return computed_once(dumps, "records", parse_listed(F.col("body"), record)).drop("body")
 
 
-def dump_records(parsed: DataFrame) -> DataFrame:
-    """One typed row per record; a value of the wrong JSON type is null."""
-    exploded = parsed.select("dump_id", F.posexplode("records").alias("offset", "record"))
+def dump_records(parsed: DataFrame, more_keys: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """One typed row per record; a value of the wrong JSON type is null. `more_keys` come with their own readers."""
+    of_dump = parsed.drop("records").columns
+    exploded = parsed.select(*of_dump, F.posexplode("records").alias("offset", "record"))
     record = F.col("record")
     direction = F.coalesce(json_string(record.direction_id), json_integer(record.direction_id).cast("string"))
     return exploded.where(record.isNotNull()).select(
-        "dump_id",
+        *of_dump,
         (F.col("offset") + 1).alias("record_no"),
         json_integer(record.timestamp, "bigint").alias("timestamp"),
         direction_number(direction).alias("direction_id"),
         *(json_integer(record[name]).alias(name) for name in ("stop_sequence", "arrival_delay", "departure_delay")),
+        *(read(record[key]).alias(key) for key, read in (more_keys or {}).items()),
     )

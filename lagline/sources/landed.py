@@ -1,109 +1,126 @@
-"""Files that download scripts leave in storage, and database tables, read in the shape of the input tables.
-
-Ids start with the second at which a file arrived, so a row keeps its id however often it is read,
-and later files get higher ids.
-"""
+"""Files that download scripts leave in storage, and database tables, read in the shape of the input tables."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.columns import conform
+from lagline.functions.json_values import json_number, json_string, parse_listed
+from lagline.operators.columns import computed_once, conform
+from lagline.session import scratch_table
 from lagline.sources.csv_files import read_csv
-from lagline.sources.realtime import decode_entities, split_messages
+from lagline.sources.realtime import message_summary
 from lagline.sources.schemas import TABLE_SCHEMAS
 
-# An id is its file's epoch second times this number, plus a part that tells ids of one second apart.
-IDS_PER_SECOND = 2**31
+# The paths that belong to each input table. A star is one part of a path, and DAY a date as yyyy-MM-dd.
+LANDING_PLACES = {
+    "daily_archives": ("history/*/DAY.zip", "timetable/*/DAY.zip"),
+    "feed_entities": ("live/*/*.pb",),
+    "history_dumps": ("dumps/*/*.json",),
+    "weather_documents": ("weather/*/*/*.json",),
+    "score_requests": ("requests/*.json",),
+    "monitor_rows": ("monitoring/*/*.json",),
+}
 
-# Filters on these columns are applied to the listing, before any file is opened.
-_PATH, _TIME = "_metadata.file_path", "_metadata.file_modification_time"
+FILE_FACTS = """
+    file_id bigint, path string, target_table string, status string, reason string, n_records bigint, n_bytes bigint,
+    digest string, feed_ts timestamp"""
 
+# What a record of a monitoring batch may hold: the line, and then the monitored numbers.
+_BATCH_FIELDS = ("bus_nbr", "direction_id", "stop_sequence", "hour", "weather_code", "temperature", "rain_mm")
+_BATCH_FIELDS += ("wind_kmh", "is_holiday", "prediction", "late_probability", "target")
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    file_id = F.unix_seconds(_TIME) * IDS_PER_SECOND + F.pmod(F.xxhash64(_PATH), IDS_PER_SECOND)
-    return files.withColumns({"file_id": file_id, "body": F.make_valid_utf8(F.col("content").cast("string"))})
 
+def path_part(number: int) -> Column:
+    """A part of `path`, counted from 1."""
+    return F.split_part("path", F.lit("/"), F.lit(number))
 
-def _path_part(from_end: int) -> Column:
-    return F.try_element_at(F.split("path", "/"), F.lit(-from_end))
 
+def path_day() -> Column:
+    return F.substring(path_part(3), 1, 10).try_cast("date")
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """`daily_archives` from `<operator>/<yyyy-MM-dd>/history.*`, each with the `timetable.*` beside it."""
-    key = {"operator_code": _path_part(3), "feed_day": _path_part(2).try_cast("date")}
-    files = _files(spark, folder).withColumns(key).dropna(subset=["feed_day"])
-    history, timetable = (
-        files.where(_path_part(1).startswith(f"{name}.")).withColumnRenamed("content", name)
-        for name in ("history", "timetable")
-    )
-    paired = history.join(timetable.select(*key, "timetable"), list(key), "left")
-    return conform(paired.withColumnRenamed("file_id", "archive_id"), TABLE_SCHEMAS["daily_archives"])
-
-
-def split_live_snapshots(spark: SparkSession, folder: str, first_id: int = 0) -> DataFrame:
-    """`split_messages` for polls of the live feed, saved as `<yyyyMMdd_HHmmss in UTC>.pb`, from `first_id` on."""
-    polled_at = F.try_to_timestamp(F.substring_index("_metadata.file_name", ".", 1), F.lit("yyyyMMdd_HHmmss"))
-    snapshots = _files(spark, folder).select(
-        F.unix_seconds(polled_at).alias("archive_id"),
-        F.lit(1).alias("member_no"),
-        F.col("path").alias("member_name"),
-        "content",
-        F.when(polled_at.isNull(), "no_time_in_name").alias("fault"),
-    )
-    return split_messages(snapshots.where(F.nvl(F.col("archive_id") >= first_id // IDS_PER_SECOND, F.lit(True))))
 
+def body() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))
 
-def live_entities(split: DataFrame) -> DataFrame:
-    """`feed_entities` from the sound rows of `split_live_snapshots`."""
-    polled_at = F.timestamp_seconds("archive_id")
-    filing = {
-        "entity_no": F.col("archive_id") * IDS_PER_SECOND + F.col("entity_pos"),
-        "source": F.lit("live"),
-        "feed_day": F.to_date(polled_at),
-        "feed_ts": polled_at,
-    }
-    return conform(decode_entities(split).withColumns(filing), TABLE_SCHEMAS["feed_entities"])
 
+def target_table() -> Column:
+    """The input table that `path` belongs to, or null."""
 
-def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`history_dumps` from JSON files that each hold an array of records."""
-    dumps = _files(spark, folder).withColumnsRenamed({"file_id": "dump_id", "path": "object_name"})
-    return conform(dumps, TABLE_SCHEMAS["history_dumps"])
+    def matches(place: str) -> Column:
+        pattern = place.replace(".", r"\.").replace("*", "[^/]+").replace("DAY", "[0-9]{4}-[0-9]{2}-[0-9]{2}")
+        fits = F.col("path").rlike(rf"\A{pattern}\z")
+        return fits & (F.year(path_day()) > 0) if "DAY" in place else fits
 
+    return F.coalesce(*(F.when(matches(place), table) for table, places in LANDING_PLACES.items() for place in places))
 
-def read_weather_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`weather_documents` from responses saved as `<site>/<kind>/<any name>`."""
-    files = _files(spark, folder).withColumns({"site": _path_part(3), "kind": _path_part(2)})
-    documents = files.withColumnsRenamed({"file_id": "doc_id", "modificationTime": "fetched_at"})
-    return conform(documents, TABLE_SCHEMAS["weather_documents"])
 
+def _batch_records() -> Column:
+    """The `data` of a monitoring batch, with null for elements that are no object; null if it has no such list."""
+    record = f"struct<{', '.join(f'{name}: variant' for name in _BATCH_FIELDS)}>"
+    return parse_listed(F.try_validate_utf8(F.col("content").cast("string")), record, key="data")
 
-def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`score_requests` from files that each hold the body of one request."""
-    requests = _files(spark, folder).withColumnsRenamed({"file_id": "request_id", "modificationTime": "received_at"})
-    return conform(requests, TABLE_SCHEMAS["score_requests"])
 
+def judge_files(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The `FILE_FACTS` of each file, from one scan in which no content is shuffled.
 
-def read_monitor_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`monitor_rows` from batches of the form {"data": [row, ...]}, saved as `<dataset>/<any name>`."""
-    schema = TABLE_SCHEMAS["monitor_rows"]
-    batch = F.from_json("body", f"data array<struct<{schema}>>", {"mode": "FAILFAST"})
-    rows = _files(spark, folder).select("file_id", "path", "modificationTime", F.inline(batch["data"]))
-    origin = {"batch_id": F.col("file_id"), "dataset": _path_part(2), "sent_at": F.col("modificationTime")}
-    return conform(rows.withColumns(origin), schema)
+    `status` is 'ignored' for a path that belongs to no table, 'unreadable' with a `reason`, 'repeat' if
+    a file with a lower id or one among the `earlier` facts has the same path and bytes, and else
+    'imported'. `feed_ts` is the time of a live snapshot: that in its header, or else the file's own.
+    """
+    content, table = F.col("content"), F.col("target_table")
+    placed = files.withColumn("target_table", target_table())
+    placed = placed.withColumn("message", message_summary(F.when(table == "feed_entities", content)))
+    placed = computed_once(placed, "records", F.when(table == "monitor_rows", _batch_records()))
+    is_batch = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
+    facts = {
+        "reason": F.when(table.isNull(), None)
+        .when(F.coalesce(F.length(content), F.lit(0)) == 0, "empty")
+        .when((table == "feed_entities") & F.col("message").isNull(), "decode_error")
+        .when((table == "monitor_rows") & ~is_batch, "no_list_of_objects"),
+        "n_records": F.coalesce("message.n_entities", F.array_size("records"), F.lit(1)),
+        "n_bytes": F.length(content),
+        "digest": F.sha2(F.concat(F.sha2("path", 256).cast("binary"), content), 256),
+        "feed_ts": F.coalesce("message.sent_at", "modified_at"),
+    }
+    judged = scratch_table(conform(placed.withColumns(facts), FILE_FACTS))
+    sightings = judged.select("digest", "file_id")
+    if earlier is not None:
+        sightings = sightings.union(earlier.select("digest", F.lit(-(2**63))))
+    first = sightings.dropna().groupBy("digest").agg(F.min("file_id").alias("first_id"))
+    status = (
+        F.when(table.isNull(), "ignored")
+        .when(F.col("reason").isNotNull(), "unreadable")
+        .when(F.col("first_id") < F.col("file_id"), "repeat")
+        .otherwise("imported")
+    )
+    outcome = {"status": status, "n_records": F.when(status == "imported", F.col("n_records")).otherwise(0)}
+    return conform(judged.join(first, "digest", "left").withColumns(outcome), FILE_FACTS)
 
 
-def read_timetable_file(spark: SparkSession, path: str, table: str, by_arrival: bool = False) -> DataFrame:
-    """`trips`, `routes` or `stops` from the timetable's CSV file; `row_no` follows the order in the file.
+def batch_rows(files: DataFrame) -> DataFrame:
+    """One row per record of sound monitoring batches. Numbers are doubles, and values of other JSON types null."""
+    origin = {"batch_id": F.col("file_id"), "dataset": path_part(2), "sent_at": F.col("modified_at")}
+    listed = computed_once(files.withColumns(origin), "records", _batch_records())
+    records = listed.select(*origin, F.posexplode("records").alias("record_no", "record"))
+    line, *monitored = _BATCH_FIELDS
+    numbers = computed_once(records, "numbers", F.transform(F.array(*(f"record.{name}" for name in monitored)), json_number))
+    values = (F.col("numbers")[place].alias(name) for place, name in enumerate(monitored))
+    return numbers.select(*origin, "record_no", json_string(F.col(f"record.{line}")).alias(line), *values)
 
-    With `by_arrival` it also follows the file's time, so that a newer timetable overrules an older one.
-    """
-    first = F.unix_seconds(_TIME) * IDS_PER_SECOND if by_arrival else F.lit(1)
-    records = read_csv(spark, path).withColumn("row_no", first + F.monotonically_increasing_id())
-    return conform(records, TABLE_SCHEMAS[table])
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`path` within the folder, `modified_at`, `length` and `content` of its files. Spark lists no empty or hidden ones."""
+    root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    relative = F.substr("path", F.lit(len(prefix) + 2)).alias("path")
+    return files.select(relative, F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
+def read_timetable_file(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """`trips`, `routes` or `stops` from the timetable's CSV file; `row_no` follows the order in the file."""
+    return conform(read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id() + 1), TABLE_SCHEMAS[table])
 
 
 def read_database_table(

@@ -76,9 +76,10 @@ TABLE_SCHEMAS = {
         batch_id bigint, dataset string, sent_at timestamp, bus_nbr string, direction_id int, stop_sequence int,
         hour int, weather_code int, temperature double, rain_mm double, wind_kmh double, is_holiday int,
         prediction double, late_probability double, target double""",
+    "landed_files": "file_id bigint, path string, modified_at timestamp, content binary",
 }
 
-# The log that scoring writes: the columns of the earlier logs, and the flags that complete the 24 model inputs.
-PREDICTION_LOG = f"""{TABLE_SCHEMAS["prediction_logs"]},
+# The log that scoring writes: the columns of the earlier logs, the request, and the flags that complete the 24 inputs.
+PREDICTION_LOG = f"""{TABLE_SCHEMAS["prediction_logs"]}, request_id bigint, target_time timestamp,
     soleil_leve int, risque_gel_pluie int, risque_gel_neige int, neige_fondue int,
     est_weekend int, est_jour_ferie int, vacances_scolaires int"""

@@ -34,6 +34,11 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).uri)
 
+    def readable(self, name: str) -> DataFrame:
+        """The table without the files that are corrupt. This is only for planning work, which then meets them."""
+        reader = self.spark.read.schema(TABLE_SCHEMAS[name]).option("ignoreCorruptFiles", True)
+        return reader.parquet(self.location(name).uri)
+
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns that its files really have."""
         return self.spark.read.parquet(self.location(name).uri)

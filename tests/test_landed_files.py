@@ -3,21 +3,41 @@ import json
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from lagline.plans.landing import LANDING_PLACES, import_landed_files
-from lagline.plans.transit.exports import live_bus_export
-from lagline.plans.transit.loads import live_line_refresh
+from lagline.operators import drift as distances
+from lagline.plans.landing import landed_file_import, raw_live_line_refresh
+from lagline.plans.monitoring.batches import json_batch_drift
+from lagline.plans.monitoring.drift import baseline_table
 from lagline.session import small_frame
 from lagline.sinks.exports import write_csv, write_database_table
+from lagline.sinks.partitioned import PartitionedTable
 from lagline.sinks.snapshots import SnapshotTable
 from lagline.sources import landed
 from lagline.sources.csv_files import read_csv, read_trips_csv
-from lagline.sources.dumps import dump_records, parse_dumps
-from lagline.sources.weather_documents import hourly_rows, parse_documents
-from tests.builders import at, day, epoch, values, weather_body
+from lagline.sources.tables import Tables
+from tests.builders import at, day, epoch, timetable, values
 from tests.wire_format import feed_message, message
 
+EIGHT = epoch("2024-04-03T08:00")
+
+
+def files(*contents: tuple[str, str | bytes | None], first_id: int = 1, moment: str = "2024-04-03T04:00") -> list[dict]:
+    encoded = ((path, content.encode() if isinstance(content, str) else content) for path, content in contents)
+    return [
+        {"file_id": number, "path": path, "modified_at": at(moment), "content": content}
+        for number, (path, content) in enumerate(encoded, start=first_id)
+    ]
+
+
+def snapshot(sent: int, *delays: int, trip_id: str = "out") -> bytes:
+    return message((1, message((1, "2.0"), (3, sent))), (2, message((1, "alert")))) + feed_message(trip_id, EIGHT, *delays)
+
+
+def batch(*temperatures) -> str:
+    return json.dumps({"data": [{"temperature": value, "is_holiday": 0} for value in temperatures]})
+
 
 def land(file: Path, content: str | bytes, moment: str = "2024-04-03T04:00") -> str:
     file.parent.mkdir(parents=True, exist_ok=True)
@@ -26,28 +46,106 @@ def land(file: Path, content: str | bytes, moment: str = "2024-04-03T04:00") ->
     return str(file)
 
 
-def test_downloads_are_paired_and_numbered_in_download_order(spark, tmp_path):
-    land(tmp_path / "north/2024-04-01/history.zip", "h1", "2024-04-05T04:00")
-    land(tmp_path / "north/2024-04-02/history.7z", "h2")
-    land(tmp_path / "north/2024-04-02/timetable.zip", "t2")
-    archives = landed.read_downloads(spark, str(tmp_path))
-    found = [row[1:] for row in values(archives, *archives.columns)]
-    assert found == [("north", day("2024-04-02"), b"h2", b"t2"), ("north", day("2024-04-01"), b"h1", None)]
-
-
-def test_dump_and_weather_files_feed_the_parsers(spark, tmp_path):
-    land(tmp_path / "dumps/week.json", json.dumps([{"stop_sequence": 4}], indent=2))
-    land(tmp_path / "weather/north/forecast/monday.json", weather_body(["2024-04-03T09:00"], rain=[0.4]))
-    assert values(dump_records(parse_dumps(landed.read_dump_files(spark, f"{tmp_path}/dumps"))), "stop_sequence") == [4]
-    hours = hourly_rows(parse_documents(landed.read_weather_files(spark, f"{tmp_path}/weather")))
-    assert values(hours, "site", "kind", "fetched_at", "rain") == [("north", "forecast", at("2024-04-03T04:00"), 0.4)]
-
-
-def test_each_monitoring_file_is_one_batch(spark, tmp_path):
-    land(tmp_path / "current/a.json", json.dumps({"data": [{"temperature": 3.5, "other": 1}, {"temperature": 4}]}))
-    rows = landed.read_monitor_files(spark, str(tmp_path))
-    assert values(rows, "dataset", "temperature") == [("current", 3.5), ("current", 4.0)]
-    assert len(set(values(rows, "batch_id"))) == 1
+def test_every_file_is_accounted_for_and_reaches_its_table(spark, data, out):
+    # All damage below is made up for this test.
+    cases = [
+        ("live/north/1.pb", gzip.compress(snapshot(EIGHT, 5)), "imported", 2),
+        ("live/north/2.pb", snapshot(EIGHT, 5)[:-3], "unreadable", 0),
+        ("dumps/north/week.json", "[cut", "imported", 1),
+        ("dumps/north/week.json", "[cut", "repeat", 0),
+        ("dumps/north/week.json", "[]", "imported", 1),
+        ("weather/forecast/north/a.json", "{}", "imported", 1),
+        ("requests/1.json", "{}", "imported", 1),
+        ("requests/2.json", "", "unreadable", 0),
+        ("requests/3.json", None, "unreadable", 0),
+        ("monitoring/current/a.json", batch(3.5, "4", 4), "imported", 3),
+        ("monitoring/current/b.json", ' {"other": [1], "data": []} ', "imported", 0),
+        *(("monitoring/current/c.json", body, "unreadable", 0) for body in ("{}", '{"data": [{}, 1]}', '{"data": {}}')),
+        *(("monitoring/current/d.json", body, "unreadable", 0) for body in (batch(1)[:-1], batch(1) + "x", "[]")),
+        *(("monitoring/current/e.json", body, "unreadable", 0) for body in ('{"Data": []}', '{"data": [null]}')),
+        *((path, "x", "ignored", 0) for path in ("history/north/2024-02-30.zip", "Live/a/b.pb", "requests/a/b.json")),
+    ]
+    folder = data.add(landed_files=files(*(case[:2] for case in cases)))
+    accounted = values(landed_file_import(spark, folder, out.uri), "file_id", "status", "n_records")
+    assert [row[1:] for row in accounted] == [case[2:] for case in cases]
+    tables = Tables(spark, out.uri)
+    assert values(tables["feed_entities"], "entity_no", "id", "feed_ts", "trip_update.trip.trip_id") == [
+        (1, "alert", at("2024-04-03T08"), None),
+        (2, "e", at("2024-04-03T08"), "out"),
+    ]
+    assert values(tables["history_dumps"], "dump_id", "body") == [(3, "[cut"), (5, "[]")]
+    assert values(tables["weather_documents"], "kind", "site") == [("forecast", "north")]
+    assert values(tables["score_requests"], "request_id", "received_at") == [(7, at("2024-04-03T04"))]
+    assert values(tables["monitor_rows"], "batch_id", "temperature") == [(10, None), (10, 3.5), (10, 4.0)]
+
+
+def test_a_folder_is_imported_once_despite_stops_backfills_and_late_timetables(spark, tmp_path, out, monkeypatch):
+    def run():
+        return landed_file_import(spark, "no table is read", out.uri, landing_dir=str(landing))
+
+    landing = tmp_path / "landing"
+    for name, content in [("history/north/2024-04-01.zip", "h1"), ("history/north/2024-04-02.zip", "h2")]:
+        land(landing / name, content)
+    land(landing / "timetable/north/2024-04-02.zip", "t2")
+    land(landing / "live/north/first poll.pb", snapshot(EIGHT, 5))
+    run()
+    land(landing / "timetable/north/2024-04-01.zip", "t1")
+    land(landing / "live/north/backfill.pb", snapshot(0, 5), "2023-01-01T00:00")
+    land(landing / "history/north/2024-04-02.zip", "h2", "2024-04-09T00:00")
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "append", lambda table, rows: None)
+        run()
+    assert values(run(), "status") == ["imported"] * 6 + ["repeat"]
+    tables = Tables(spark, out.uri)
+    assert values(tables["daily_archives"], "feed_day", "history", "timetable") == [
+        (day("2024-04-01"), b"h1", None),
+        (day("2024-04-01"), b"h1", b"t1"),
+        (day("2024-04-02"), b"h2", b"t2"),
+    ]
+    days = [day("2024-04-03")] * 2 + [day("2023-01-01")] * 2
+    assert values(tables["feed_entities"], "entity_no", "feed_day") == list(enumerate(days, start=1))
+
+
+def test_each_operators_newest_sound_snapshot_fills_the_live_table(spark, data, out):
+    polls = files(
+        ("live/north/a.pb", snapshot(EIGHT + 60, 1)),
+        ("live/north/tied.pb", gzip.compress(snapshot(EIGHT + 60, 2, 2, 2, 2))),
+        ("live/north/a.pb", snapshot(EIGHT + 60, 1)),
+        ("live/north/stale.pb", snapshot(EIGHT, 3)),
+        # Cut off on purpose for this test.
+        ("live/north/cut.pb", snapshot(EIGHT + 120, 4)[:-1]),
+        ("live/south/old.pb", snapshot(epoch("2024-04-03T03:00"), 5)),
+        ("live/south/timeless.pb", snapshot(0, 6)),
+        ("live/west/old.pb", snapshot(EIGHT, 7)),
+        ("live/west/metro.pb", snapshot(EIGHT + 1, 8, trip_id="other")),
+    )
+    live = raw_live_line_refresh(spark, data.add(**timetable(), landed_files=polls), out.uri)
+    assert values(live, "operator_code", "file_id", "entity_pos", "departure_delay", "pick") == [
+        *(("north", 2, 2, 2, pick) for pick in (1, 2, 3)),
+        ("south", 7, 2, 6, 1),
+    ]
+    assert values(SnapshotTable(out / "unusable_live_snapshots").read(), "file_id", "reason") == [(5, "decode_error")]
+
+
+@pytest.mark.parametrize("broadcast_columns", [256, 0])
+def test_each_batch_is_compared_with_the_baseline_then_in_force(spark, data, out, monkeypatch, broadcast_columns):
+    monkeypatch.setattr(distances, "MAX_BROADCAST_COLUMNS", broadcast_columns)
+    bodies = [batch(1), batch(0, 2), batch(0.0, 2, "9", True), "{", batch(3, 5), "{", batch(10, 14), batch(3, 5), batch()]
+    kinds = ["reference" if number in (2, 4, 7) else "current" for number in range(1, 10)]
+    landed_files = files(*((f"monitoring/{kind}/{at}.json", body) for at, (kind, body) in enumerate(zip(kinds, bodies))))
+    report = json_batch_drift(spark, data.add(landed_files=landed_files), out.uri)
+    columns = ("file_id", "status", "baseline_file_id", "n_rows", "score", "drifted", "drift_share")
+    assert report.count() == 6 * 11
+    assert values(report.where("column_name = 'temperature'"), *columns) == [
+        (1, "no_baseline", None, 1, None, None, None),
+        (3, "ok", 2, 4, 0.0, False, 0.0),
+        (5, "ok", 2, 2, 3.0, True, 1 / 11),
+        (6, "unreadable", 2, None, None, None, None),
+        (8, "ok", 7, 2, 4.0, True, 1 / 11),
+        (9, "ok", 7, 0, None, False, 0.0),
+    ]
+    assert values(baseline_table(out).read(), "temperature") == [10, 14]
+    assert values(SnapshotTable(out / "unusable_batches").read(), "file_id") == [4, 6]
 
 
 def test_timetable_files_keep_their_order_and_their_leading_zeros(spark, tmp_path):
@@ -57,49 +155,6 @@ def test_timetable_files_keep_their_order_and_their_leading_zeros(spark, tmp_pat
     assert read_csv(spark, file, infer_types=True).dtypes == [("stop_lat", "double"), ("stop_id", "int")]
 
 
-def test_landed_files_are_imported_once_and_feed_the_jobs(spark, tmp_path, out):
-    landing, folder = tmp_path / "landing", str(tmp_path)
-    first_files = {
-        "downloads/north/2024-04-01/history.zip": "h1",
-        "live/20240403_080000.pb": feed_message("out", epoch("2024-04-03T08:00"), 5),
-        "timetable/trips.txt": "trip_id,route_id,direction_id\nout,r1,0\n",
-        "timetable/routes.txt": "route_id,route_short_name,route_type\nr1,541,700\n",
-        "timetable/stops.txt": "stop_id\ns1\n",
-        "dumps/week.json": "[]",
-        "weather/north/forecast/monday.json": weather_body(["2024-04-03T09:00"]),
-        "requests/1.json": "{}",
-        "monitoring/current/a.json": json.dumps({"data": [{"temperature": 3.5}]}),
-    }
-    for name, content in first_files.items():
-        land(landing / name, content)
-    assert dict(import_landed_files(spark, folder).collect()) == dict.fromkeys(LANDING_PLACES, 1)
-    assert values(live_line_refresh(spark, folder), "direction_id", "departure_delay") == [(0, 5)]
-
-    trip, stop = message((1, "out"), (5, " r1")), message((1, 1), (3, message((1, -7))))
-    newer = message((2, message((1, "e"), (3, message((1, trip), (2, stop))))))
-    land(landing / "live/20240403_080100.pb.gz", gzip.compress(newer))
-    # Cut off, and misnamed, on purpose for this test.
-    land(landing / "live/20240403_080200.pb", newer[:-3])
-    land(landing / "live/latest.pb", newer)
-    land(landing / "timetable/trips.txt", "trip_id,route_id,direction_id\nout,r1,1\n", "2024-04-03T05:00")
-    counts = dict(import_landed_files(spark, folder, out.uri).collect())
-    assert counts == dict.fromkeys(LANDING_PLACES, 0) | {"feed_entities": 1, "trips": 1}
-    assert values(live_line_refresh(spark, folder), "direction_id", "departure_delay") == [(1, -7)]
-    assert values(live_bus_export(spark, folder), "feed_ts", "route_id") == [(at("2024-04-03T08:01"), "r1")]
-    unusable = SnapshotTable(out / "unusable_live_snapshots").read()
-    assert values(unusable, "reason") == ["decode_error", "no_time_in_name"]
-
-
-def test_files_from_before_the_look_back_are_not_opened_again(spark, tmp_path):
-    batch = json.dumps({"data": [{"temperature": 3.5}]})
-    land(tmp_path / "landing/monitoring/current/new.json", batch)
-    import_landed_files(spark, str(tmp_path))
-    # Unreadable on purpose for this test: opening it would fail the job.
-    land(tmp_path / "landing/monitoring/current/old.json", "{", "2024-03-01T00:00")
-    land(tmp_path / "landing/monitoring/current/late.json", batch, "2024-04-03T01:00")
-    assert import_landed_files(spark, str(tmp_path)).collect() == [("monitor_rows", 1)]
-
-
 def test_database_tables_are_read_by_key_ranges_and_appended_to_or_replaced(spark, monkeypatch):
     # No database takes part: Spark's two JDBC calls are replaced, and their arguments are checked.
     reads, writes = [], []

@@ -4,12 +4,16 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from lagline.plans.transit import exports, loads, reports, sql
+from lagline.functions.json_values import parse_document
+from lagline.plans.transit import exports, loads, recovery, reports, sql
 from lagline.plans.transit.migration import migrate_staging
-from lagline.plans.transit.staging import ArchiveStaging
+from lagline.plans.transit.staging import ArchiveStaging, load_days
 from lagline.session import small_frame
 from lagline.sinks.snapshots import SnapshotTable
+from lagline.sources.dumps import dump_records, parse_dumps
 from lagline.sources.schemas import OBSERVATION, TABLE_SCHEMAS
 from tests.builders import at, day, entity, epoch, numbered, records, stop, timetable, values
 from tests.comparison import run_sql
@@ -103,9 +107,46 @@ def test_a_day_with_an_unreadable_file_does_not_stop_the_others(spark, data, out
     entities.coalesce(1).write.mode("append").partitionBy("feed_day").parquet(str(feed))
     # Corrupt on purpose for this test.
     (feed / "feed_day=2024-04-02" / "broken.parquet").write_text("not Parquet at all")
-    loaded = loads.history_line_load(spark, folder, out.uri, first_day="2024-04-01", last_day="2024-04-04")
-    assert values(loaded, "departure_delay") == [10, 30, 40]
-    assert values(loads.feed_staging(out).read_log().where("status = 'failed'"), "feed_day") == [day("2024-04-02")]
+    for days in ({}, {"first_day": "2024-04-02", "last_day": "2024-04-02"}):
+        loads.history_line_load(spark, folder, out.uri, **days)
+    staging = loads.feed_staging(out)
+    assert values(staging.read(), "departure_delay") == [10, 30, 40]
+    assert values(staging.read_log().where("status = 'failed'"), "feed_day") == [day("2024-04-02")] * 2
+
+
+def test_an_error_that_is_not_in_the_data_is_no_bad_day(spark):
+    def load(days):
+        if day("2024-04-02") in days:
+            spark.range(1).select(F.raise_error("storage cannot be reached")).collect()
+
+    with pytest.raises(PySparkException, match="cannot be reached"):
+        load_days([day("2024-04-01"), day("2024-04-02")], load)
+
+
+def test_the_load_is_rebuilt_from_its_own_dump(spark, awkward_data, data, out):
+    replayed = recovery.history_dump_round_trip(spark, awkward_data, out.uri)
+    candidates = run_sql(f"{sql.LINE_CANDIDATES} WHERE source = 'archive'", awkward_data).to_pylist()
+    assert_capped(records(replayed), candidates, ("feed_day", *GROUP))
+    files = set(Path(out.uri).rglob("*"))
+    assert recovery.replay_history_dumps(spark, "no input is read", out.uri).count() == replayed.count()
+    assert set(Path(out.uri).rglob("*")) == files
+
+    (dump,) = Path(out.uri, "dumps").rglob("part-*")
+    uploaded = data.add(history_dumps=[{"dump_id": 1, "object_name": "own", "body": dump.read_text()}])
+    delays = (*GROUP, "arrival_delay", "departure_delay")
+    assert values(loads.dump_replay_load(spark, uploaded), *delays) == values(replayed, *delays)
+    (dump.parent / "part-added.txt").write_text('[{"departure_delay": 1}]')
+    with pytest.raises(recovery.ReplayMismatchError):
+        recovery.history_dump_round_trip(spark, awkward_data, out.uri)
+
+
+def test_sound_json_beyond_the_size_of_a_variant_is_never_taken_for_broken(spark):
+    record = json.dumps({"departure_delay": 7, "note": "x" * 100_000})
+    records_text = F.repeat(F.lit(f"{record},"), (F.col("id") + 1399).cast("int"))
+    bodies = spark.range(1).select(F.concat(F.lit("["), records_text, F.lit(f"{record}]")).alias("body"))
+    assert values(dump_records(parse_dumps(bodies)), "departure_delay") == [7] * 1400
+    with pytest.raises(PySparkException, match="sound, but larger"):
+        bodies.select(parse_document(F.concat(F.lit('{"a":'), "body", F.lit("}"))).isNull()).collect()
 
 
 def test_chosen_dumps_are_replayed_once_into_the_table_that_the_history_load_fills(spark, data, out):
