@@ -13,10 +13,10 @@ from lagline.plans import daily, landing
 from lagline.plans.analysis import breakdowns, correlations, joins, profiles, samples
 from lagline.plans.archives import loads as archive_loads
 from lagline.plans.archives import reports as archive_reports
-from lagline.plans.modelling import experiments, matrices, quantiles
-from lagline.plans.monitoring import drift, performance, quality, register
-from lagline.plans.scoring import requests
-from lagline.plans.transit import exports
+from lagline.plans.modelling import experiments, matrices, promotion, quantiles
+from lagline.plans.monitoring import batches, drift, listing, performance, quality, register
+from lagline.plans.scoring import forecast, requests, review
+from lagline.plans.transit import exports, recovery
 from lagline.plans.transit import loads as transit_loads
 from lagline.plans.transit import reports as transit_reports
 from lagline.plans.weather import loads as weather_loads
@@ -26,8 +26,9 @@ from lagline.streaming import feed, scoring, weather
 
 JOB_MODULES = (
     *(landing, archive_loads, archive_reports, transit_loads, exports, transit_reports, weather_loads, weather_reports),
-    *(joins, samples, profiles, breakdowns, correlations, matrices, quantiles, experiments, requests),
-    *(drift, quality, performance, register, feed, scoring, weather, daily),
+    *(recovery, joins, samples, profiles, breakdowns, correlations, matrices, quantiles, promotion, experiments),
+    *(requests, review, forecast, drift, batches, quality, performance, register, listing),
+    *(feed, scoring, weather, daily),
 )
 
 
@@ -54,7 +55,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         reading = {"type": next((kind for kind in (int, float) if kind in accepted), str)}
     option = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+    if parameter.name == "out_dir":
+        # A later call could not find what a job stores in a folder of its own choosing.
+        command.add_argument(option, required=True, help="the folder of the tables that jobs store")
+    else:
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -75,7 +75,9 @@ usual AS (
     SELECT column_name, bin_no, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS usual_share
     FROM placed WHERE dataset = 'reference' GROUP BY column_name, bin_no),
 counts AS (
-    SELECT batch_id, column_name, bin_no, low, high, count(*) AS n FROM placed WHERE dataset = 'current' GROUP BY ALL)
+    SELECT batch_id, column_name, listed::INT AS bin_no, low, high, count(*) FILTER (listed = own) AS n
+    FROM (SELECT * EXCLUDE (bin_no), bin_no AS own, unnest(range(12)) AS listed FROM placed WHERE dataset = 'current')
+    GROUP BY ALL)
 SELECT batch_id, column_name, bin_no, CASE WHEN bin_no > 0 THEN low + (bin_no - 1) * (high - low) / 10 END AS lower,
        CASE WHEN bin_no < 11 THEN low + bin_no * (high - low) / 10 END AS upper,
        n, n / sum(n) OVER (PARTITION BY batch_id, column_name) AS share, coalesce(usual_share, 0) AS baseline_share

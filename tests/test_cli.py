@@ -11,12 +11,20 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_options_take_the_types_of_the_keyword_arguments():
-    parse = build_parser().parse_args
+    def parse(arguments):
+        return build_parser().parse_args([*arguments, "--out-dir", "out"])
+
     training = parse(["quantile_model_training", "data", "--trees", "20", "--learning-rate", "0.2"])
     assert (training.trees, training.depth, training.learning_rate) == (20, 5, 0.2)
     assert parse(["dump_replay_load", "data", "--object-names", "a", "b"]).object_names == ["a", "b"]
     assert parse(["history_line_load", "data", "--line", "007"]).line == "007"
-    assert parse(["request_scoring", "data", "--no-train-if-missing"]).train_if_missing is False
+    assert parse(["quantile_model_training", "data", "--with-staged"]).with_staged is True
+
+
+def test_a_job_that_stores_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        main(["history_line_load", "data"])
+    assert "--out-dir" in capsys.readouterr().err
 
 
 def test_a_job_shows_or_saves_its_result(spark, small_data, tmp_path, capsys):
