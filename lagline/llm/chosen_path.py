@@ -8,8 +8,8 @@ pairs soon part. Small buckets are searched by brute force on short sketches, la
 again, and there are as many runs as the target recall needs.
 
 Splitting cannot thin out a crowd of near copies. Sets that are close to the smallest set of a bucket
-therefore join its ball, and a ball counts as one member from then on. The result is the balls, whose
-members are all candidates for each other, and the pairs of balls that may hold a further link.
+therefore join its ball, and a crowded ball counts as one member from then on. The result is the balls,
+whose members are all candidates for each other, and the pairs of balls that may hold a further link.
 """
 
 import math
@@ -20,17 +20,21 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIGNATURE_SIZE = 128
 
 # A sketch keeps four bits of each token, so that unequal tokens differ in it with this chance.
-_SKETCH_WORDS = SIGNATURE_SIZE // 16
-_TELLS_APART = 15 / 16
+_SKETCH_BITS, _TELLS_APART = 4, 15 / 16
+_PLANE_WORDS = SIGNATURE_SIZE // 64
+SKETCH = f"struct<{', '.join(f'word_{number} bigint' for number in range(_SKETCH_BITS * _PLANE_WORDS))}>"
 
-# A set joins a ball if its estimated similarity to the centre is at least this share of the threshold.
-_BALL_SLACK = 0.9
+# A ball reaches this much further than a candidate pair, so that a crowd of near misses does not come out as pairs.
+_BALL_REACH = 1.25
+# In a ball with more members than this, the centre stands in for all.
+_CROWD = 16
 
 _HASH_BLOCK = 2048
 _MULTIPLIERS = np.random.default_rng(0).integers(1 << 32, size=(SIGNATURE_SIZE, 1), dtype=np.uint32) | np.uint32(1)
@@ -43,21 +47,19 @@ def signature(tokens: np.ndarray) -> np.ndarray:
     return reduce(np.minimum, ((_MULTIPLIERS * block).min(axis=1) for block in blocks))
 
 
-def sketches(signatures: np.ndarray) -> np.ndarray:
-    nibbles = (signatures >> 4 & 15).astype(np.uint8)
-    return np.ascontiguousarray(nibbles[:, 0::2] << 4 | nibbles[:, 1::2]).view("<i8")
+def sketches(signatures: np.ndarray) -> pa.Array:
+    """The sketch bits of all tokens, as one plane per bit."""
+    planes = [np.packbits((signatures >> 4 + bit & 1).astype(bool), axis=1) for bit in range(_SKETCH_BITS)]
+    words = np.hstack(planes).view("<i8").T.copy()
+    return pa.StructArray.from_arrays(list(words), [f"word_{number}" for number in range(len(words))])
 
 
 def _distance(left: str, right: str) -> Column:
     """In how many token places two sketches differ."""
-
-    def differing(word: int) -> Column:
-        bits = F.col(left)[word].bitwiseXOR(F.col(right)[word])
-        for shift in (2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(0x1111111111111111))
-
-    return reduce(operator.add, map(differing, range(_SKETCH_WORDS)))
+    names = (f"word_{number}" for number in range(_SKETCH_BITS * _PLANE_WORDS))
+    unequal = [F.col(left)[name].bitwiseXOR(F.col(right)[name]) for name in names]
+    places = (reduce(lambda one, other: one.bitwiseOR(other), unequal[at::_PLANE_WORDS]) for at in range(_PLANE_WORDS))
+    return reduce(operator.add, map(F.bit_count, places))
 
 
 def _binomial(chance: float) -> np.ndarray:
@@ -101,66 +103,78 @@ class ChosenPaths:
         return next(runs for runs in count(1) if chances[1:] @ dies_out[1:] ** runs <= 0.99 * (1 - self.recall))
 
     def search(self, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """From `node`, `rank` (by size), `signature` and `sketch`: rows of (`node`, `ball`) and of (`ball`, `other`).
+        """Search sets with a `node`, `size`, `rank` (by size), `signature`, `sketch` and `payload`.
 
-        A set that shares no bucket is in no ball. `keep` stores what is read more than once.
+        Gives the sets that share a bucket, as `node`, `size` and `payload` with their `ball` and its
+        `ball_nodes` and `ball_size`; and the pairs of `ball` and `other`. `keep` stores what is read twice.
         """
-        roots = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.n_runs))))
-        members = self._descend(roots, self.depths[0]).select("path", "node", "rank")
-        pivots = members.groupBy("path").agg(F.min_by("node", "rank").alias("pivot"), F.count("*").alias("size"))
-        shared = keep(members.join(pivots.where(F.col("size") > 1), "path").select("path", "node", "pivot"))
-        balls = keep(self._balls(shared, sets))
-
-        members, leaves = shared.join(balls, "node").drop("pivot"), []
+        members = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.n_runs))))
+        for _ in range(self.depths[0]):
+            members = members.withColumn("path", F.explode(self._children(F.col("path"))))
+        pivots = members.groupBy("path").agg(F.min_by("node", "rank").alias("pivot"), F.count("*").alias("n"))
+        shared = keep(members.join(pivots.where(F.col("n") > 1), "path").select("path", "node", "pivot"))
+        balls = keep(self._balls(shared, sets, keep))
+
+        entry = ["ball", "stand_in", "radius"]
+        splitting, leaves = balls.select("node", "signature", "paths", *entry), []
         for depth, next_depth in zip(self.depths, (*self.depths[1:], None)):
-            buckets = keep(self._buckets(members))
-            large = buckets.where(F.col("size") > self.bucket_limit).select("path").distinct()
-            if next_depth is None or large.isEmpty():
-                leaves.append(buckets)
+            members = splitting.select("node", F.explode("paths").alias("path"), *entry)
+            entries = members.groupBy("path", "ball", "stand_in").agg(F.max("radius").alias("radius"))
+            sizes = entries.groupBy("path").agg(F.count("*").alias("n"), (F.min("ball") < F.max("ball")).alias("mixed"))
+            sizes, is_large = keep(sizes.where("mixed").drop("mixed")), F.col("n") > self.bucket_limit
+            if next_depth is None or not sizes.where(is_large).count():
+                leaves.append(entries.join(sizes, "path"))
                 break
-            leaves.append(buckets.where(F.col("size") <= self.bucket_limit))
-            crowded = members.join(large, "path").groupBy(*balls.columns).agg(F.collect_list("path").alias("paths"))
-            crowded = crowded.join(sets.select("node", "signature"), "node").withColumn("path", F.explode("paths"))
-            members = keep(self._descend(crowded, next_depth - depth).select("path", *balls.columns))
-        return balls.select("node", "ball"), keep(self._brute_force(reduce(DataFrame.union, leaves), sets))
-
-    def _descend(self, members: DataFrame, levels: int) -> DataFrame:
-        """A bucket's `path` is a hash of the tokens that lead to it, and seeds the choice of the next places."""
-        draw = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
-        children = F.sequence(F.lit(1), F.floor(1 / self.threshold + draw).cast("int"))
-        place = F.pmod(F.xxhash64("path", "child"), F.lit(SIGNATURE_SIZE)).cast("int")
-        child_path = F.xxhash64("path", "child", F.col("signature")[place])
-        for _ in range(levels):
-            members = members.withColumn("child", F.explode(children)).withColumn("path", child_path)
-        return members
-
-    def _balls(self, shared: DataFrame, sets: DataFrame) -> DataFrame:
-        """Each set goes to the smallest pivot that is close to it, at distance `radius`, or else to itself."""
-        centres = sets.select(F.col("node").alias("pivot"), "rank", F.col("sketch").alias("centre"))
-        choices = shared.select("node", F.explode(F.array("pivot", "node")).alias("pivot")).distinct()
-        return (
-            choices.join(centres, "pivot")
-            .join(sets.select("node", "sketch"), "node")
+            leaves.append(entries.join(sizes.where(~is_large), "path"))
+            in_large = members.join(sizes.where(is_large), "path")
+            crowded, deeper = in_large.groupBy("node").agg(F.collect_list("path").alias("paths")), F.col("paths")
+            for _ in range(depth, next_depth):
+                deeper = F.flatten(F.transform(deeper, self._children))
+            splitting = keep(splitting.drop("paths").join(crowded, "node").withColumn("paths", deeper))
+        pairs = self._brute_force(reduce(DataFrame.union, leaves), balls)
+        return balls.select("node", "size", "payload", "ball", "ball_nodes", "ball_size"), pairs
+
+    def _children(self, path: Column) -> Column:
+        """A bucket's path is a hash of the tokens that lead to it, and seeds the choice of the next places."""
+
+        def child_path(child: Column) -> Column:
+            place = F.pmod(F.xxhash64(path, child), F.lit(SIGNATURE_SIZE)).cast("int")
+            return F.xxhash64(path, child, F.col("signature")[place])
+
+        draw = F.pmod(F.xxhash64(path), F.lit(1 << 20)) / (1 << 20)
+        return F.transform(F.sequence(F.lit(1), F.floor(1 / self.threshold + draw).cast("int")), child_path)
+
+    def _balls(self, shared: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each set, with its `paths`, goes to the smallest pivot that is close to it, or else to itself.
+
+        In buckets it is represented by the node `stand_in`, from which it is `radius` away.
+        """
+        met = shared.groupBy("node").agg(F.collect_list("path").alias("paths"), F.collect_set("pivot").alias("pivots"))
+        sharing = keep(sets.join(met, "node"))
+        centres = sharing.select(F.col("node").alias("ball"), "rank", F.col("sketch").alias("centre"))
+        chosen = keep(
+            sharing.select("node", "size", "sketch", F.explode(F.array_append("pivots", F.col("node"))).alias("ball"))
+            .join(centres, "ball")
             .withColumn("radius", _distance("sketch", "centre"))
-            .where(F.col("radius") <= SIGNATURE_SIZE * _TELLS_APART * (1 - _BALL_SLACK * self.threshold))
-            .groupBy("node")
-            .agg(F.min(F.struct("rank", F.col("pivot").alias("ball"), "radius")).alias("best"))
-            .select("node", "best.ball", "best.radius")
+            .where(F.col("radius") <= _BALL_REACH * self.max_distance)
+            .groupBy("node", "size")
+            .agg(F.min(F.struct("rank", "ball", "radius")).alias("best"))
+            .select("node", "size", "best.ball", "best.radius")
         )
-
-    @staticmethod
-    def _buckets(members: DataFrame) -> DataFrame:
-        """The balls of each bucket that has several, with the bucket's `size` and their largest `radius` in it."""
-        balls = members.groupBy("path", "ball").agg(F.max("radius").alias("radius"))
-        sizes = balls.groupBy("path").agg(F.count("radius").alias("size"))
-        return balls.join(sizes.where(F.col("size") > 1), "path")
+        totals = chosen.groupBy("ball").agg(F.count("*").alias("ball_nodes"), F.sum("size").alias("ball_size"))
+        in_crowd = F.col("ball_nodes") > _CROWD
+        standing_in = {
+            "stand_in": F.when(in_crowd, F.col("ball")).otherwise(F.col("node")),
+            "radius": F.when(in_crowd, F.col("radius")).otherwise(0),
+        }
+        return chosen.drop("size").join(totals, "ball").withColumns(standing_in).join(sharing.drop("pivots"), "node")
 
     def _brute_force(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:
-        """Sketch distance is a metric, so members of two balls can be close only if their centres nearly are."""
-        n_blocks = F.ceil(F.col("size") / self.bucket_limit)
-        left = leaves.join(sets.select(F.col("node").alias("ball"), "sketch"), "ball").select(
+        """Sketch distance is a metric, so two sets can be close only if their stand-ins nearly are."""
+        n_blocks = F.ceil(F.col("n") / self.bucket_limit)
+        left = leaves.join(sets.select(F.col("node").alias("stand_in"), "sketch"), "stand_in").select(
             "path",
-            F.pmod(F.xxhash64("ball"), n_blocks).alias("row"),
+            F.pmod(F.xxhash64("stand_in"), n_blocks).alias("row"),
             F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("column"),
             "ball",
             "radius",

@@ -36,8 +36,11 @@ def row_key() -> Column:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join findings, at most one per `key`, to the documents, whose own columns are kept apart in `row`."""
-    return docs.select(row_key(), F.struct("*").alias("row")).join(findings, "key", how)
+    """Join findings, at most one per `key`, to the documents, whose own columns are kept apart in `row`.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    """
+    return docs.select(row_key(), F.struct("*").alias("row")).join(findings.hint("shuffle_hash"), "key", how)
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.batches import BATCH_BYTES, bounds_of, byte_slices, lists_between, map_texts, ranges
-from lagline.llm.chosen_path import ChosenPaths, signature, sketches
+from lagline.llm.chosen_path import SIGNATURE_SIZE, SKETCH, ChosenPaths, signature, sketches
 from lagline.llm.components import connected_components
 from lagline.llm.documents import row_key, whole_text, with_findings, without
 from lagline.llm.words import Words, run_hashes
@@ -63,12 +63,11 @@ def jaccard_classes(
     with passing_tables(docs.sparkSession) as keep:
         rows = keep(_signatures(docs, shingle_words).withColumn("row_no", F.monotonically_increasing_id()))
         copies = keep(rows.groupBy("fingerprint").agg(F.min("row_no").alias("node"), F.count("*").alias("copies")))
-        nodes = rows.withColumnRenamed("row_no", "node").join(copies.drop("fingerprint"), "node")
-        rank = F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("fingerprint"), 32)
-        balls, ball_pairs = paths.search(nodes.select("node", rank.alias("rank"), "signature", "sketch"), keep)
-
-        members = keep(balls.join(nodes.select("node", "key", "size", "copies"), "node"))
-        seats = keep(_seats(members, ball_pairs, block_shingles, keep))
+        nodes = rows.withColumnRenamed("row_no", "node").join(copies.drop("fingerprint").hint("shuffle_hash"), "node")
+        rank = (F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("fingerprint"), 32)).alias("rank")
+        payload = F.struct("key", "copies").alias("payload")
+        sets = keep(nodes.select("node", "size", rank, "signature", "sketch", payload))
+        seats = keep(_seats(*paths.search(sets, keep), block_shingles, keep))
         checked = keep(_check_tiles(docs, seats, shingle_words, paths.threshold))
         roots = connected_components(checked.where(F.col("root") < F.col("node")).select("node", "root"), keep)
         links = checked.groupBy("node").agg(F.sum("links").alias("links"))
@@ -95,16 +94,14 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        return lists_between(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
     def sign(texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, width)
         signatures = np.array(list(map(signature, sets)))
         fingerprints = list(map(xxhash.xxh3_128_digest, sets))
-        return fingerprints, list(map(len, sets)), as_lists(signatures.view(np.int32)), as_lists(sketches(signatures))
+        tokens = lists_between(signatures.view(np.int32).ravel(), np.arange(len(sets) + 1) * SIGNATURE_SIZE)
+        return fingerprints, list(map(len, sets)), tokens, sketches(signatures)
 
-    columns = "fingerprint binary, size bigint, signature array<int>, sketch array<bigint>"
+    columns = f"fingerprint binary, size bigint, signature array<int>, sketch {SKETCH}"
     return map_texts(docs, lambda: sign, columns, row_key())
 
 
@@ -116,29 +113,26 @@ def _seats(
     Of two paired balls the larger is the host and the other its guest. A host's members fill the
     first blocks and all its guests the following ones, and each host block meets itself and every later block.
     """
-    weight = F.least(F.col("size") / block_shingles + 1 / _NODES_PER_BLOCK, F.lit(1))
-    balls = keep(members.groupBy("ball").agg(F.count("*").alias("n"), F.sum(weight).alias("weight")))
+    weight = F.least(F.col("ball_size") / block_shingles + F.col("ball_nodes") / _NODES_PER_BLOCK, "ball_nodes")
+    balls = members.select("ball", "ball_nodes", weight.alias("weight")).distinct()
     sides = [F.struct("weight", "ball"), F.struct(F.col("other_weight").alias("weight"), F.col("other").alias("ball"))]
-    visits = keep(
-        ball_pairs.join(balls, "ball")
-        .join(balls.toDF("other", "other_n", "other_weight"), "other")
-        .select(F.greatest(*sides).ball.alias("host"), F.least(*sides).alias("guest"))
-        .select("host", "guest.*")
-    )
-    guest_blocks = visits.groupBy("host").agg(F.ceil(F.sum("weight")).alias("guest_blocks"))
-    hosts = keep(
-        balls.select(F.col("ball").alias("host"), "n", F.ceil("weight").alias("host_blocks"))
-        .join(guest_blocks, "host", "left")
-        .where((F.col("n") > 1) | F.col("guest_blocks").isNotNull())
-        .fillna({"guest_blocks": 0})
+    paired = ball_pairs.join(balls, "ball").join(balls.toDF("other", "other_nodes", "other_weight"), "other")
+    alone = balls.where(F.col("ball_nodes") > 1).select(sides[0].alias("host"))
+    visits = paired.select(F.greatest(*sides).alias("host"), F.least(*sides).alias("guest"))
+    visits = keep(visits.unionByName(alone, allowMissingColumns=True))
+    hosts = visits.groupBy(F.col("host.ball").alias("host")).agg(
+        F.ceil(F.max("host.weight")).alias("host_blocks"),
+        F.coalesce(F.ceil(F.sum("guest.weight")), F.lit(0)).alias("guest_blocks"),
     )
-    present = hosts.select("host", F.col("host").alias("ball")).union(visits.select("host", "ball")).join(hosts, "host")
+    hosts, guests = keep(hosts), visits.select(F.col("host.ball").alias("host"), "guest.ball").dropna()
+    present = guests.join(hosts, "host").unionByName(hosts.withColumn("ball", F.col("host")))
     at_home, draw = F.col("ball") == F.col("host"), F.xxhash64("node")
     n_own, n_guest = F.col("host_blocks"), F.col("guest_blocks")
     block = F.when(at_home, F.pmod(draw, n_own)).otherwise(n_own + F.pmod(draw, n_guest))
     n_partners = F.when(at_home, n_own + n_guest).otherwise(n_own)
     seat = F.struct("host", block.alias("block"), n_partners.alias("n_partners"))
-    return members.join(present, "ball").groupBy("key", "node", "copies").agg(F.collect_list(seat).alias("seats"))
+    seated = members.select("node", "ball", "payload.*").join(present, "ball")
+    return seated.groupBy("key", "node", "copies").agg(F.collect_list(seat).alias("seats"))
 
 
 def _check_tiles(docs: DataFrame, seats: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -155,8 +149,8 @@ def _check_tiles(docs: DataFrame, seats: DataFrame, width: int, threshold: float
         found = {"node": node, "links": links, "root": _smallest_connected(node, ends, partners)}
         return pa.table(found).filter(links > 0)
 
-    texts = docs.select(row_key(), whole_text()).join(seats, "key").dropDuplicates(["node"])
-    seated = texts.select("node", "copies", "text", F.inline("seats"))
+    texts = with_findings(docs.select("doc_id", "text"), seats, "inner").dropDuplicates(["node"])
+    seated = texts.select("node", "copies", "row.text", F.inline("seats")).withColumn("text", whole_text())
     seated = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     tiles = seated.withColumns(tile).drop("partner", "n_partners").groupBy("host", "low", "high")
