@@ -26,7 +26,8 @@ _SIGHTING = ["path", "modified_at", "length"]
 
 
 def _stored(table: Location, schema: str | StructType) -> DataFrame:
-    return table.spark.read.schema(schema).parquet(table.uri) if table.exists() else small_frame(table.spark, [], schema)
+    spark = table.spark
+    return spark.read.schema(schema).parquet(table.uri) if table.exists() else small_frame(spark, [], schema)
 
 
 def _numbered_files(folder: str, out: Location) -> DataFrame:
@@ -34,7 +35,8 @@ def _numbered_files(folder: str, out: Location) -> DataFrame:
     files, table = landed.read_folder(out.spark, folder), out / "landed_file_ids"
     schema = "path string, modified_at timestamp, length bigint, file_id bigint"
     known = _stored(table, schema)
-    new, _ = with_position(files.drop("content").join(known, _SIGHTING, "left_anti"), ["modified_at", "path"], "file_id")
+    unseen = files.drop("content").join(known, _SIGHTING, "left_anti")
+    new, _ = with_position(unseen, ["modified_at", "path"], "file_id")
     new.withColumn("file_id", F.col("file_id") + greatest_id(known, "file_id")).write.mode("append").parquet(table.uri)
     return files.join(_stored(table, schema), _SIGHTING).drop("length")
 
@@ -68,7 +70,8 @@ class _Import:
         A history that is left over takes the day's newest timetable, and a timetable that is left over
         completes a stored history that had none.
         """
-        files = self._files_of("daily_archives").withColumns({"operator_code": path_part(2), "feed_day": landed.path_day()})
+        download = {"operator_code": path_part(2), "feed_day": landed.path_day()}
+        files = self._files_of("daily_archives").withColumns(download)
         newest_first = Window.partitionBy("path").orderBy(F.desc("file_id"))
         ranks = self.imported.where(F.col("target_table") == "daily_archives")
         files = files.join(ranks.select("file_id", F.row_number().over(newest_first).alias("rank")), "file_id")
@@ -79,7 +82,8 @@ class _Import:
         )
         stored = self._read("daily_archives").join(files.select(*_DOWNLOAD), _DOWNLOAD, "left_semi")
         timetables = stored.select(*_DOWNLOAD, "archive_id", "timetable").dropna().union(timetable.drop("rank"))
-        spare = latest_per_key(timetables, _DOWNLOAD, ["archive_id"]).select(*_DOWNLOAD, F.col("timetable").alias("spare"))
+        last_timetable = latest_per_key(timetables, _DOWNLOAD, ["archive_id"])
+        spare = last_timetable.select(*_DOWNLOAD, F.col("timetable").alias("spare"))
         last_history = latest_per_key(stored.dropna(subset=["history"]), _DOWNLOAD, ["archive_id"])
         waiting = last_history.where(F.col("timetable").isNull()).select(*_DOWNLOAD, F.col("history").alias("waiting"))
         pairs = history.join(timetable, [*_DOWNLOAD, "rank"], "full").join(spare, _DOWNLOAD, "left")
@@ -93,9 +97,11 @@ class _Import:
     def feed_entities(self) -> None:
         live = self.imported.where(F.col("target_table") == "feed_entities").select("file_id", "feed_ts", "n_records")
         before = F.col("running_n_records") - F.col("n_records") + greatest_id(self._read("feed_entities"), "entity_no")
-        snapshots = running_totals(live, [], ["file_id"], ["n_records"]).select("file_id", "feed_ts", before.alias("before"))
-        files = self.files.where(target_table() == "feed_entities").select("file_id", "content").join(snapshots, "file_id")
-        filing = {"entity_no": F.col("before") + F.col("entity_pos"), "source": F.lit("live"), "feed_day": F.to_date("feed_ts")}
+        counted = running_totals(live, [], ["file_id"], ["n_records"])
+        snapshots = counted.select("file_id", "feed_ts", F.to_date("feed_ts").alias("feed_day"), before.alias("before"))
+        contents = self.files.where(target_table() == "feed_entities").select("file_id", "content")
+        files = contents.join(snapshots, "file_id")
+        filing = {"entity_no": F.col("before") + F.col("entity_pos"), "source": F.lit("live")}
         self._append("feed_entities", decode_messages(files).withColumns(filing), "file_id", "entity_pos")
 
     def history_dumps(self) -> None:
@@ -131,7 +137,8 @@ def landed_file_import(
     first_id, first_time = new.agg(F.min("file_id"), F.unix_micros(F.min("modified_at"))).first()
     if first_id is not None:
         # These bounds follow from the new files, and let the scan skip the content of most earlier ones.
-        files = files.where((F.col("file_id") >= first_id) & (F.col("modified_at") >= F.timestamp_micros(F.lit(first_time))))
+        is_recent = F.col("modified_at") >= F.timestamp_micros(F.lit(first_time))
+        files = files.where((F.col("file_id") >= first_id) & is_recent)
         unseen = files.join(new, "file_id", "left_semi") if manifest.root.exists() else files
         facts = scratch_table(landed.judge_files(unseen, earlier))
         work = _Import(files, facts, out)
@@ -156,7 +163,8 @@ def raw_live_line_refresh(
     sound = facts.where(F.col("status") == "imported").select(path_part(2).alias("operator_code"), "file_id", "feed_ts")
     newest = scratch_table(latest_per_key(sound, ["operator_code"], ["feed_ts", "file_id"]))
     entities = decode_messages(live.select("file_id", "content").join(newest, "file_id"))
-    updates = trip_updates(entities, DELAY_FIELDS).join(trips_of_lines(tables["trips"], tables["routes"], [line]), "trip_id")
+    line_trips = trips_of_lines(tables["trips"], tables["routes"], [line])
+    updates = trip_updates(entities, DELAY_FIELDS).join(line_trips, "trip_id")
     kept = capped_observations(updates, line, cap, ["operator_code"], ("file_id", "entity_pos", "stop_pos"))
     rows = kept.select(*newest.columns, *OBSERVATION_COLUMNS, "pick", "entity_pos", "stop_pos")
     return SnapshotTable(out / LIVE_STAGING_TABLE).replace(rows)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.ordering import running_totals
-from lagline.plans.monitoring.drift import MONITORED_COLUMNS, THRESHOLDS, baseline_table, column_drift, with_batch_verdict
+from lagline.plans.monitoring.drift import (
+    MONITORED_COLUMNS,
+    THRESHOLDS,
+    baseline_table,
+    column_drift,
+    with_batch_verdict,
+)
 from lagline.plans.monitoring.register import store_report
 from lagline.session import scratch_table
 from lagline.sinks.exports import set_aside

@@ -103,11 +103,13 @@ def staged_observations(out: Location) -> DataFrame:
     Rows of a dump whose name was uploaded and replayed again are left out.
     """
     rows = PartitionedTable(out / STAGING_TABLE, "origin").read(f"{_ROW_NAMES}, {OBSERVATION}")
-    replays = PartitionedTable(out / "load_log/origin=dump", "line").read("line string, object_name string, dump_id bigint")
+    replay_log = PartitionedTable(out / "load_log/origin=dump", "line")
+    replays = replay_log.read("line string, object_name string, dump_id bigint")
     newest = replays.groupBy("line", "object_name").agg(F.max("dump_id").alias("dump_id"))
     replaced = replays.join(newest, ["line", "dump_id"], "left_anti")
     from_dumps = F.col("origin") == "dump"
-    current = rows.where(from_dumps).join(replaced, ["line", "dump_id"], "left_anti").unionByName(rows.where(~from_dumps))
+    still_valid = rows.where(from_dumps).join(replaced, ["line", "dump_id"], "left_anti")
+    current = rows.where(~from_dumps).unionByName(still_valid)
     return current.select(F.xxhash64(*StructType.fromDDL(_ROW_NAMES).names).alias("id"), *OBSERVATION_COLUMNS)
 
 
@@ -172,7 +174,8 @@ class ArchiveStaging:
             dumped = kept.sparkSession.read.schema(records.select(*self.row_key).schema).json(folder.uri)
             records = records.join(dumped, list(self.row_key), "left_anti")
         files = records.groupBy(F.pmod(F.xxhash64(*self.row_key), math.ceil(n_rows / RECORDS_PER_FILE)))
-        bodies = files.agg(F.to_json(F.collect_list(F.struct(*records.columns)), {"ignoreNullFields": "false"}).alias("body"))
+        body = F.to_json(F.collect_list(F.struct(*records.columns)), {"ignoreNullFields": "false"})
+        bodies = files.agg(body.alias("body"))
         bodies.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(folder.uri)
 
     def append(self, rows: DataFrame) -> None:

@@ -104,13 +104,14 @@ def batch_rows(files: DataFrame) -> DataFrame:
     listed = computed_once(files.withColumns(origin), "records", _batch_records())
     records = listed.select(*origin, F.posexplode("records").alias("record_no", "record"))
     line, *monitored = _BATCH_FIELDS
-    numbers = computed_once(records, "numbers", F.transform(F.array(*(f"record.{name}" for name in monitored)), json_number))
+    given = F.array(*(f"record.{name}" for name in monitored))
+    numbers = computed_once(records, "numbers", F.transform(given, json_number))
     values = (F.col("numbers")[place].alias(name) for place, name in enumerate(monitored))
     return numbers.select(*origin, "record_no", json_string(F.col(f"record.{line}")).alias(line), *values)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` within the folder, `modified_at`, `length` and `content` of its files. Spark lists no empty or hidden ones."""
+    """Relative `path`, `modified_at`, `length` and `content` of a folder's files, less empty and hidden ones."""
     root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -120,7 +121,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_timetable_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     """`trips`, `routes` or `stops` from the timetable's CSV file; `row_no` follows the order in the file."""
-    return conform(read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id() + 1), TABLE_SCHEMAS[table])
+    records = read_csv(spark, path).withColumn("row_no", F.monotonically_increasing_id() + 1)
+    return conform(records, TABLE_SCHEMAS[table])
 
 
 def read_database_table(

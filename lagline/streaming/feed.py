@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from lagline.functions.clock import month_start, nearest_hour
 from lagline.operators.columns import conform
-from lagline.operators.flatten import DELAY_FIELDS, TIMED_DELAY_FIELDS, stop_updates, trip_updates, warn_of_impossible_times
+from lagline.operators.flatten import (
+    DELAY_FIELDS,
+    TIMED_DELAY_FIELDS,
+    stop_updates,
+    trip_updates,
+    warn_of_impossible_times,
+)
 from lagline.operators.lookup import join_groups, join_stream, lookup_table
 from lagline.operators.metrics import delay_sums
 from lagline.operators.sampling import cap_per_group

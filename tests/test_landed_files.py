@@ -32,7 +32,8 @@ def files(*contents: tuple[str, str | bytes | None], first_id: int = 1, moment:
 
 
 def snapshot(sent: int, *delays: int, trip_id: str = "out") -> bytes:
-    return message((1, message((1, "2.0"), (3, sent))), (2, message((1, "alert")))) + feed_message(trip_id, EIGHT, *delays)
+    header_and_alert = message((1, message((1, "2.0"), (3, sent))), (2, message((1, "alert"))))
+    return header_and_alert + feed_message(trip_id, EIGHT, *delays)
 
 
 def batch(*temperatures) -> str:
@@ -130,9 +131,10 @@ def test_each_operators_newest_sound_snapshot_fills_the_live_table(spark, data,
 @pytest.mark.parametrize("broadcast_columns", [256, 0])
 def test_each_batch_is_compared_with_the_baseline_then_in_force(spark, data, out, monkeypatch, broadcast_columns):
     monkeypatch.setattr(distances, "MAX_BROADCAST_COLUMNS", broadcast_columns)
-    bodies = [batch(1), batch(0, 2), batch(0.0, 2, "9", True), "{", batch(3, 5), "{", batch(10, 14), batch(3, 5), batch()]
+    bodies = [batch(1), batch(0, 2), batch(0.0, 2, "9", True), "{", batch(3, 5), "{"]
+    bodies += [batch(10, 14), batch(3, 5), batch()]
     kinds = ["reference" if number in (2, 4, 7) else "current" for number in range(1, 10)]
-    landed_files = files(*((f"monitoring/{kind}/{at}.json", body) for at, (kind, body) in enumerate(zip(kinds, bodies))))
+    landed_files = files(*zip((f"monitoring/{kind}/{number}.json" for number, kind in enumerate(kinds)), bodies))
     report = json_batch_drift(spark, data.add(landed_files=landed_files), out.uri)
     columns = ("file_id", "status", "baseline_file_id", "n_rows", "score", "drifted", "drift_share")
     assert report.count() == 6 * 11

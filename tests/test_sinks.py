@@ -111,7 +111,8 @@ def test_revisions_rewrite_nothing_until_they_are_compacted(out, rows, monkeypat
     assert set(Path(out.uri).glob("part=*/*")) == files
     assert values(table.read(), "id", "revision") == [(1, 6), (2, 5), (3, 5), (4, 1)]
     table.merge(rows((4, 2, "a")))
-    assert content(table) == content(PartitionedTable(out, "part")) == [(1, 6, "a"), (2, 5, "a"), (3, 5, "b"), (4, 2, "a")]
+    assert content(table) == [(1, 6, "a"), (2, 5, "a"), (3, 5, "b"), (4, 2, "a")]
+    assert content(PartitionedTable(out, "part")) == content(table)
 
 
 def test_the_current_version_is_found_without_a_listing_also_behind_a_stale_or_broken_hint(out, monkeypatch):
