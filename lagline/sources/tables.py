@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.session import configure
+from lagline.session import SPLIT_HOT_KEYS, configure
 from lagline.sinks.location import Location
 from lagline.sources.schemas import TABLE_SCHEMAS
 
@@ -26,6 +26,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
+        # One line or trip can hold a large share of these tables. A choice that the session has made stands.
+        spark.conf.set(SPLIT_HOT_KEYS, spark.conf.get(SPLIT_HOT_KEYS, "true"))
         self.folder = Location(spark, str(data_dir))
 
     def location(self, name: str) -> Location:
