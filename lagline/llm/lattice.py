@@ -48,8 +48,6 @@ class Pieces:
         is_plain = ~np.any([model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], 0)
         surfaces = [piece.replace(_SPACE_MARK, " ").encode() for piece in model.id_to_piece(ids)]
         self._build_trie({surfaces[piece]: piece for piece in np.flatnonzero(is_plain)})
-        # Texts may be cut before spaces unless a piece holds one after something else.
-        self.blanks = b"" if any(b" " in surface.lstrip(b" ") for surface in surfaces) else b" "
         self._set_scores(np.array(model.get_score(ids)), is_plain)
         surfaces = [surface if plain else b"" for surface, plain in zip(surfaces, is_plain)]
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
@@ -67,6 +65,9 @@ class Pieces:
         for prefix in prefixes[1:]:
             self.next_node[node[prefix[:-1]], prefix[-1]] = node[prefix]
         self.piece_at = np.array([pieces.get(prefix, _NO_PIECE) for prefix in prefixes], np.int32)
+        # Whether a byte starts a character, and no piece holds it together with the byte before.
+        self._parts = np.tile(_CHARACTER_BYTES > 0, 0x100)
+        self._parts[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = False
 
     def _set_scores(self, scores: np.ndarray, is_plain: np.ndarray) -> None:
         if np.all(scores == scores.round()):
@@ -76,6 +77,15 @@ class Pieces:
         scores[self.byte_ids] = np.where(_CHARACTER_BYTES > 0, scores[is_plain].min() - _FALLBACK_PENALTY, 0)
         self.scores = np.append((scores / _SCORE_UNIT).round() * _SCORE_UNIT, -np.inf)
 
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts between bytes that no piece joins, and also give each text's range of chunks."""
+        data, bounds = utf8_buffer(texts)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = self._parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        return strings_between(data, starts), np.searchsorted(starts, bounds)
+
     def spell(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of each sequence of ids, with its leading space. Control pieces have none."""
         data, offsets = utf8_buffer(self._surfaces.take(ids).view(pa.large_string()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.batches import bounds_of, lists_between, map_texts, once_per_process
-from lagline.llm.chunks import ChunkCache, cut, with_leading_space
+from lagline.llm.chunks import ChunkCache, with_leading_space
 from lagline.llm.documents import doc_id
 from lagline.llm.lattice import Lattice, Pieces
 from lagline.llm.tokenizer import read_tokenizer_file
@@ -27,9 +27,9 @@ def _decode(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class Segmenter:
     """Finds the n best paths through the lattice of each whole text.
 
-    No piece reaches across a space that follows a visible character, so every path passes those
-    places, and the forward pass runs once per distinct chunk between them. The n best paths can leave
-    the best one only in the n - 1 chunks with the smallest margins, so A* searches just these.
+    Every path passes the places that no piece reaches across, such as the ends of words, so the
+    forward pass runs once per distinct chunk between them. The n best paths can leave the best one
+    only in the n - 1 chunks with the smallest margins, so A* searches just these.
     """
 
     def __init__(self, content: bytes, n_best: int):
@@ -37,7 +37,7 @@ class Segmenter:
         self._cache = ChunkCache(lambda chunks: Lattice(self.pieces, chunks).best_paths(), np.float64)
 
     def __call__(self, texts: pa.Array) -> tuple:
-        chunks, first = cut(with_leading_space(texts), self.pieces.blanks)
+        chunks, first = self.pieces.cut(with_leading_space(texts))
         records = self._cache.look_up(chunks)
         ids, bounds = records.joined(skip=2)
         ids = ids.astype(np.int32)

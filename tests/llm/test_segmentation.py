@@ -13,7 +13,7 @@ from lagline.llm.queries import PIECE_MODEL, piece_segmentations
 from lagline.llm.segmentation import Segmenter, decode_pieces, encode_pieces, segmentation
 from lagline.llm.tokenizer import read_tokenizer_file
 from lagline.session import small_frame
-from tests.llm.corpus import bag, frame, odd_rows, prose
+from tests.llm.corpus import bag, frame, odd_rows
 
 N_BEST = 6
 
@@ -72,6 +72,12 @@ def test_a_unigram_model_gets_the_segmentations_that_its_library_ranks_first():
         Pieces(model.SerializeToString())
 
 
+def test_a_long_text_without_spaces_is_cut_into_short_chunks():
+    texts = pa.array(["東京は晴れ、明日は雨。" * 50_000])
+    assert max(map(len, segmenter().pieces.cut(texts)[0].unique().to_pylist())) < 10
+    assert segmenter()(texts)[-1].to_pylist() == [True]
+
+
 def test_every_segmentation_decodes_to_its_text(spark):
     encoded = encode_pieces(frame(spark, odd_rows()), PIECE_MODEL, n_best=3).cache()
     texts = Counter((doc_id, text or "") for doc_id, text in odd_rows())
