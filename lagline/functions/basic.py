@@ -50,7 +50,10 @@ def constant(content: list | dict, data_type: str) -> Column:
 
 
 def hash_first(keys: Sequence[str]) -> list[Column]:
-    """Keys for a grouping that Spark does by sorting. Led by their hash, one number decides most comparisons."""
+    """Grouping keys led by their hash. Where Spark groups by sorting, that one number decides most comparisons.
+
+    A later join on the plain keys shuffles both of its sides, which adaptive execution needs to split a hot key.
+    """
     return [F.xxhash64(*keys), *map(F.col, keys)]
 
 

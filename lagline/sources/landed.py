@@ -86,7 +86,7 @@ def judge_files(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame
     judged = scratch_table(conform(placed.withColumns(facts), FILE_FACTS))
     sightings = judged.select("digest", "file_id")
     if earlier is not None:
-        sightings = sightings.union(earlier.select("digest", F.lit(-(2**63))))
+        sightings = sightings.union(earlier.where(F.col("status") == "imported").select("digest", F.lit(-(2**63))))
     first = sightings.dropna().groupBy("digest").agg(F.min("file_id").alias("first_id"))
     status = (
         F.when(table.isNull(), "ignored")

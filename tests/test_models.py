@@ -15,6 +15,7 @@ from lagline.ml.features import CATEGORY_INPUTS, CYCLIC_FEATURES, NUMERIC_FEATUR
 from lagline.plans.analysis.samples import stratified_group_sample
 from lagline.plans.analysis.sql import CHRONOLOGICAL_SPLIT
 from lagline.plans.modelling import experiments, matrices, quantiles
+from lagline.plans.modelling.promotion import model_promotion
 from lagline.plans.modelling.sql import FEATURE_MATRIX
 from lagline.plans.scoring.forecast import week_ahead_predictions
 from lagline.plans.scoring.requests import score_requests
@@ -133,6 +134,12 @@ def test_quantile_models_keep_their_promise_and_their_run_is_logged(spark, sampl
         assert (np.diff(predicted) >= 0).all(axis=1).mean() >= 0.9
 
 
+def test_both_bundles_of_a_promotion_beat_the_plain_quantiles(spark, sample_data):
+    rows = model_promotion(spark, sample_data, trees=15).toArrow().to_pandas()
+    plain = np.mean([pinball(rows.target, rows.target.quantile(level), level) for level in (0.5, 0.8, 0.9)])
+    assert rows.loss.nunique() == 2 and rows.loss.max() < 0.95 * plain
+
+
 def test_importances_cover_all_features_of_awkward_rows(spark, awkward_data):
     ranked = quantiles.quantile_feature_importance(spark, awkward_data, trees=10).toArrow().to_pandas()
     assert sorted(ranked.feature) == sorted(full_matrix(awkward_data).columns.drop("target"))
