@@ -7,9 +7,13 @@ form a child. A pair at the threshold thus stays together in one child on averag
 pairs soon part. Small buckets are searched by brute force on short sketches, large ones are split
 again, and there are as many runs as the target recall needs.
 
-Splitting cannot thin out a crowd of near copies. Sets that are close to the smallest set of a bucket
-therefore join its ball, and a crowded ball counts as one member from then on. The result is the balls,
-whose members are all candidates for each other, and the pairs of balls that may hold a further link.
+Splitting cannot thin out a crowd of near copies. Each first bucket therefore names two pivots, its
+smallest set and a random one. A set joins the ball of a pivot that is close to it, and a crowded ball
+counts as one member from then on. The result is the balls, whose members are all candidates for each
+other, and the pairs of balls that may hold a further link.
+
+Figures per bucket or ball are grouped `hash_first`. Joining them back then shuffles both sides, which
+adaptive execution needs in order to split a hot one.
 """
 
 import math
@@ -24,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.basic import hash_first
+
 SIGNATURE_SIZE = 128
 
 # A sketch keeps four bits of each token, so that unequal tokens differ in it with this chance.
@@ -111,8 +117,10 @@ class ChosenPaths:
         members = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.n_runs))))
         for _ in range(self.depths[0]):
             members = members.withColumn("path", F.explode(self._children(F.col("path"))))
-        pivots = members.groupBy("path").agg(F.min_by("node", "rank").alias("pivot"), F.count("*").alias("n"))
-        shared = keep(members.join(pivots.where(F.col("n") > 1), "path").select("path", "node", "pivot"))
+        picks = F.array(F.min_by("node", "rank"), F.min_by("node", F.xxhash64("path", "rank")))
+        pivots = members.groupBy(*hash_first(["path"])).agg(picks.alias("pivots"), F.count("*").alias("n"))
+        pivots = pivots.where(F.col("n") > 1).select("path", "pivots")
+        shared = members.select("path", "node").join(pivots, "path")
         balls = keep(self._balls(shared, sets, keep))
 
         entry = ["ball", "stand_in", "radius"]
@@ -145,23 +153,25 @@ class ChosenPaths:
         return F.transform(F.sequence(F.lit(1), F.floor(1 / self.threshold + draw).cast("int")), child_path)
 
     def _balls(self, shared: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each set, with its `paths`, goes to the smallest pivot that is close to it, or else to itself.
+        """Each set, with its `paths`, goes to that of its close pivots which most sets are close to, or to itself.
 
         In buckets it is represented by the node `stand_in`, from which it is `radius` away.
         """
-        met = shared.groupBy("node").agg(F.collect_list("path").alias("paths"), F.collect_set("pivot").alias("pivots"))
-        sharing = keep(sets.join(met, "node"))
+        pivots = F.array_union(F.flatten(F.collect_list("pivots")), F.array("node")).alias("pivots")
+        sharing = keep(sets.join(shared.groupBy("node").agg(F.collect_list("path").alias("paths"), pivots), "node"))
         centres = sharing.select(F.col("node").alias("ball"), "rank", F.col("sketch").alias("centre"))
-        chosen = keep(
-            sharing.select("node", "size", "sketch", F.explode(F.array_append("pivots", F.col("node"))).alias("ball"))
+        close = keep(
+            sharing.select("node", "size", "sketch", F.explode("pivots").alias("ball"))
             .join(centres, "ball")
-            .withColumn("radius", _distance("sketch", "centre"))
+            .select("node", "size", "ball", "rank", _distance("sketch", "centre").alias("radius"))
             .where(F.col("radius") <= _BALL_REACH * self.max_distance)
-            .groupBy("node", "size")
-            .agg(F.min(F.struct("rank", "ball", "radius")).alias("best"))
-            .select("node", "size", "best.ball", "best.radius")
         )
-        totals = chosen.groupBy("ball").agg(F.count("*").alias("ball_nodes"), F.sum("size").alias("ball_size"))
+        votes = close.groupBy(*hash_first(["ball"])).agg(F.count("*").alias("votes")).select("ball", "votes")
+        best = F.max(F.struct("votes", "rank", "ball", "radius")).alias("best")
+        chosen = close.join(votes, "ball").groupBy("node", "size").agg(best)
+        chosen = chosen.select("node", "size", "best.ball", "best.radius")
+        sums = F.count("*").alias("ball_nodes"), F.sum("size").alias("ball_size")
+        totals = chosen.groupBy(*hash_first(["ball"])).agg(*sums).select("ball", "ball_nodes", "ball_size")
         in_crowd = F.col("ball_nodes") > _CROWD
         standing_in = {
             "stand_in": F.when(in_crowd, F.col("ball")).otherwise(F.col("node")),

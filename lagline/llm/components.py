@@ -10,18 +10,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.basic import hash_first
+
+
+def _lowest_roots(edges: DataFrame) -> DataFrame:
+    """Grouped so that a join with it shuffles both sides, which lets adaptive execution split a hub."""
+    return edges.groupBy(*hash_first(["node"])).agg(F.min("root").alias("lowest")).select("node", "lowest")
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest of its neighbourhood."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
+    lowest = _lowest_roots(edges).withColumnRenamed("node", "root")
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return edges.join(_lowest_roots(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.basic import hash_first
 from lagline.llm.batches import BATCH_BYTES, bounds_of, byte_slices, lists_between, map_texts, ranges
 from lagline.llm.chosen_path import SIGNATURE_SIZE, SKETCH, ChosenPaths, signature, sketches
 from lagline.llm.components import connected_components
@@ -77,7 +78,8 @@ def jaccard_classes(
         linked = linked.select("fingerprint", F.coalesce("root", "node").alias("root"), n_links)
         classed = keep(rows.select("row_no", "key", "fingerprint").join(linked, "fingerprint").drop("fingerprint"))
         order = F.struct(F.col("key.doc_id").isNull(), "key.doc_id", "key.text_hash", "row_no")
-        named = classed.join(classed.groupBy("root").agg(F.min(order).alias("first")), "root")
+        firsts = classed.groupBy(*hash_first(["root"])).agg(F.min(order).alias("first"))
+        named = classed.join(firsts.select("root", "first"), "root")
         is_first = (F.col("row_no") == F.col("first.row_no")).alias("is_first")
         class_id = F.col("first.doc_id").alias("class_id")
         return scratch_table(named.select("key", "key.doc_id", class_id, "n_links", is_first))
