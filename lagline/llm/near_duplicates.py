@@ -3,7 +3,8 @@
 1. Documents with the same set of shingles become one node.
 2. Chosen paths over the nodes' signatures give the candidates.
 3. Candidates are checked on their whole shingle sets, in tiles of bounded size. A tile returns the
-   number of links of each node and a spanning forest, never its pairs.
+   number of links of each node and a spanning forest, never its pairs. The core of a very large
+   crowd is proven to be fully linked from each member's overlap with one common set, and needs no tiles.
 4. The forests are joined into connected components.
 """
 
@@ -12,23 +13,31 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.functions.basic import hash_first
+from lagline.functions.basic import aliased, hash_first
 from lagline.llm.batches import BATCH_BYTES, bounds_of, byte_slices, lists_between, map_texts, ranges
 from lagline.llm.chosen_path import SIGNATURE_SIZE, SKETCH, ChosenPaths, signature, sketches
 from lagline.llm.components import connected_components
 from lagline.llm.documents import row_key, whole_text, with_findings, without
 from lagline.llm.words import Words, run_hashes
-from lagline.session import passing_tables, scratch_table
+from lagline.session import passing_tables, scratch_table, small_frame
 
 # A tile compares two blocks, each with about this many shingles and at most about a thousand nodes.
 BLOCK_SHINGLES = 1 << 19
 _NODES_PER_BLOCK = 1024
 _MATRIX_CELLS = 1 << 22
 
+# From this many blocks on, a ball's tiles cost more than finding its core. This many members vote on its common set.
+_LARGE_BALL_BLOCKS, _VOTERS = 8, 16
+
+_FINDINGS = "node bigint, links bigint, root bigint"
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's runs of `width` words.
@@ -68,8 +77,10 @@ def jaccard_classes(
         rank = (F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("fingerprint"), 32)).alias("rank")
         payload = F.struct("key", "copies").alias("payload")
         sets = keep(nodes.select("node", "size", rank, "signature", "sketch", payload))
-        seats = keep(_seats(*paths.search(sets, keep), block_shingles, keep))
-        checked = keep(_check_tiles(docs, seats, shingle_words, paths.threshold))
+        members, ball_pairs = paths.search(sets, keep)
+        members, proven = _with_cores(docs, members, shingle_words, paths.threshold, block_shingles, keep)
+        seats = keep(_seats(members, ball_pairs, block_shingles, keep))
+        checked = keep(_check_tiles(docs, seats, shingle_words, paths.threshold)).union(proven)
         roots = connected_components(checked.where(F.col("root") < F.col("node")).select("node", "root"), keep)
         links = checked.groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -107,34 +118,92 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, lambda: sign, columns, row_key())
 
 
-def _seats(
-    members: DataFrame, ball_pairs: DataFrame, block_shingles: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The tiles that each node is compared in, such that every candidate pair meets exactly once.
+def _weight(n_nodes: Column, n_shingles: Column, block_shingles: int) -> Column:
+    """How many blocks some nodes fill."""
+    return F.least(n_shingles / block_shingles + n_nodes / _NODES_PER_BLOCK, n_nodes)
+
+
+def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    found = with_findings(docs.select("doc_id", "text"), nodes, "inner").dropDuplicates(["node"])
+    return found.select(*nodes.drop("key").columns, "row.text").withColumn("text", whole_text())
+
 
-    Of two paired balls the larger is the host and the other its guest. A host's members fill the
-    first blocks and all its guests the following ones, and each host block meets itself and every later block.
+def _sets_of(group: pa.Table, width: int) -> list[np.ndarray]:
+    texts = group["text"].combine_chunks()
+    return [found for part in byte_slices(texts, BATCH_BYTES) for found in shingle_sets(texts[part], width)]
+
+
+def _with_cores(
+    docs: DataFrame, members: DataFrame, width: int, threshold: float, block_shingles: int, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The members with `in_core`, `core_nodes` and `core_size`, and the links within cores as a tile would give them.
+
+    For any set C, |x ∩ y| >= |x ∩ C| + |y ∩ C| - |C|. So all members with |x ∩ C| - |C| / 2 >= |x| t / (1 + t)
+    are linked to each other at threshold t. The shingles that most voters have make that core large.
     """
-    weight = F.least(F.col("ball_size") / block_shingles + F.col("ball_nodes") / _NODES_PER_BLOCK, "ball_nodes")
-    balls = members.select("ball", "ball_nodes", weight.alias("weight")).distinct()
-    sides = [F.struct("weight", "ball"), F.struct(F.col("other_weight").alias("weight"), F.col("other").alias("ball"))]
-    paired = ball_pairs.join(balls, "ball").join(balls.toDF("other", "other_nodes", "other_weight"), "other")
-    alone = balls.where(F.col("ball_nodes") > 1).select(sides[0].alias("host"))
-    visits = paired.select(F.greatest(*sides).alias("host"), F.least(*sides).alias("guest"))
-    visits = keep(visits.unionByName(alone, allowMissingColumns=True))
-    hosts = visits.groupBy(F.col("host.ball").alias("host")).agg(
-        F.ceil(F.max("host.weight")).alias("host_blocks"),
-        F.coalesce(F.ceil(F.sum("guest.weight")), F.lit(0)).alias("guest_blocks"),
+
+    def core_of(block: pa.Table) -> pa.Table:
+        voters, own = _sets_of(block.filter(block["votes"]), width), block.filter(pc.invert(block["votes"]))
+        shingles, votes = np.unique(np.concatenate([np.empty(0, np.uint64), *voters]), return_counts=True)
+        common = shingles[2 * votes > len(voters)]
+        overlap = np.array([np.isin(found, common, assume_unique=True).sum() for found in _sets_of(own, width)])
+        is_close = overlap - len(common) / 2 > own["size"].to_numpy() * threshold / (1 + threshold) + 1e-6
+        return own.select(["ball", "node", "size", "copies"]).filter(is_close)
+
+    n_blocks = F.ceil(_weight(F.col("ball_nodes"), F.col("ball_size"), block_shingles))
+    crowds, no_core = members.where(n_blocks >= _LARGE_BALL_BLOCKS), {"in_core": False, "core_nodes": 0, "core_size": 0}
+    if not crowds.count():
+        no_links = small_frame(docs.sparkSession, [], _FINDINGS)
+        return members.withColumns({name: F.lit(value) for name, value in no_core.items()}), no_links
+    texts = keep(_with_texts(docs, crowds.select("*", "payload.*").drop("payload")))
+    draw = F.xxhash64("node")
+    own = texts.withColumns({"votes": F.lit(False), "block": F.pmod(draw, n_blocks)})
+    voters = texts.where(F.pmod(draw, F.ceil(F.col("ball_nodes") / _VOTERS)) == 0).withColumn("votes", F.lit(True))
+    blocks = own.unionByName(voters.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))))
+    columns = "ball bigint, node bigint, size bigint, copies bigint"
+    core = keep(blocks.groupBy("ball", "block").applyInArrow(core_of, columns))
+    figures = {"core_nodes": F.count("*"), "core_size": F.sum("size"), "rows": F.sum("copies"), "root": F.min("node")}
+    totals = keep(core.groupBy("ball").agg(*aliased(figures)))
+    marked = members.join(core.select("node", F.lit(True).alias("in_core")), "node", "left")
+    proven = core.join(totals, "ball").select("node", (F.col("rows") - F.col("copies")).alias("links"), "root")
+    return marked.join(totals.drop("rows", "root"), "ball", "left").fillna(no_core), proven
+
+
+def _seats(members: DataFrame, ball_pairs: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
+    """The tiles that each node is compared in, such that every candidate pair outside a core meets exactly once.
+
+    Of two paired balls the larger is the host and the other its guest. A host's core fills the first
+    blocks, its other members the next, and all its guests the last. Any two of these blocks meet,
+    and each meets itself, except core with core and guest with guest.
+    """
+    n_nodes, size, core_nodes, core_size = map(F.col, ("ball_nodes", "ball_size", "core_nodes", "core_size"))
+    side = F.struct(
+        _weight(n_nodes, size, block_shingles).alias("weight"),
+        "ball",
+        F.ceil(_weight(core_nodes, core_size, block_shingles)).alias("n_core"),
+        F.ceil(_weight(n_nodes - core_nodes, size - core_size, block_shingles)).alias("n_rest"),
+    )
+    balls = members.select("ball", "ball_nodes", side.alias("side")).distinct()
+    paired = ball_pairs.join(balls, "ball").join(balls.toDF("other", "other_nodes", "other_side"), "other")
+    visits = paired.select(F.greatest("side", "other_side").alias("side"), F.least("side", "other_side").alias("guest"))
+    visits = keep(visits.unionByName(balls.where(n_nodes > 1).select("side"), allowMissingColumns=True))
+    host, guest_blocks = F.col("side.ball").alias("host"), F.coalesce(F.ceil(F.sum("guest.weight")), F.lit(0))
+    hosts = keep(visits.groupBy(host, "side.n_core", "side.n_rest").agg(guest_blocks.alias("n_guest")))
+    guests = visits.select(host, "guest.ball").dropna().join(hosts, "host")
+    present = guests.unionByName(hosts.withColumn("ball", F.col("host")))
+
+    draw, (n_core, n_rest, n_guest) = F.xxhash64("node"), map(F.col, ("n_core", "n_rest", "n_guest"))
+    is_guest, in_core, n_own = F.col("ball") != F.col("host"), F.col("in_core"), n_core + n_rest
+    own_block = F.when(in_core, F.pmod(draw, n_core)).otherwise(n_core + F.pmod(draw, n_rest))
+    seat = F.struct(
+        "host",
+        F.when(is_guest, n_own + F.pmod(draw, n_guest)).otherwise(own_block).alias("block"),
+        F.when(in_core & ~is_guest, n_core).otherwise(0).alias("first_partner"),
+        (F.when(is_guest, n_own).otherwise(n_own + n_guest) - 1).alias("last_partner"),
     )
-    hosts, guests = keep(hosts), visits.select(F.col("host.ball").alias("host"), "guest.ball").dropna()
-    present = guests.join(hosts, "host").unionByName(hosts.withColumn("ball", F.col("host")))
-    at_home, draw = F.col("ball") == F.col("host"), F.xxhash64("node")
-    n_own, n_guest = F.col("host_blocks"), F.col("guest_blocks")
-    block = F.when(at_home, F.pmod(draw, n_own)).otherwise(n_own + F.pmod(draw, n_guest))
-    n_partners = F.when(at_home, n_own + n_guest).otherwise(n_own)
-    seat = F.struct("host", block.alias("block"), n_partners.alias("n_partners"))
-    seated = members.select("node", "ball", "payload.*").join(present, "ball")
-    return seated.groupBy("key", "node", "copies").agg(F.collect_list(seat).alias("seats"))
+    seated = members.select("node", "ball", "in_core", "payload.*").join(present, "ball").withColumn("seat", seat)
+    seated = seated.where(F.col("seat.first_partner") <= F.col("seat.last_partner"))
+    return seated.groupBy("key", "node", "copies").agg(F.collect_list("seat").alias("seats"))
 
 
 def _check_tiles(docs: DataFrame, seats: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -143,20 +212,18 @@ def _check_tiles(docs: DataFrame, seats: DataFrame, width: int, threshold: float
     def check(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending")])
         node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        low, high, texts = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["text"].combine_chunks()
-        sets = [found for part in byte_slices(texts, BATCH_BYTES) for found in shingle_sets(texts[part], width)]
+        low, high, sets = tile["low"][0].as_py(), tile["high"][0].as_py(), _sets_of(tile, width)
         left, right = _similar_pairs(sets, np.sum(block == low), np.sum(block < high), threshold)
         ends, partners = np.append(left, right), np.append(right, left)
         links = np.bincount(ends, copies[partners], len(node)).astype(np.int64)
         found = {"node": node, "links": links, "root": _smallest_connected(node, ends, partners)}
         return pa.table(found).filter(links > 0)
 
-    texts = with_findings(docs.select("doc_id", "text"), seats, "inner").dropDuplicates(["node"])
-    seated = texts.select("node", "copies", "row.text", F.inline("seats")).withColumn("text", whole_text())
-    seated = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    tiles = seated.withColumns(tile).drop("partner", "n_partners").groupBy("host", "low", "high")
-    return tiles.applyInArrow(check, "node bigint, links bigint, root bigint")
+    seated = _with_texts(docs, seats).select("node", "copies", "text", F.inline("seats"))
+    seated = seated.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
+    tile = ("host", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    tiles = seated.select(*tile, "block", "node", "copies", "text").groupBy("host", "low", "high")
+    return tiles.applyInArrow(check, _FINDINGS)
 
 
 def _similar_pairs(sets: list[np.ndarray], left_stop: int, right_start: int, threshold: float) -> tuple:
