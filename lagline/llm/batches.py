@@ -64,7 +64,7 @@ def balanced(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Ite
 
 
 def once_per_process[Tool](spark: SparkSession, content: bytes, build: Callable[[bytes], Tool]) -> Callable[[], Tool]:
-    """Send a model file to the executors. Each Python process builds its tool at first use and keeps it across tasks."""
+    """Send a model file to the executors. Each Python process builds its tool once and keeps it across tasks."""
     shared = spark.sparkContext.broadcast({"content": content})
 
     def tool() -> Tool:

@@ -64,7 +64,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of the emails, IP addresses, cards and phones in each document, and the spans of all kinds."""
+    """Counts and a digest of the emails, IP addresses, cards and phones in each document, and all its spans."""
 
     def listed(spans: Column) -> Column:
         return _joined(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))

@@ -16,7 +16,7 @@ from lagline.session import small_frame
 SYLLABLES = ("ka", "lo", "mi", "ter", "su", "né", "ba", "ron", "di", "fö", "pe", "shu", "wa", "gi", "ost", "ul")
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "words", "lines", "n_words", "kept", "hash", "node", "spans", "ids", "score", "dropped", "a.b")
+CLASHING = "key row words lines n_words kept hash node spans ids score dropped a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

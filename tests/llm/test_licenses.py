@@ -27,7 +27,9 @@ def test_expressions(line, category, labels):
     assert evaluate(line) == (CATEGORIES.index(category), frozenset(labels.split()))
 
 
-@pytest.mark.parametrize("line", ["", "MIT OR", "AND MIT", "(MIT", "()", "(MIT) WITH x", "MIT WITH (x)", "a WITH b WITH c"])
+@pytest.mark.parametrize(
+    "line", ["", "MIT OR", "AND MIT", "(MIT", "()", "(MIT) WITH x", "MIT WITH (x)", "a WITH b WITH c"]
+)
 def test_malformed_expressions(line):
     assert evaluate(line) is None
 

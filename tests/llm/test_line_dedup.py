@@ -13,7 +13,8 @@ from tests.llm.corpus import ascii_lower, bag, frame, odd_rows
 
 RESULT = ("doc_id", "n_lines", "n_dropped", "text")
 LINES = ["Same old line", " same OLD line\r", "\x0bsame old line\t", "\xa0same old line", "ninechars", "ten chars!", ""]
-LINES += ["ÉÉÉÉÉ ééééé", "ééééé ééééé", "😀" * 9, "Ünë Ligne Là", "Ünë ligne là", *(f"line number {n}" for n in range(40))]
+LINES += ["ÉÉÉÉÉ ééééé", "ééééé ééééé", "😀" * 9, "Ünë Ligne Là", "Ünë ligne là"]
+LINES += [f"line number {n}" for n in range(40)]
 
 
 def dedup_by_hand(rows):
