@@ -21,16 +21,20 @@ _LONGEST_CACHED_BYTES = 64
 
 
 def cut(texts: pa.Array, before: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut at the blanks in `before` where they follow a visible character; also give each text's range of chunks.
+    """Cut at the characters in `before`, and also give each text's range of chunks.
 
-    Characters from the UTF-8 ranges that hold Unicode spaces (first byte C2 or E1 to E3) do not count as visible.
+    A blank must follow a visible character, which those from the UTF-8 ranges that hold Unicode spaces
+    (first byte C2 or E1 to E3) are not taken to be. A punctuation mark must follow one of a-z.
     """
     data, bounds = utf8_buffer(texts)
     is_start = np.zeros(len(data) + 1, bool)
-    for blank in before:
-        at = np.flatnonzero(data == blank)
+    for mark in before:
+        at = np.flatnonzero(data == mark)
         last, second_last, third_last = (data.take(at - back, mode="clip") for back in (1, 2, 3))
-        is_start[at] = (last > _SPACE) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+        if mark <= _SPACE:
+            is_start[at] = (last > _SPACE) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+        else:
+            is_start[at] = (last >= ord("a")) & (last <= ord("z"))
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return strings_between(data, starts), np.searchsorted(starts, bounds)

@@ -20,7 +20,10 @@ MAX_FILE_BYTES = 256 << 20
 _CHUNKS_PER_SEQUENCE = 128
 
 # Contractions, runs of blanks, punctuation before line ends, digits and accents: where cuts could change tokens.
-_TRIAL_TEXTS = ("It's one of the  best.\n\nThey'll say:\n - 1234 56, éé ;\r\n\tNew York \n", " a b  ", "a \n b")
+_TRIAL_TEXTS = (
+    "It's one of the  best.\n\nThey'll say:\n - 1234 56, éé ;\r\n\tNew York \n",
+    *(" a b  ", "a \n b", "e.g., so... it,'s"),
+)
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -34,25 +37,28 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
 class ChunkedTokenizer:
     """Gives the library's ids for whole texts, without added tokens, truncation or padding.
 
-    Texts are cut before white space, which is exact for tokenizers that split there themselves. A
-    tokenizer that gives other ids for the trial texts when they are cut gets fewer cuts, or none.
+    Texts are cut before white space, full stops and commas, which is exact for tokenizers that split
+    there themselves. One that gives other ids for the trial texts or for its own added tokens when
+    they are cut gets fewer cuts, or none.
     """
 
     def __init__(self, content: bytes, is_sentencepiece: bool):
+        trials = list(_TRIAL_TEXTS)
         if is_sentencepiece:
             self._pieces = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1)
-            expected = self._pieces.encode(list(_TRIAL_TEXTS))
+            expected = self._pieces.encode(trials)
         else:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._pieces, self._library = None, tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
-            expected = [self._library.encode(text, add_special_tokens=False).ids for text in _TRIAL_TEXTS]
-        for blanks in (b" ", b"") if is_sentencepiece else (b" \n", b" ", b""):
-            self.blanks = blanks
+            trials += [f"a {token.content} b" for token in self._library.get_added_tokens_decoder().values()]
+            expected = [self._library.encode(text, add_special_tokens=False).ids for text in trials]
+        for marks in (b" ", b"") if is_sentencepiece else (b" \n.,", b" \n", b" ", b""):
+            self.cuts_before = marks
             self._cache = ChunkCache(self._encode_pieces if is_sentencepiece else self._encode_chunks, np.uint32)
-            if self.encode(pa.array(_TRIAL_TEXTS))[0].tolist() == list(chain.from_iterable(expected)):
+            if self.encode(pa.array(trials))[0].tolist() == list(chain.from_iterable(expected)):
                 break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +72,7 @@ class ChunkedTokenizer:
         return np.diff(bounds_of(self._cache.look_up(chunks).sizes)[first])
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return cut(with_leading_space(texts) if self._pieces and self.blanks else texts, self.blanks)
+        return cut(with_leading_space(texts) if self._pieces and self.cuts_before else texts, self.cuts_before)
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = chunks.to_numpy(zero_copy_only=False).tolist()
@@ -81,7 +87,7 @@ class ChunkedTokenizer:
 
     def _encode_pieces(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # The library puts back the space that a chunk starts with, unless nothing follows it.
-        words = [chunk[len(self.blanks) :] for chunk in chunks.to_pylist()]
+        words = [chunk[len(self.cuts_before) :] for chunk in chunks.to_pylist()]
         lone_space = [self._pieces.piece_to_id("▁")]
         ids = [found if word else lone_space for word, found in zip(words, self._pieces.encode(words))]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
