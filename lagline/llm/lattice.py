@@ -16,6 +16,7 @@ import pyarrow as pa
 import sentencepiece
 
 from lagline.llm.batches import bounds_of, ranges, strings_between, utf8_buffer
+from lagline.llm.merges import MergeOrder
 
 _SPACE_MARK = "▁"
 _SEPARATOR = 0xFF
@@ -24,6 +25,9 @@ _NO_PIECE = -1
 # What SentencePiece takes off the lowest score for a character that has no piece.
 _FALLBACK_PENALTY = 10.0
 
+# What a piece loses where a BPE model would not have put it; far more than likelier pieces can make up for.
+MERGE_ORDER_PENALTY = 4096.0
+
 # Scores are multiples of this, so that their sums are exact and ties do not depend on the order of adding.
 _SCORE_UNIT = 2.0**-16
 
@@ -35,7 +39,8 @@ class Pieces:
     """The pieces of a lossless model, one with byte fallback that leaves text as it is, as a byte trie with scores.
 
     A unigram model's scores are log-probabilities and are used as they are. A BPE model has only merge
-    ranks, which follow frequency, so its pieces get the log-probabilities of Zipf's law.
+    ranks, which follow frequency, so its pieces get the log-probabilities of Zipf's law, less a penalty
+    wherever they go against the merge order. The one path without a penalty is the model's own encoding.
     """
 
     def __init__(self, content: bytes):
@@ -48,7 +53,9 @@ class Pieces:
         is_plain = ~np.any([model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], 0)
         surfaces = [piece.replace(_SPACE_MARK, " ").encode() for piece in model.id_to_piece(ids)]
         self._build_trie({surfaces[piece]: piece for piece in np.flatnonzero(is_plain)})
-        self._set_scores(np.array(model.get_score(ids)), is_plain)
+        self._model_scores = model.get_score(ids)
+        self._is_bpe = all(score.is_integer() for score in self._model_scores)
+        self._set_scores(np.array(self._model_scores), is_plain)
         surfaces = [surface if plain else b"" for surface, plain in zip(surfaces, is_plain)]
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
         for byte, piece in enumerate(self.byte_ids):
@@ -70,13 +77,27 @@ class Pieces:
         self._parts[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = False
 
     def _set_scores(self, scores: np.ndarray, is_plain: np.ndarray) -> None:
-        if np.all(scores == scores.round()):
+        if self._is_bpe:
             weights = 1 / np.arange(1, len(scores) + 1)
             scores = np.log(weights / weights[is_plain].sum())
         # A character that is spelled in bytes pays once, at its first byte.
         scores[self.byte_ids] = np.where(_CHARACTER_BYTES > 0, scores[is_plain].min() - _FALLBACK_PENALTY, 0)
         self.scores = np.append((scores / _SCORE_UNIT).round() * _SCORE_UNIT, -np.inf)
 
+    @cached_property
+    def _merge_order(self) -> MergeOrder:
+        plain = self.piece_at[self.piece_at != _NO_PIECE]
+        surfaces = self._surfaces.take(plain).view(pa.large_string()).to_pylist()
+        return MergeOrder(dict(zip(surfaces, plain.tolist())), self._model_scores)
+
+    def scores_after(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The scores of edges, given the last piece of the best path to the start of each."""
+        scores = self.scores[pieces]
+        if self._is_bpe:
+            edges = np.nonzero(pieces != _NO_PIECE)
+            scores[edges] -= MERGE_ORDER_PENALTY * ~self._merge_order.allows(before[edges], pieces[edges])
+        return scores
+
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts between bytes that no piece joins, and also give each text's range of chunks."""
         data, bounds = utf8_buffer(texts)
@@ -97,7 +118,7 @@ class Lattice:
 
     def __init__(self, pieces: Pieces, chunks: pa.Array):
         data, bounds = utf8_buffer(chunks)
-        self._scores = pieces.scores
+        self._scores_after = pieces.scores_after
         self.starts, self.ends = (side + np.arange(len(chunks)) for side in (bounds[:-1], bounds[1:]))
         self._ending = self._find_pieces(pieces, np.insert(data, bounds[1:], _SEPARATOR))
         self._run_viterbi()
@@ -123,15 +144,17 @@ class Lattice:
         """Advance through all chunks at once. The margin is how far the second-best path falls behind the best."""
         size = self._ending.shape[1]
         self._forward, self._margin, self._last_length = np.zeros(size), np.full(size, np.inf), np.ones(size, np.int64)
+        self._last_piece = np.full(size, _NO_PIECE, np.int32)
         by_length = np.argsort(self.ends - self.starts)
         starts, lengths = self.starts[by_length], (self.ends - self.starts)[by_length]
         piece_lengths = np.arange(1, len(self._ending) + 1)[:, None]
         with np.errstate(invalid="ignore"):
             for step in range(1, lengths.max(initial=0) + 1):
                 at = starts[np.searchsorted(lengths, step) :] + step
-                totals = self._forward[at - piece_lengths[:step]] + self._scores[self._ending[:step, at]]
+                start, ending = at - piece_lengths[:step], self._ending[:step, at]
+                totals = self._forward[start] + self._scores_after(self._last_piece[start], ending)
                 best = totals.argmax(axis=0), np.arange(len(at))
-                self._forward[at], self._last_length[at] = totals[best], best[0] + 1
+                self._forward[at], self._last_length[at], self._last_piece[at] = totals[best], best[0] + 1, ending[best]
                 totals[best] = -np.inf
                 self._margin[at] = np.minimum(self._margin[at - best[0] - 1], self._forward[at] - totals.max(axis=0))
 
@@ -144,7 +167,7 @@ class Lattice:
             at = at - self._last_length[at]
             at, start = at[at > start], start[at > start]
         piece_ends = np.flatnonzero(is_end)
-        ids = self._ending[self._last_length[piece_ends] - 1, piece_ends].astype(np.float64)
+        ids = self._last_piece[piece_ends].astype(np.float64)
         first = np.searchsorted(piece_ends, self.starts)
         figures = np.column_stack([self._forward[self.ends], self._margin[self.ends]]).ravel()
         return np.insert(ids, first.repeat(2), figures), bounds_of(np.diff(first, append=len(ids)) + 2)
@@ -154,7 +177,7 @@ class Lattice:
         """(loss against the best path to its end, start, piece) of all edges by end, and the bounds for each end."""
         end, row = np.nonzero(self._ending.T != _NO_PIECE)
         start, piece = end - row - 1, self._ending[row, end]
-        loss = self._forward[end] - self._forward[start] - self._scores[piece]
+        loss = self._forward[end] - self._forward[start] - self._scores_after(self._last_piece[start], piece)
         bounds = np.searchsorted(end, np.arange(len(self._forward) + 1))
         return list(zip(loss.tolist(), start.tolist(), piece.tolist())), bounds.tolist()
 

@@ -71,8 +71,9 @@ def encode_pieces(docs: DataFrame, model: str, folder: str | None = None, n_best
 
     The alternatives are the next best segmentations of the whole text, up to `n_best` in all, in order.
     Each has its score and the edits that turn `ids` into it; `segmentation` applies them. `round_trip`
-    tells whether decoding `ids` gave back the text. For a BPE model the best path under `Pieces`' scores
-    is a valid encoding, but need not be the one that its merge order gives.
+    tells whether decoding `ids` gave back the text. The best path is the library's own encoding, for
+    unigram and BPE models, except that a U+2581 in a text is spelled in bytes instead of becoming a
+    space, and that user-defined symbols get no preference.
 
     Of paths with equal scores the best is the one whose later pieces are shorter. A null or empty text
     has no ids, score 0 and no alternatives. Every row is answered, and nothing is shuffled.

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from functools import cache
 
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
-from lagline.llm.lattice import Pieces
+from lagline.llm.lattice import MERGE_ORDER_PENALTY, Pieces
 from lagline.llm.queries import PIECE_MODEL, piece_segmentations
 from lagline.llm.segmentation import Segmenter, decode_pieces, encode_pieces, segmentation
 from lagline.llm.tokenizer import read_tokenizer_file
@@ -50,13 +51,32 @@ def all_segmentations(text):
             yield from (head + rest for rest in all_segmentations(text[length:]))
 
 
+@cache
+def score_by_hand(ids):
+    """A piece pays the penalty unless the library's encoding of the text up to there ends with it."""
+    if not ids:
+        return 0
+    in_order = library().is_byte(ids[-1]) or library().encode(library().decode(list(ids)))[-1:] in ([], [ids[-1]])
+    return score_by_hand(ids[:-1]) + segmenter().pieces.scores[ids[-1]] - (0 if in_order else MERGE_ORDER_PENALTY)
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([*"  \n.1éж𓀀a", "the", "ing"]), min_size=1, max_size=6).map("".join))
 def test_search_gives_the_best_of_all_segmentations(text):
-    scores = {ids: segmenter().pieces.scores[list(ids)].sum() for ids in all_segmentations(" " + text)}
+    scores = {ids: score_by_hand(ids) for ids in all_segmentations(" " + text)}
     found = ranked(segmenter(), text)
     assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:N_BEST]
     assert len(set(found)) == len(found) and all(scores[ids] == score for score, ids in found)
+    assert list(found[0][1]) == library().encode(text)
+
+
+def test_the_best_path_is_the_encoding_that_the_merge_order_gives():
+    draw = random.Random(7)
+    pieces = [library().id_to_piece(piece).replace("▁", " ") for piece in range(len(library()))]
+    texts = pieces + ["".join(draw.choices(pieces, k=5)) for _ in range(20_000)]
+    texts += [unit * times for unit in (" ", "-", "=", ".", "a", "ab", " \n", "é", "*/") for times in range(1, 70)]
+    texts += [text.replace("▁", "") for _, text in odd_rows() if text]
+    assert segmenter()(pa.array(texts))[0].to_pylist() == library().encode(texts)
 
 
 def test_a_unigram_model_gets_the_segmentations_that_its_library_ranks_first():
@@ -102,6 +122,8 @@ def test_empty_table_and_a_single_best(spark):
     assert encode_pieces(frame(spark, [(1, "plain")]), PIECE_MODEL, n_best=1).first().alternatives == []
 
 
-def test_the_library_decodes_the_sample_tables(spark, small_data):
+def test_the_library_encodes_and_decodes_the_sample_tables_alike(spark, small_data):
     texts = dict(spark.read.parquet(f"{small_data}/documents.parquet").select("doc_id", "text").collect())
-    assert {row.doc_id: library().decode(row.ids) for row in piece_segmentations(spark, small_data).collect()} == texts
+    encoded = dict(piece_segmentations(spark, small_data).select("doc_id", "ids").collect())
+    assert {doc_id: library().decode(ids) for doc_id, ids in encoded.items()} == texts
+    assert encoded == {doc_id: library().encode(text) for doc_id, text in texts.items()}
