@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROBES = 3
@@ -12,6 +12,24 @@ SLOTS_PER_MEMBER = 16
 
 # The table is broadcast, so it never grows beyond this. Fuller filters give more false positives, never a miss.
 MAX_TABLE_BYTES = 64 << 20
+# The same holds for the bitmap of `sieved`, which has at most this many words of 64 bits.
+SIEVE_WORDS = 1 << 18
+
+
+def sieved(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the one column of `wanted`, and a few others, without a shuffle of `rows`.
+
+    This goes ahead of a join that keeps few of many wide rows. Both keys must have the same type.
+    """
+
+    def slot_of(value: Column | str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(64 * SIEVE_WORDS))
+        return F.shiftright(slot, 6), (slot % 64).cast("int")
+
+    slots = wanted.select(*slot_of(*wanted.columns)).toDF("_word", "_bit")
+    bitmap = slots.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    word, bit = slot_of(key)
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.functions.basic import hash_first
+from lagline.llm.bloom import sieved
 
 SIGNATURE_SIZE = 128
 
@@ -68,6 +69,12 @@ def _distance(left: str, right: str) -> Column:
     return reduce(operator.add, map(F.bit_count, places))
 
 
+def _child_path(path: Column, child: Column) -> Column:
+    """A bucket's path is a hash of the tokens that lead to it, and seeds the choice of the next places."""
+    place = F.pmod(F.xxhash64(path, child), F.lit(SIGNATURE_SIZE)).cast("int")
+    return F.xxhash64(path, child, F.col("signature")[place])
+
+
 def _binomial(chance: float) -> np.ndarray:
     size = SIGNATURE_SIZE
     return np.array([math.comb(size, hits) * chance**hits * (1 - chance) ** (size - hits) for hits in range(size + 1)])
@@ -116,12 +123,15 @@ class ChosenPaths:
         """
         members = sets.withColumn("path", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.n_runs))))
         for _ in range(self.depths[0]):
-            members = members.withColumn("path", F.explode(self._children(F.col("path"))))
+            members = members.withColumn("child", F.explode(self._child_numbers(F.col("path"))))
+            members = members.withColumn("path", _child_path(F.col("path"), F.col("child")))
+        # Most buckets hold a single set. They are dropped on their path alone, before any pivots are picked.
+        paths = keep(members.groupBy("path").count().where(F.col("count") > 1).select("path"))
+        shared = keep(members.select("path", "node", "rank").join(paths.hint("shuffle_hash"), "path"))
         picks = F.array(F.min_by("node", "rank"), F.min_by("node", F.xxhash64("path", "rank")))
-        pivots = members.groupBy(*hash_first(["path"])).agg(picks.alias("pivots"), F.count("*").alias("n"))
-        pivots = pivots.where(F.col("n") > 1).select("path", "pivots")
-        shared = members.select("path", "node").join(pivots, "path")
-        balls = keep(self._balls(shared, sets, keep))
+        pivots = shared.groupBy(*hash_first(["path"])).agg(picks.alias("pivots")).select("path", "pivots")
+        sets = sieved(sets, F.col("node"), shared.select("node"))
+        balls = keep(self._balls(shared.drop("rank").join(pivots, "path"), sets, keep))
 
         entry = ["ball", "stand_in", "radius"]
         splitting, leaves = balls.select("node", "signature", "paths", *entry), []
@@ -142,15 +152,12 @@ class ChosenPaths:
         pairs = self._brute_force(reduce(DataFrame.union, leaves), balls)
         return balls.select("node", "size", "payload", "ball", "ball_nodes", "ball_size"), pairs
 
-    def _children(self, path: Column) -> Column:
-        """A bucket's path is a hash of the tokens that lead to it, and seeds the choice of the next places."""
-
-        def child_path(child: Column) -> Column:
-            place = F.pmod(F.xxhash64(path, child), F.lit(SIGNATURE_SIZE)).cast("int")
-            return F.xxhash64(path, child, F.col("signature")[place])
-
+    def _child_numbers(self, path: Column) -> Column:
         draw = F.pmod(F.xxhash64(path), F.lit(1 << 20)) / (1 << 20)
-        return F.transform(F.sequence(F.lit(1), F.floor(1 / self.threshold + draw).cast("int")), child_path)
+        return F.sequence(F.lit(1), F.floor(1 / self.threshold + draw).cast("int"))
+
+    def _children(self, path: Column) -> Column:
+        return F.transform(self._child_numbers(path), lambda child: _child_path(path, child))
 
     def _balls(self, shared: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each set, with its `paths`, goes to that of its close pivots which most sets are close to, or to itself.

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lagline.functions.basic import aliased, hash_first
 from lagline.llm.batches import BATCH_BYTES, bounds_of, byte_slices, lists_between, map_texts, ranges
+from lagline.llm.bloom import sieved
 from lagline.llm.chosen_path import SIGNATURE_SIZE, SKETCH, ChosenPaths, signature, sketches
 from lagline.llm.components import connected_components
-from lagline.llm.documents import row_key, whole_text, with_findings, without
+from lagline.llm.documents import doc_id, row_key, whole_text, with_findings, without
 from lagline.llm.words import Words, run_hashes
 from lagline.session import passing_tables, scratch_table, small_frame
 
@@ -124,7 +125,8 @@ def _weight(n_nodes: Column, n_shingles: Column, block_shingles: int) -> Column:
 
 
 def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    found = with_findings(docs.select("doc_id", "text"), nodes, "inner").dropDuplicates(["node"])
+    texts = sieved(docs.select(doc_id(), "text"), F.col("doc_id"), nodes.select("key.doc_id"))
+    found = with_findings(texts, nodes, "inner").dropDuplicates(["node"])
     return found.select(*nodes.drop("key").columns, "row.text").withColumn("text", whole_text())
 
 

@@ -2,7 +2,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from lagline.llm import near_duplicates
+from pyspark.sql import functions as F
+
+from lagline.llm import bloom, near_duplicates
 from lagline.llm.chosen_path import ChosenPaths
 from lagline.llm.components import connected_components
 from lagline.llm.documents import read_table
@@ -67,6 +69,25 @@ def test_the_core_of_a_large_crowd_is_linked_without_tiles(spark, monkeypatch):
     assert min(seated) >= 150
 
 
+def test_texts_without_a_candidate_are_not_shuffled(spark, monkeypatch):
+    rows = [*((n, prose(n, 100)) for n in range(300)), (None, edited(prose(7, 100), 1, 1))]
+    n_joined, with_findings = [], near_duplicates.with_findings
+
+    def note_texts(texts, *given):
+        n_joined.append(texts.count())
+        return with_findings(texts, *given)
+
+    monkeypatch.setattr(near_duplicates, "with_findings", note_texts)
+    assert bag(jaccard_classes(frame(spark, rows)), *RESULT) == join_by_hand(rows)
+    assert n_joined == [2]
+
+
+def test_a_crowded_sieve_loses_no_wanted_row_and_repeats_none(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "SIEVE_WORDS", 2)
+    passed = bag(bloom.sieved(spark.range(1000), F.col("id"), spark.range(0, 1000, 10)), "id")
+    assert all(passed[n,] == 1 for n in range(0, 1000, 10)) and len(passed) < 1000
+
+
 def test_pairs_exactly_at_the_threshold_are_found_at_the_target_rate_and_those_below_never(spark):
     at_threshold = [(2 * n + half, prose(n, 44 + 10 * half)) for n in range(500) for half in (0, 1)]
     below = [(2 * n + half, prose(n, 43 + 11 * half)) for n in range(500, 700) for half in (0, 1)]
