@@ -81,6 +81,22 @@ def test_models_depend_on_neither_partitions_nor_blocks_nor_merge_levels(problem
     assert fit_trees(encoded.repartition(8, "line"), *arguments).to_json() == expected
 
 
+def test_a_round_runs_in_one_wave_and_counts_only_the_smaller_children(problem, spark, monkeypatch):
+    encoded, space, *_ = problem
+    cores, jobs, count = max(spark.sparkContext.defaultParallelism, 2), [], boosting._count
+
+    def note_job(blocks, *given):
+        jobs.append((blocks.getNumPartitions(), totals := count(blocks, *given)))
+        return totals
+
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(boosting, "_count", note_job)
+    models = fit_trees(encoded.repartition(2 * cores + 1), space, "y", {"p": 50}, TreeSettings(1, 3))
+    assert {n_tasks for n_tasks, _ in jobs} == {cores}
+    *levels, leaves = (totals[0].sum() for _, totals in jobs[-4:])
+    assert leaves == 600 and all(0 < counted <= 300 * len(models.bins.sizes) for counted in levels)
+
+
 def test_a_crowded_hour_is_cut_into_shards_of_equal_size(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_SHARD_ROWS", 1_000)
     moment = F.when(F.col("id") % 3 > 0, F.timestamp_seconds(F.col("id") % 500 * 3600))
