@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lagline.ml import boosting, features
+from lagline.ml import boosting, counting, features
 from lagline.ml.boosting import TreeSettings, fit_trees
 from lagline.ml.ensembles import TreeModels
 from lagline.ml.estimators import regressors
@@ -158,3 +158,17 @@ def test_a_vocabulary_too_large_to_broadcast_is_refused(problem, monkeypatch):
     monkeypatch.setattr(features, "MAX_CATEGORIES", 4)
     with pytest.raises(ValueError, match="more than 4 categories"):
         FeatureSpace.learn(problem[0], ["x"], ["line"])
+
+
+def test_the_jobs_of_a_round_share_one_rdd_and_leave_no_property_behind(problem, spark, monkeypatch):
+    encoded, space, *_ = problem
+    run, count = [], boosting._count
+
+    def note_job(counts, *given):
+        run.append(counts.id())
+        return count(counts, *given)
+
+    monkeypatch.setattr(boosting, "_count", note_job)
+    fit_trees(encoded, space, "y", {"p": 50}, TreeSettings(2, 3))
+    assert [run.count(number) for number in sorted(set(run))] == [1, 4, 4]
+    assert spark.sparkContext.getLocalProperty(counting.GROWN) is None
