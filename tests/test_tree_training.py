@@ -12,7 +12,7 @@ from lagline.ml.boosting import TreeSettings, fit_trees
 from lagline.ml.ensembles import TreeModels
 from lagline.ml.estimators import regressors
 from lagline.ml.features import FeatureSpace
-from lagline.ml.trees import Router
+from lagline.ml.trees import Bins, Router
 from lagline.session import small_frame
 from tests.builders import values
 
@@ -172,3 +172,28 @@ def test_the_jobs_of_a_round_share_one_rdd_and_leave_no_property_behind(problem,
     fit_trees(encoded, space, "y", {"p": 50}, TreeSettings(2, 3))
     assert [run.count(number) for number in sorted(set(run))] == [1, 4, 4]
     assert spark.sparkContext.getLocalProperty(counting.GROWN) is None
+
+
+@pytest.fixture(scope="module")
+def long_hours():
+    """Bins, binned rows whose hours have up to thousands of rows, and every row's bin per column."""
+    chance, run_lengths = np.random.default_rng(1), np.array([1, 63, 64, 5, 2, 70_000, 129, 30_001, 3])
+    bins = Bins([range(39), range(9)], [400, 3, 5], [False, True, False, False, True])
+    per_row = [chance.integers(0, size, run_lengths.sum(), np.min_scalar_type(size)) for size in (40, 400, 3)]
+    rows = per_row, np.stack([chance.integers(0, size, 9, np.uint8) for size in (10, 5)]), run_lengths
+    return bins, rows, np.stack([bins.codes_of(rows, column) for column in range(5)])
+
+
+def test_columns_with_few_bins_are_counted_in_a_shared_pass(long_hours, monkeypatch):
+    (bins, rows, codes), lengths, bincount = long_hours, [], np.bincount
+    groups = np.random.default_rng(2).integers(0, 4, codes.shape[1], np.uint8)
+    expected = np.zeros((len(bins.column), 4), int)
+    np.add.at(expected, (codes + (bins.sizes.cumsum() - bins.sizes)[:, None], groups), 1)
+
+    def note_length(cells, *given, **named):
+        lengths.append(len(cells))
+        return bincount(cells, *given, **named)
+
+    monkeypatch.setattr(np, "bincount", note_length)
+    assert (bins.histogram(rows, groups, 4) == expected).all()
+    assert lengths.count(len(groups)) == 2
