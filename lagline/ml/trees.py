@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -163,19 +164,42 @@ class Tree:
         return cls(np.array(splits, np.int32), np.array(gains), np.array(values))
 
 
+def _bits_of_runs(outcomes: np.ndarray, run_lengths: np.ndarray) -> np.ndarray:
+    """From a truth value per test and run, packed bits per test and row. They are filled in 64 rows at a time."""
+    ends, full = run_lengths.cumsum(), ~np.uint64(0)
+    # A word starts out like the last row before it, and is turned over from each row on where the outcome changes.
+    before = np.hstack([np.zeros((len(outcomes), 1), bool), outcomes])
+    words = (before * full).repeat(np.diff(ends // 64, prepend=[-1, 0]), axis=1)
+    test, run = np.nonzero(outcomes != before[:, :-1])
+    word, bit = np.divmod((ends - run_lengths)[run], 64)
+    tails = (full >> bit.astype(np.uint64)).astype(">u8").view(np.uint64)
+    np.bitwise_xor.at(words, (test, word), tails)
+    return words.view(np.uint8)[:, : (ends[-1] + 7) // 8]
+
+
 class Router:
-    """Sends a block of rows down trees. Each split is tested once and kept as a bit per row."""
+    """Sends a block of rows down trees. Each split is tested once and kept as a bit per row.
+
+    Where hours are long, a split on an hourly input is tested once per hour.
+    """
 
     def __init__(self, bins: Bins, rows: BinnedRows, trees: Iterable[Tree]):
         self.n_rows = row_count(rows)
         used = np.unique(np.concatenate([[bins.no_split], *(tree.splits for tree in trees)]))
         self.place = np.zeros(len(bins.column), np.intp)
         self.place[used] = np.arange(len(used))
-        codes = {column: bins.codes_of(rows, column) for column in set(bins.column[used].tolist())}
-        tests = zip(*(part[used].tolist() for part in (bins.column, bins.lowest_left, bins.highest_left)))
-        self.goes_right = np.stack(
-            [np.packbits(codes[column] != low if low else codes[column] > high) for column, low, high in tests]
-        )
+        self.goes_right = np.empty((len(used), (self.n_rows + 7) // 8), np.uint8)
+        _, per_hour, run_lengths = rows
+        by_hour = bins.hourly[bins.column[used]] & (self.n_rows >= 64 * len(run_lengths))
+        if len(splits := used[by_hour]):
+            codes = per_hour[bins.slot[bins.column[splits]]]
+            outcomes = (codes < bins.lowest_left[splits, None]) | (codes > bins.highest_left[splits, None])
+            self.goes_right[by_hour] = _bits_of_runs(outcomes, run_lengths)
+        for column, splits in groupby(used[~by_hour].tolist(), bins.column.item):
+            codes = bins.codes_of(rows, column)
+            for split in splits:
+                low, high = bins.lowest_left.item(split), bins.highest_left.item(split)
+                self.goes_right[self.place[split]] = np.packbits(codes != low if low else codes > high)
 
     def descend(self, tree: Tree) -> tuple[np.ndarray, list[np.ndarray]]:
         """As bits per row: the members of each node of the tree's lowest level, and who turns right at each level."""

@@ -12,7 +12,7 @@ from lagline.ml.boosting import TreeSettings, fit_trees
 from lagline.ml.ensembles import TreeModels
 from lagline.ml.estimators import regressors
 from lagline.ml.features import FeatureSpace
-from lagline.ml.trees import Bins, Router
+from lagline.ml.trees import Bins, Router, Tree
 from lagline.session import small_frame
 from tests.builders import values
 
@@ -197,3 +197,18 @@ def test_columns_with_few_bins_are_counted_in_a_shared_pass(long_hours, monkeypa
     monkeypatch.setattr(np, "bincount", note_length)
     assert (bins.histogram(rows, groups, 4) == expected).all()
     assert lengths.count(len(groups)) == 2
+
+
+def test_hourly_splits_are_tested_per_hour_and_send_every_row_the_right_way(long_hours, monkeypatch):
+    (bins, rows, codes), spread_out, codes_of = long_hours, [], Bins.codes_of
+
+    def note_column(bins, rows, column):
+        spread_out.append(column)
+        return codes_of(bins, rows, column)
+
+    monkeypatch.setattr(Bins, "codes_of", note_column)
+    stumps = [Tree(np.array([split])) for split in range(len(bins.column))]
+    router = Router(bins, rows, stumps)
+    for stump, column, low, high in zip(stumps, bins.column, bins.lowest_left, bins.highest_left):
+        assert (router.leaves(stump) == ((codes[column] < low) | (codes[column] > high))).all()
+    assert spread_out == [0, 2, 3]
