@@ -1,6 +1,7 @@
 """The histogram trainer against a plain in-memory implementation, and its behaviour under stops and repartitioning."""
 
 import json
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -12,6 +13,7 @@ from lagline.ml.boosting import TreeSettings, fit_trees
 from lagline.ml.ensembles import TreeModels
 from lagline.ml.estimators import regressors
 from lagline.ml.features import FeatureSpace
+from lagline.ml.losses import ResidualCells
 from lagline.ml.trees import Bins, Router, Tree
 from lagline.session import small_frame
 from tests.builders import values
@@ -212,3 +214,16 @@ def test_hourly_splits_are_tested_per_hour_and_send_every_row_the_right_way(long
     for stump, column, low, high in zip(stumps, bins.column, bins.lowest_left, bins.highest_left):
         assert (router.leaves(stump) == ((codes[column] < low) | (codes[column] > high))).all()
     assert spread_out == [0, 2, 3]
+
+
+def test_residuals_are_worked_out_without_a_second_array_of_scores(long_hours):
+    bins, rows, codes = long_hours
+    tree, cells = Tree(np.array([19]), values=np.array([-2.5, 7.0])), ResidualCells(0.02, 1000)
+    labels, scores = codes[2].astype(np.float64), np.full((1, codes.shape[1]), 100.0)
+    tracemalloc.start()
+    _, (above,), (located,) = counting.residuals_of(cells, counting.add_trees(bins, [[tree]], (rows, labels, scores)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    residuals = labels - np.where(codes[0] > 19, 107.0, 97.5)
+    assert (located == cells.locate(residuals)).all() and (above == np.packbits(residuals > 0)).all()
+    assert peak < scores.nbytes
