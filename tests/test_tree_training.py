@@ -227,3 +227,16 @@ def test_residuals_are_worked_out_without_a_second_array_of_scores(long_hours):
     residuals = labels - np.where(codes[0] > 19, 107.0, 97.5)
     assert (located == cells.locate(residuals)).all() and (above == np.packbits(residuals > 0)).all()
     assert peak < scores.nbytes
+
+
+def test_training_reads_each_row_once(problem, spark):
+    encoded, space, *_ = problem
+    reads, arguments = spark.sparkContext.accumulator(0), (space, "y", {"p": 50}, TreeSettings(2, 2))
+
+    def note_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    found = fit_trees(encoded.mapInArrow(note_reads, encoded.schema), *arguments)
+    assert reads.value == 600 and found.to_json() == fit_trees(encoded, *arguments).to_json()
