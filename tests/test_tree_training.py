@@ -240,3 +240,26 @@ def test_training_reads_each_row_once(problem, spark):
 
     found = fit_trees(encoded.mapInArrow(note_reads, encoded.schema), *arguments)
     assert reads.value == 600 and found.to_json() == fit_trees(encoded, *arguments).to_json()
+
+
+@pytest.mark.parametrize(("n_ensembles", "n_passes"), [(3, 1), (9, 3)])
+def test_the_roots_of_several_ensembles_share_a_pass(long_hours, monkeypatch, n_ensembles, n_passes):
+    (bins, rows, codes), passes, histogram = long_hours, [], Bins.histogram
+    above = np.random.default_rng(3).random((n_ensembles, codes.shape[1])) < 0.3
+    in_bin = codes + (bins.sizes.cumsum() - bins.sizes)[:, None]
+
+    def note_pass(*given):
+        passes.append(given)
+        return histogram(*given)
+
+    monkeypatch.setattr(Bins, "histogram", note_pass)
+    found = counting.count_above(bins, (rows, list(map(np.packbits, above)), []))
+    for counts, own in zip(found, above, strict=True):
+        assert (counts == np.bincount(in_bin[:, own].ravel(), minlength=len(bins.column))[:, None]).all()
+    assert len(passes) == n_passes
+
+
+@pytest.mark.parametrize(("label", "n_bytes"), [(65535, 2), (65536, 4), (-1, 4), (2**24 + 1, 8), (0.1, 8), (1e99, 8)])
+def test_labels_are_narrowed_only_as_far_as_they_stay_exact(label, n_bytes):
+    narrow = counting.narrowed(np.array([0.0, label]))
+    assert narrow.tolist() == [0, label] and narrow.itemsize == n_bytes
