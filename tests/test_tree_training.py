@@ -16,7 +16,8 @@ from lagline.ml.features import FeatureSpace
 from lagline.ml.losses import ResidualCells
 from lagline.ml.trees import Bins, Router, Tree
 from lagline.session import small_frame
-from tests.builders import values
+from lagline.sources.tables import Tables
+from tests.builders import at, numbered, values
 
 SCHEMA = "id bigint, x int, z double, constant int, line string, y double"
 
@@ -263,3 +264,19 @@ def test_the_roots_of_several_ensembles_share_a_pass(long_hours, monkeypatch, n_
 def test_labels_are_narrowed_only_as_far_as_they_stay_exact(label, n_bytes):
     narrow = counting.narrowed(np.array([0.0, label]))
     assert narrow.tolist() == [0, label] and narrow.itemsize == n_bytes
+
+
+def test_the_vocabulary_looks_up_the_weather_of_each_hour_once(spark, data, monkeypatch):
+    hours, looked_up, with_weather = [at("2024-04-01T08:00"), at("2024-04-01T09:00"), None], [], features.with_weather
+    visits = [{"bus_nbr": line, "timestamp_rounded": hour} for line in ("7", "10", None) for hour in hours[::2]]
+    weather = [{"kind": "archive", "timestamp_rounded": hour, "weather_code": hour.hour} for hour in hours[:2]]
+    tables = Tables(spark, data.add(stop_delays=numbered("id", visits), weather_hours=numbered("weather_id", weather)))
+
+    def note_rows(rows, *given):
+        looked_up.append(rows.count())
+        return with_weather(rows, *given)
+
+    monkeypatch.setattr(features, "with_weather", note_rows)
+    space = FeatureSpace.of_departures(tables["stop_delays"], tables["weather_hours"])
+    assert list(space.categories.values()) == [["10", "7", "missing"], ["missing"], ["8", "missing"]]
+    assert looked_up == [2]
